@@ -410,9 +410,14 @@ def ingest_trips_view(spark: SparkSession, folder: str, limit: int | None = None
     return ingest_trips(spark, table_path(folder, "trip_feed"), limit)
 
 
+CLEANED_VIEW_COLUMNS = ("trip_id", "service_start_date", "service_end_date", "is_night_train",
+                        "days_of_week")
+
+
 def clean_trips_view(spark: SparkSession, folder: str) -> DataFrame:
-    """The typed trip rows."""
-    return clean_trips(ingest_trips(spark, table_path(folder, "trip_feed")))
+    """The typed columns of the trip rows, with the trip id."""
+    return clean_trips(ingest_trips(spark, table_path(folder, "trip_feed"))) \
+        .select(*CLEANED_VIEW_COLUMNS)
 
 
 # --- monitoring -------------------------------------------------------------
