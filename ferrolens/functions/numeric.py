@@ -30,7 +30,9 @@ def safe_ratio(num: Column | str, den: Column | str) -> Column:
 def band_floor(c: Column | str, width: float) -> Column:
     """Lower edge of the band of the given width holding the value, as a double."""
     w = float(width)
-    return (F.floor(_col(c).cast("double") / F.lit(w)) * F.lit(w)).cast("double")
+    x = _col(c).cast("double")
+    return F.when(F.isnan(x), F.lit(float("nan"))).otherwise(
+        (F.floor(x / F.lit(w)) * F.lit(w)).cast("double"))
 
 
 def epoch_floor(ts: Column | str, seconds: int) -> Column:
@@ -38,3 +40,8 @@ def epoch_floor(ts: Column | str, seconds: int) -> Column:
     micros = F.unix_micros(_col(ts))
     step = int(seconds) * 1_000_000
     return F.timestamp_micros(F.floor(micros / F.lit(step)).cast("long") * F.lit(step))
+
+
+def is_night() -> Column:
+    """True for trips whose night flag is true; false for false and NULL flags."""
+    return F.col("is_night_train").eqNullSafe(True)

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from ferrolens.functions.numeric import band_floor, is_number
+from ferrolens.sources import sql_views as views
 
 # Default air emission factor, grams of CO2 per passenger-km.
 DEFAULT_AIR_FACTOR = 230.0
@@ -94,3 +95,36 @@ def approx_co2_quartiles(trips: DataFrame, accuracy: int = 10_000) -> DataFrame:
         F.percentile_approx("co2_per_pkm", [0.25, 0.5, 0.75], accuracy).alias("_q"))
     return summary.select("mode", "count", F.col("_q")[0].alias("q1"),
                           F.col("_q")[1].alias("mediane"), F.col("_q")[2].alias("q3"))
+
+
+# --- the same indicators in plain SQL over the raw tables, for checking ---
+
+_BANDS_SQL = """bands AS (
+  SELECT CAST(floor(distance_km / 50) * 50 AS DOUBLE) AS dist_min, count(*) AS nb_trajets,
+         sum(distance_km) AS train_pkm, sum(emissions_co2) AS train_emissions_g
+  FROM trips WHERE mode = 'train' AND distance_km IS NOT NULL AND NOT isnan(distance_km)
+    AND emissions_co2 IS NOT NULL GROUP BY 1)"""
+
+CO2_BY_DISTANCE_BAND_SQL = views.TRIPS.rstrip() + ",\n" + _BANDS_SQL + "\nSELECT * FROM bands"
+
+CO2_AVOIDED_SQL = views.TRIPS.rstrip() + ",\n" + _BANDS_SQL + """
+SELECT dist_min AS min_km, dist_min + 50 AS max_km, train_emissions_g / 1e6 AS train_t,
+       230 * train_pkm / 1e6 AS avion_t, 230.0 AS facteur_avion_g_par_pkm,
+       sum(train_emissions_g / 1e6) OVER () AS co2_train_total_t,
+       sum(230 * train_pkm / 1e6) OVER () AS co2_avion_estime_t,
+       sum(230 * train_pkm / 1e6) OVER () - sum(train_emissions_g / 1e6) OVER () AS co2_evite_t
+FROM bands ORDER BY min_km"""
+
+CARBON_DENSITY_SQL = views.TRIPS + """
+SELECT mode, floor(distance_km / 50) * 50 + 25 AS x_km, floor(co2_per_pkm / 2) * 2 + 1 AS y_co2_pkm,
+       count(*) AS count
+FROM trips WHERE mode IN ('train', 'flight') AND distance_km IS NOT NULL AND NOT isnan(distance_km)
+  AND co2_per_pkm IS NOT NULL
+GROUP BY ALL"""
+
+CO2_DISTRIBUTION_SQL = views.TRIPS + """
+SELECT mode, count(*) AS count, min(co2_per_pkm) AS min,
+       quantile_cont(co2_per_pkm, 0.25) AS q1, quantile_cont(co2_per_pkm, 0.5) AS mediane,
+       quantile_cont(co2_per_pkm, 0.75) AS q3, max(co2_per_pkm) AS max, avg(co2_per_pkm) AS moyenne
+FROM trips WHERE mode IN ('train', 'flight') AND co2_per_pkm IS NOT NULL
+GROUP BY mode ORDER BY mode"""

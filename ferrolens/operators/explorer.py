@@ -6,10 +6,9 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from ferrolens.functions.numeric import band_floor, is_number, safe_ratio, valid_number
+from ferrolens.functions.numeric import band_floor, is_number, safe_ratio, valid_number, is_night
 from ferrolens.operators.joins import BROADCAST_ROW_LIMIT, bounded_broadcast
-
-NIGHT = F.col("is_night_train").eqNullSafe(True)
+from ferrolens.sources import sql_views as views
 
 TEXT_CRITERIA = ("mode", "departure_city", "arrival_city", "departure_country",
                  "arrival_country", "agency_name")
@@ -116,7 +115,7 @@ def od_links(trips: DataFrame, villes: DataFrame,
                          & (F.col("departure_citycode") != F.col("arrival_citycode")))
     links = trains.groupBy(F.col("departure_citycode").alias("dep_citycode"),
                            F.col("arrival_citycode").alias("arr_citycode")).agg(
-        F.count(F.lit(1)).alias("nb_trajets"), F.count_if(NIGHT).alias("nb_nuit"),
+        F.count(F.lit(1)).alias("nb_trajets"), F.count_if(is_night()).alias("nb_nuit"),
         F.avg(valid_number("distance_km")).alias("distance_moy_km"),
         F.avg(valid_number("co2_per_pkm")).alias("co2_moy_par_pkm"))
     located = bounded_broadcast(
@@ -163,7 +162,7 @@ def distance_bins(trips: DataFrame, width_km: float = 25.0) -> DataFrame:
     """Train trips with a distance in fixed 25 km bins, day and night apart."""
     trains = trips.where((F.col("mode") == F.lit("train")) & is_number("distance_km"))
     return (trains.groupBy(band_floor("distance_km", width_km).alias("bin_min"))
-            .agg(F.count_if(~NIGHT).alias("count_jour"), F.count_if(NIGHT).alias("count_nuit")))
+            .agg(F.count_if(~is_night()).alias("count_jour"), F.count_if(is_night()).alias("count_nuit")))
 
 
 def distance_histogram(bins: DataFrame, bin_km: int = 100) -> DataFrame:
@@ -185,14 +184,14 @@ def night_share_by_distance(trips: DataFrame, width_km: float) -> DataFrame:
         raise ValueError("width_km must be positive")
     trains = trips.where((F.col("mode") == F.lit("train")) & is_number("distance_km"))
     bands = trains.groupBy(band_floor("distance_km", width_km).alias("dist_min")).agg(
-        F.count(F.lit(1)).alias("nb_trajets"), F.count_if(NIGHT).alias("nb_nuit"))
+        F.count(F.lit(1)).alias("nb_trajets"), F.count_if(is_night()).alias("nb_nuit"))
     return bands.withColumn("part_nuit", safe_ratio("nb_nuit", "nb_trajets"))
 
 
 def day_night_comparison(trips: DataFrame) -> DataFrame:
     """Two rows, ``nuit`` and ``jour``, profiling train volume, distance,
     carbon intensity and operators; a NULL flag counts as day."""
-    segment = F.when(NIGHT, "nuit").otherwise("jour")
+    segment = F.when(is_night(), "nuit").otherwise("jour")
     trains = trips.where(F.col("mode") == F.lit("train")).withColumn("segment", segment)
     main = trains.groupBy("segment").agg(
         F.count(F.lit(1)).alias("nb_trajets"),
@@ -210,3 +209,83 @@ def day_night_comparison(trips: DataFrame) -> DataFrame:
                     "distance_moy_km", "distance_mediane_km", "co2_moy_par_pkm",
                     F.coalesce(F.col("nb_operateurs"), F.lit(0)).cast("long")
                     .alias("nb_operateurs")))
+
+
+# --- the same indicators in plain SQL over the raw tables, for checking ---
+
+_LINKS_CTE = """links AS (
+  SELECT departure_citycode AS dep_citycode, arrival_citycode AS arr_citycode,
+         count(*) AS nb_trajets, count(*) FILTER (WHERE is_night_train) AS nb_nuit,
+         avg(distance_km) FILTER (WHERE NOT isnan(distance_km)) AS distance_moy_km,
+         avg(co2_per_pkm) FILTER (WHERE NOT isnan(co2_per_pkm)) AS co2_moy_par_pkm
+  FROM resolved WHERE mode = 'train' AND departure_citycode IS NOT NULL
+    AND arrival_citycode IS NOT NULL AND departure_citycode <> arrival_citycode
+  GROUP BY ALL),
+od AS (
+  SELECT l.dep_citycode, d.city_name AS dep_city, d.lat_insee AS dep_lat, d.lon_insee AS dep_lon,
+         l.arr_citycode, a.city_name AS arr_city, a.lat_insee AS arr_lat, a.lon_insee AS arr_lon,
+         l.nb_trajets, l.nb_nuit, l.distance_moy_km, l.co2_moy_par_pkm
+  FROM links l JOIN communes d ON l.dep_citycode = d.citycode
+  JOIN communes a ON l.arr_citycode = a.citycode
+  WHERE d.lat_insee IS NOT NULL AND d.lon_insee IS NOT NULL
+    AND a.lat_insee IS NOT NULL AND a.lon_insee IS NOT NULL)"""
+
+OD_LINKS_SQL = views.RESOLVED.rstrip() + ",\n" + _LINKS_CTE + "\nSELECT * FROM od"
+
+CLASSIFY_LINKS_SQL = views.RESOLVED.rstrip() + ",\n" + _LINKS_CTE + """
+SELECT dep_citycode, arr_citycode, nb_trajets, nb_nuit / nb_trajets AS part_nuit,
+       CASE WHEN nb_nuit / nb_trajets >= 0.5 THEN 'nuit' ELSE 'jour' END AS segment,
+       (dep_lat + arr_lat) / 2 AS mid_lat, (dep_lon + arr_lon) / 2 AS mid_lon
+FROM od"""
+
+TOP_LINKS_SQL = views.RESOLVED.rstrip() + ",\n" + _LINKS_CTE + """
+SELECT dep_citycode, arr_citycode, dep_city AS departure_city, dep_lat AS departure_lat,
+       dep_lon AS departure_lon, arr_city AS arrival_city, arr_lat AS arrival_lat,
+       arr_lon AS arrival_lon, nb_trajets, nb_nuit / nb_trajets AS part_nuit,
+       distance_moy_km, co2_moy_par_pkm
+FROM od ORDER BY nb_trajets DESC, dep_citycode, arr_citycode LIMIT 100"""
+
+_BINS_CTE = """bins AS (
+  SELECT CAST(floor(distance_km / 25) * 25 AS DOUBLE) AS bin_min,
+         count(*) FILTER (WHERE is_night_train IS NOT TRUE) AS count_jour,
+         count(*) FILTER (WHERE is_night_train) AS count_nuit
+  FROM trips WHERE mode = 'train' AND distance_km IS NOT NULL AND NOT isnan(distance_km)
+  GROUP BY 1)"""
+
+DISTANCE_BINS_SQL = views.TRIPS.rstrip() + ",\n" + _BINS_CTE + "\nSELECT * FROM bins"
+
+DISTANCE_HISTOGRAM_SQL = views.TRIPS.rstrip() + ",\n" + _BINS_CTE + """
+SELECT 100 AS bin_km, CAST(floor(bin_min / 100) * 100 AS DOUBLE) AS min_km,
+       CAST(floor(bin_min / 100) * 100 + 100 AS DOUBLE) AS max_km,
+       CAST(sum(count_jour) AS BIGINT) AS count_jour, CAST(sum(count_nuit) AS BIGINT) AS count_nuit
+FROM bins GROUP BY 2, 3 ORDER BY min_km"""
+
+NIGHT_SHARE_BY_DISTANCE_SQL = views.TRIPS + """
+SELECT CAST(floor(distance_km / 100) * 100 AS DOUBLE) AS dist_min, count(*) AS nb_trajets,
+       count(*) FILTER (WHERE is_night_train) AS nb_nuit,
+       count(*) FILTER (WHERE is_night_train) / count(*) AS part_nuit
+FROM trips WHERE mode = 'train' AND distance_km IS NOT NULL AND NOT isnan(distance_km)
+GROUP BY 1"""
+
+DAY_NIGHT_COMPARISON_SQL = views.TRIPS + """, segs AS (
+  SELECT CASE WHEN is_night_train THEN 'nuit' ELSE 'jour' END AS segment, *
+  FROM trips WHERE mode = 'train'),
+agg AS (
+  SELECT segment, count(*) AS nb_trajets,
+         avg(distance_km) FILTER (WHERE NOT isnan(distance_km)) AS distance_moy_km,
+         quantile_cont(distance_km, 0.5) FILTER (WHERE NOT isnan(distance_km))
+           AS distance_mediane_km,
+         avg(co2_per_pkm) AS co2_moy_par_pkm,
+         count(DISTINCT agency_name) FILTER (WHERE agency_name <> '') AS nb_operateurs
+  FROM segs GROUP BY segment)
+SELECT s.segment, coalesce(a.nb_trajets, 0) AS nb_trajets, a.distance_moy_km,
+       a.distance_mediane_km, a.co2_moy_par_pkm, coalesce(a.nb_operateurs, 0) AS nb_operateurs
+FROM (VALUES ('nuit'), ('jour')) s(segment) LEFT JOIN agg a USING (segment)"""
+
+FILTER_TRIPS_SQL = views.TRIPS + "\nSELECT id, trip_id FROM trips"
+
+PAGE_TRIPS_SQL = views.TRIPS + """, chosen AS (SELECT * FROM trips)
+SELECT id, trip_id, mode, departure_city, arrival_city, agency_name, departure_time,
+       distance_km, co2_per_pkm, (SELECT count(*) FROM chosen) AS total, 1 AS page,
+       50 AS page_size, CAST(ceil((SELECT count(*) FROM chosen) / 50) AS INTEGER) AS pages
+FROM chosen ORDER BY distance_km DESC NULLS FIRST, id LIMIT 50"""

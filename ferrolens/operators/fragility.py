@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from ferrolens.operators.joins import BROADCAST_ROW_LIMIT, bounded_broadcast
+from ferrolens.sources import sql_views as views
 
 # Fragility levels from least to most fragile.
 LEVELS = ("Faible", "Faible-modérée", "Modérée", "Modérée-élevée", "Élevée")
@@ -105,3 +106,72 @@ def cluster_profiles(means: DataFrame) -> DataFrame:
     return long.select("cluster", "nom", "cluster_nom", "niveau_fragilite", "effectif",
                        F.col("moyenne").cast("double").alias("moyenne"),
                        scaled.cast("double").alias("moyenne_normalisee"))
+
+
+# --- the same summaries in plain SQL over the raw tables, for checking ---
+
+_LEVEL_ORDER = "CASE niveau " + " ".join(
+    f"WHEN '{lvl}' THEN {i}" for i, lvl in enumerate(LEVELS)) + f" ELSE {len(LEVELS)} END"
+
+CLUSTER_POINTS_SQL = views.CLUSTERS_RESOLVED + """
+SELECT row_id, citycode, city_name, lat_insee AS lat, lon_insee AS lon, cluster, cluster_nom,
+       niveau_fragilite
+FROM clusters WHERE lat_insee IS NOT NULL AND lon_insee IS NOT NULL"""
+
+FRAGILITY_BY_AREA_SQL = views.CLUSTERS_RESOLVED + f"""
+SELECT cle, niveau, nb FROM (
+  SELECT v.code_region AS cle, c.niveau_fragilite AS niveau, count(*) AS nb
+  FROM clusters c JOIN communes v ON c.citycode = v.citycode
+  WHERE v.code_region IS NOT NULL AND c.niveau_fragilite IS NOT NULL
+    AND c.niveau_fragilite <> ''
+  GROUP BY ALL)
+ORDER BY cle, {_LEVEL_ORDER}, niveau"""
+
+FRAGILITY_MATRIX_SQL = views.CLUSTERS_RESOLVED + """, by_area AS (
+  SELECT v.code_region AS cle, c.niveau_fragilite AS niveau, count(*) AS nb
+  FROM clusters c JOIN communes v ON c.citycode = v.citycode
+  WHERE v.code_region IS NOT NULL AND c.niveau_fragilite IS NOT NULL GROUP BY ALL)
+SELECT cle, """ + ", ".join(
+    f"CAST(coalesce(sum(nb) FILTER (WHERE niveau = '{lvl}'), 0) AS BIGINT) AS {name}"
+    for lvl, name in zip(LEVELS, LEVEL_COLUMNS)) + f"""
+FROM by_area WHERE niveau IN ({", ".join(f"'{lvl}'" for lvl in LEVELS)})
+GROUP BY cle ORDER BY cle"""
+
+_SUMMARY_CTE = """noms AS (
+  SELECT cluster, cluster_nom FROM (
+    SELECT cluster, cluster_nom, row_number() OVER (PARTITION BY cluster
+                                                    ORDER BY count(*) DESC, cluster_nom) AS rk
+    FROM clusters_typed WHERE cluster_nom IS NOT NULL GROUP BY cluster, cluster_nom)
+  WHERE rk = 1),
+niveaux AS (
+  SELECT cluster, niveau_fragilite FROM (
+    SELECT cluster, niveau_fragilite,
+           row_number() OVER (PARTITION BY cluster
+                              ORDER BY count(*) DESC, niveau_fragilite) AS rk
+    FROM clusters_typed WHERE niveau_fragilite IS NOT NULL GROUP BY cluster, niveau_fragilite)
+  WHERE rk = 1),
+summary AS (
+  SELECT s.cluster, n.cluster_nom, l.niveau_fragilite, s.effectif, s.* EXCLUDE (cluster, effectif)
+  FROM (SELECT cluster, count(*) AS effectif, """ + ", ".join(
+    f"avg({f}) AS {f}" for f in PROFILE_FEATURES) + """
+        FROM clusters_typed GROUP BY cluster) s
+  LEFT JOIN noms n USING (cluster) LEFT JOIN niveaux l USING (cluster))"""
+
+CLUSTER_SUMMARY_SQL = views.with_ctes(views.CLUSTERS_TYPED_CTE, _SUMMARY_CTE) + """
+SELECT cluster, cluster_nom, niveau_fragilite, effectif FROM summary
+ORDER BY effectif DESC, cluster"""
+
+CLUSTER_FEATURE_MEANS_SQL = views.with_ctes(views.CLUSTERS_TYPED_CTE, _SUMMARY_CTE) + \
+    "SELECT * FROM summary ORDER BY cluster"
+
+CLUSTER_PROFILES_SQL = views.with_ctes(views.CLUSTERS_TYPED_CTE, _SUMMARY_CTE) + """,
+long AS (
+  UNPIVOT summary ON """ + ", ".join(PROFILE_FEATURES) + """ INTO NAME nom VALUE moyenne)
+SELECT cluster, nom, cluster_nom, niveau_fragilite, effectif, moyenne,
+       CASE WHEN moyenne IS NULL THEN NULL
+            WHEN max(moyenne) OVER (PARTITION BY nom) = min(moyenne) OVER (PARTITION BY nom)
+            THEN 0.0
+            ELSE (moyenne - min(moyenne) OVER (PARTITION BY nom))
+                 / (max(moyenne) OVER (PARTITION BY nom) - min(moyenne) OVER (PARTITION BY nom))
+       END AS moyenne_normalisee
+FROM long"""

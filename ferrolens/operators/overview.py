@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from ferrolens.functions.numeric import is_number, safe_ratio, valid_number
+from ferrolens.functions.numeric import is_number, safe_ratio, valid_number, is_night
 from ferrolens.operators.joins import BROADCAST_ROW_LIMIT, bounded_broadcast
-
-NIGHT = F.col("is_night_train").eqNullSafe(True)
+from ferrolens.sources import sql_views as views
 
 
 def _agency_known() -> Column:
@@ -44,7 +43,7 @@ def overview_kpis(trips: DataFrame) -> DataFrame:
              & (F.col("departure_country") != F.col("arrival_country")))
     base = trips.agg(
         F.count(F.lit(1)).alias("total_trajets"),
-        F.count_if(NIGHT).alias("_nuit"),
+        F.count_if(is_night()).alias("_nuit"),
         F.count_if(cross).alias("_cross"),
         F.percentile(valid_number("distance_km"), F.lit(0.5)).alias("distance_mediane_km"),
         F.avg("co2_per_pkm").alias("co2_moyen_par_pkm"),
@@ -68,7 +67,7 @@ def overview_kpis(trips: DataFrame) -> DataFrame:
 
 def day_night_split(trips: DataFrame) -> DataFrame:
     """Always two rows, ``jour`` and ``nuit``: a NULL night flag counts as day."""
-    totals = trips.agg(F.count(F.lit(1)).alias("n"), F.count_if(NIGHT).alias("nuit"))
+    totals = trips.agg(F.count(F.lit(1)).alias("n"), F.count_if(is_night()).alias("nuit"))
     both = totals.select(
         F.explode(F.array(
             F.struct(F.lit("jour").alias("segment"), (F.col("n") - F.col("nuit")).alias("c")),
@@ -82,7 +81,7 @@ def day_night_split(trips: DataFrame) -> DataFrame:
 def operator_volumes(trips: DataFrame) -> DataFrame:
     """Trips and night trips per operator named neither NULL nor empty."""
     return (trips.where(_agency_known()).groupBy("agency_name")
-            .agg(F.count(F.lit(1)).alias("nb_trajets"), F.count_if(NIGHT).alias("nb_nuit")))
+            .agg(F.count(F.lit(1)).alias("nb_trajets"), F.count_if(is_night()).alias("nb_nuit")))
 
 
 def top_operators(volumes: DataFrame, k: int = 5) -> DataFrame:
@@ -149,7 +148,7 @@ def cross_border_trips(trips: DataFrame) -> DataFrame:
                         & F.col("arrival_country").isNotNull()
                         & (F.col("departure_country") != F.col("arrival_country")))
     return (cross.groupBy("departure_country", "arrival_country")
-            .agg(F.count(F.lit(1)).alias("nb_trajets"), F.count_if(NIGHT).alias("nb_nuit")))
+            .agg(F.count(F.lit(1)).alias("nb_trajets"), F.count_if(is_night()).alias("nb_nuit")))
 
 
 def operator_scorecard(trips: DataFrame) -> DataFrame:
@@ -162,7 +161,7 @@ def operator_scorecard(trips: DataFrame) -> DataFrame:
     known = trips.where(_agency_known())
     main = known.groupBy("agency_name").agg(
         F.count(F.lit(1)).alias("nb_trajets"),
-        F.count_if(NIGHT).alias("_nuit"),
+        F.count_if(is_night()).alias("_nuit"),
         F.avg(valid_number("distance_km")).alias("distance_moy_km"),
         F.avg("co2_per_pkm").alias("co2_moy_par_pkm"),
         F.sum(valid_number("emissions_co2")).alias("_emis"))
@@ -183,7 +182,7 @@ def operator_hierarchy(trips: DataFrame) -> DataFrame:
     the level apart from a NULL value.
     """
     rolled = trips.rollup("mode", "agency_name").agg(
-        F.count(F.lit(1)).alias("nb_trajets"), F.count_if(NIGHT).alias("nb_nuit"),
+        F.count(F.lit(1)).alias("nb_trajets"), F.count_if(is_night()).alias("nb_nuit"),
         F.grouping_id().alias("_g"))
     niveau = F.when(F.col("_g") == 0, 2).when(F.col("_g") == 1, 1).otherwise(0)
     return rolled.select(niveau.cast("int").alias("niveau"), "mode", "agency_name",
@@ -203,3 +202,101 @@ def flow_links(trips: DataFrame) -> DataFrame:
     return (links.groupBy(F.col("l.etape").alias("etape"), F.col("l.source").alias("source"),
                           F.col("l.cible").alias("cible"))
             .agg(F.count(F.lit(1)).alias("nb_trajets")))
+
+
+# --- the same indicators in plain SQL over the raw tables, for checking ---
+
+_KNOWN_AGENCY = "agency_name IS NOT NULL AND agency_name <> ''"
+
+SERVED_COMMUNES_SQL = views.RESOLVED + """
+SELECT DISTINCT citycode FROM (
+  SELECT departure_citycode AS citycode FROM resolved
+  UNION ALL SELECT arrival_citycode FROM resolved) WHERE citycode IS NOT NULL"""
+
+SERVED_COUNTRIES_SQL = views.TRIPS + """
+SELECT DISTINCT country FROM (
+  SELECT departure_country AS country FROM trips UNION ALL SELECT arrival_country FROM trips)
+WHERE country IS NOT NULL AND country <> ''"""
+
+OVERVIEW_KPIS_SQL = views.RESOLVED + f"""
+SELECT count(*) AS total_trajets,
+  CASE WHEN count(*) = 0 THEN 0.0 ELSE count(*) FILTER (WHERE is_night_train) / count(*) END
+    AS part_nuit,
+  (SELECT count(DISTINCT agency_name) FROM trips WHERE {_KNOWN_AGENCY}) AS nb_operateurs,
+  (SELECT count(*) FROM (SELECT DISTINCT citycode FROM (
+      SELECT departure_citycode AS citycode FROM resolved
+      UNION ALL SELECT arrival_citycode FROM resolved) WHERE citycode IS NOT NULL))
+    AS nb_villes_desservies,
+  (SELECT count(DISTINCT country) FROM (SELECT departure_country AS country FROM trips
+      UNION ALL SELECT arrival_country FROM trips) WHERE country IS NOT NULL AND country <> '')
+    AS nb_pays,
+  CASE WHEN count(*) = 0 THEN 0.0 ELSE count(*) FILTER (WHERE departure_country IS NOT NULL
+    AND arrival_country IS NOT NULL AND departure_country <> arrival_country) / count(*) END
+    AS part_transfrontalier,
+  quantile_cont(distance_km, 0.5) FILTER (WHERE NOT isnan(distance_km)) AS distance_mediane_km,
+  avg(co2_per_pkm) AS co2_moyen_par_pkm,
+  coalesce(sum(emissions_co2), 0) / 1e6 AS emissions_co2_totales_t
+FROM resolved"""
+
+DAY_NIGHT_SPLIT_SQL = views.TRIPS + """, totals AS (
+  SELECT count(*) AS n, count(*) FILTER (WHERE is_night_train) AS nuit FROM trips)
+SELECT 'jour' AS segment, n - nuit AS nb_trajets,
+       CASE WHEN n = 0 THEN 0.0 ELSE (n - nuit) / n END AS part FROM totals
+UNION ALL
+SELECT 'nuit', nuit, CASE WHEN n = 0 THEN 0.0 ELSE nuit / n END FROM totals"""
+
+OPERATOR_VOLUMES_SQL = views.TRIPS + f"""
+SELECT agency_name, count(*) AS nb_trajets, count(*) FILTER (WHERE is_night_train) AS nb_nuit
+FROM trips WHERE {_KNOWN_AGENCY} GROUP BY agency_name"""
+
+TOP_OPERATORS_SQL = views.TRIPS + f"""
+SELECT agency_name, count(*) AS nb_trajets,
+       count(*) FILTER (WHERE is_night_train) / count(*) AS part_nuit
+FROM trips WHERE {_KNOWN_AGENCY} GROUP BY agency_name
+ORDER BY nb_trajets DESC, agency_name LIMIT 5"""
+
+
+def _by_commune_sql(side: str) -> str:
+    return views.RESOLVED + f"""
+SELECT r.{side}_citycode AS citycode, c.city_name, c.lat_insee AS lat, c.lon_insee AS lon,
+       count(*) AS nb_trajets
+FROM resolved r JOIN communes c ON r.{side}_citycode = c.citycode
+WHERE c.lat_insee IS NOT NULL AND c.lon_insee IS NOT NULL
+GROUP BY ALL ORDER BY nb_trajets DESC, citycode"""
+
+
+DEPARTURES_BY_COMMUNE_SQL = _by_commune_sql("departure")
+ARRIVALS_BY_COMMUNE_SQL = _by_commune_sql("arrival")
+
+CROSS_BORDER_TRIPS_SQL = views.TRIPS + """
+SELECT departure_country, arrival_country, count(*) AS nb_trajets,
+       count(*) FILTER (WHERE is_night_train) AS nb_nuit
+FROM trips WHERE departure_country IS NOT NULL AND arrival_country IS NOT NULL
+  AND departure_country <> arrival_country GROUP BY ALL"""
+
+OPERATOR_SCORECARD_SQL = views.TRIPS + f"""
+SELECT agency_name, count(*) AS nb_trajets, count(DISTINCT route_id) AS nb_routes,
+       count(*) FILTER (WHERE is_night_train) / count(*) AS part_nuit,
+       avg(distance_km) FILTER (WHERE NOT isnan(distance_km)) AS distance_moy_km,
+       avg(co2_per_pkm) AS co2_moy_par_pkm,
+       coalesce(sum(emissions_co2) FILTER (WHERE NOT isnan(emissions_co2)), 0) / 1e6
+         AS emissions_t
+FROM trips WHERE {_KNOWN_AGENCY} GROUP BY agency_name"""
+
+OPERATOR_HIERARCHY_SQL = views.TRIPS + """
+SELECT CASE grouping(mode, agency_name) WHEN 0 THEN 2 WHEN 1 THEN 1 ELSE 0 END AS niveau,
+       mode, agency_name, count(*) AS nb_trajets,
+       count(*) FILTER (WHERE is_night_train) AS nb_nuit
+FROM trips GROUP BY GROUPING SETS ((mode, agency_name), (mode), ())"""
+
+FLOW_LINKS_SQL = views.TRIPS + """, labelled AS (
+  SELECT CASE WHEN departure_country IS NULL OR departure_country = '' THEN '(inconnu)'
+              ELSE departure_country END AS dep,
+         CASE WHEN mode IS NULL OR mode = '' THEN '(inconnu)' ELSE mode END AS m,
+         CASE WHEN arrival_country IS NULL OR arrival_country = '' THEN '(inconnu)'
+              ELSE arrival_country END AS arr
+  FROM trips)
+SELECT 'depart_mode' AS etape, dep AS source, m AS cible, count(*) AS nb_trajets
+FROM labelled GROUP BY ALL
+UNION ALL
+SELECT 'mode_arrivee', m, arr, count(*) FROM labelled GROUP BY ALL"""

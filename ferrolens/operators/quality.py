@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from ferrolens.sources import sql_views as views
+from ferrolens.sources.schemas import CLUSTERS, TRAJETS, VILLES
+
 UNKNOWN_SOURCE = "(inconnu)"
 
 
@@ -122,3 +125,70 @@ def assert_publishable(violations: DataFrame) -> None:
     if bad:
         detail = ", ".join(f"{t}.{r}={n}" for t, r, n in bad)
         raise ValueError(f"constraint violations block publishing: {detail}")
+
+
+# --- the same audits in plain SQL over the raw tables, for checking ---
+
+def _completeness_sql() -> str:
+    parts = []
+    for table, schema, source in (("trajets", TRAJETS, "resolved"), ("villes", VILLES, "communes"),
+                                  ("clusters", CLUSTERS, "clusters")):
+        for f in schema.fields:
+            parts.append(
+                f"SELECT '{table}' AS source_table, '{f.name}' AS colonne, "
+                f"count(*) FILTER (WHERE {f.name} IS NULL) AS nb_nuls, count(*) AS nb_lignes, "
+                f"CASE WHEN count(*) = 0 THEN 1.0 ELSE "
+                f"(count(*) - count(*) FILTER (WHERE {f.name} IS NULL)) / count(*) END "
+                f"AS taux_complet FROM {source}")
+    return views.ALL_LOADED + "SELECT * FROM (\n" + "\nUNION ALL ".join(parts) + \
+        ")\nORDER BY source_table, nb_nuls DESC, colonne"
+
+
+COMPLETENESS_SQL = _completeness_sql()
+
+DUPLICATE_TRIP_IDS_SQL = views.TRIPS + """
+SELECT trip_id, count(*) AS nb FROM trips WHERE trip_id IS NOT NULL
+GROUP BY trip_id HAVING count(*) > 1"""
+
+ANOMALIES_SQL = views.ALL_LOADED + """, counts AS (
+  SELECT 'trip_id_dupliques' AS type, 'warn' AS severite,
+         (SELECT count(*) FROM (SELECT trip_id FROM trips WHERE trip_id IS NOT NULL
+                                GROUP BY trip_id HAVING count(*) > 1)) AS nb
+  UNION ALL SELECT 'depart_non_resolu', 'warn',
+         (SELECT count(*) FROM resolved WHERE departure_citycode IS NULL)
+  UNION ALL SELECT 'arrivee_non_resolue', 'warn',
+         (SELECT count(*) FROM resolved WHERE arrival_citycode IS NULL)
+  UNION ALL SELECT 'distance_manquante', 'info',
+         (SELECT count(*) FROM resolved WHERE distance_km IS NULL)
+  UNION ALL SELECT 'cluster_non_rattache', 'info',
+         (SELECT count(*) FROM clusters WHERE citycode IS NULL)
+  UNION ALL SELECT 'ville_sans_coordonnees', 'error',
+         (SELECT count(*) FROM communes WHERE lat_insee IS NULL OR lon_insee IS NULL))
+SELECT type, nb, severite FROM counts ORDER BY nb DESC, type"""
+
+VOLUME_BY_SOURCE_SQL = views.TRIPS + """
+SELECT coalesce(source, '(inconnu)') AS cle, count(*) AS nb FROM trips GROUP BY 1
+ORDER BY nb DESC, cle"""
+
+
+def _key_sql(table: str, key: str) -> str:
+    return (f"(SELECT coalesce(sum(n), 0) FROM (SELECT count(*) AS n FROM {table} "
+            f"WHERE {key} IS NOT NULL GROUP BY {key} HAVING count(*) > 1)) + "
+            f"(SELECT count(*) FROM {table} WHERE {key} IS NULL)")
+
+
+CONSTRAINT_VIOLATIONS_SQL = views.ALL_LOADED + f"""
+SELECT 'villes' AS source_table, 'primary_key' AS rule, {_key_sql('communes', 'citycode')} AS nb
+UNION ALL SELECT 'villes', 'not_null',
+  (SELECT count(*) FROM communes WHERE citycode IS NULL OR city_name IS NULL)
+UNION ALL SELECT 'villes', 'length',
+  (SELECT count(*) FROM communes WHERE length(citycode) > 10 OR length(code_dept) > 3
+     OR length(code_region) > 3 OR length(premier_depart_matin) > 8
+     OR length(dernier_depart_ville) > 8)
+UNION ALL SELECT 'clusters', 'primary_key', {_key_sql('clusters', 'row_id')}
+UNION ALL SELECT 'clusters', 'not_null',
+  (SELECT count(*) FROM clusters WHERE row_id IS NULL OR city_name IS NULL OR cluster IS NULL)
+UNION ALL SELECT 'clusters', 'foreign_key',
+  (SELECT count(*) FROM clusters c WHERE c.citycode IS NOT NULL
+     AND NOT EXISTS (SELECT 1 FROM communes v WHERE v.citycode = c.citycode))
+UNION ALL SELECT 'trajets', 'primary_key', {_key_sql('resolved', 'id')}"""

@@ -12,6 +12,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from ferrolens.sources import sql_views as views
+
 # Raw inputs of the model, as named in the scoring input.
 RAW_INPUTS = ("population", "densite_pop_km2", "part_65plus", "revenu_median_uc",
               "nb_lignes_total", "nb_trajets_moy_arret", "amplitude_moy_h",
@@ -209,3 +211,10 @@ def fit_winsor_bounds(features: DataFrame, k: float) -> DataFrame:
                        F.col("b.q3").alias("q3"),
                        (F.col("b.q1") - F.lit(float(k)) * iqr).alias("clip_lo"),
                        (F.col("b.q3") + F.lit(float(k)) * iqr).alias("clip_hi"))
+
+
+# --- the fitted medians in plain SQL over the raw tables, for checking ---
+
+FIT_IMPUTE_MEDIANS_SQL = "\nUNION ALL ".join(
+    f"SELECT '{n}' AS name, CAST(quantile_cont({'population_insee' if n == 'population' else n}, 0.5)"
+    f" AS DOUBLE) AS impute_median FROM communes" for n in RAW_INPUTS)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from ferrolens.functions.numeric import band_floor
+from ferrolens.sources import sql_views as views
 
 # Measures a commune map point can carry.
 MAP_DIMENSIONS = ("nb_trajets_total", "has_gare", "accessibilite_ord", "dist_gare_min_m")
@@ -89,3 +90,40 @@ def commune_detail(villes: DataFrame, clusters: DataFrame, trips: DataFrame) ->
                     F.coalesce(F.col("nb_departs"), F.lit(0)).cast("long").alias("nb_departs"),
                     F.coalesce(F.col("nb_arrivees"), F.lit(0)).cast("long")
                     .alias("nb_arrivees")))
+
+
+# --- the same views in plain SQL over the raw tables, for checking ---
+
+COMMUNE_POINTS_SQL = """
+SELECT citycode, city_name, lat_insee AS lat, lon_insee AS lon, population_insee AS population,
+       CAST(nb_trajets_total AS DOUBLE) AS valeur, has_gare
+FROM communes WHERE lat_insee IS NOT NULL AND lon_insee IS NOT NULL"""
+
+COVERAGE_BY_AREA_SQL = """
+SELECT code_dept AS cle, count(*) AS nb_communes,
+       coalesce(avg(CAST(has_gare AS INTEGER)), 0.0) AS taux_avec_gare,
+       CAST(coalesce(sum(nb_trajets_total), 0) AS BIGINT) AS nb_trajets_total,
+       avg(accessibilite_ord) AS accessibilite_moy
+FROM communes WHERE code_dept IS NOT NULL GROUP BY code_dept
+ORDER BY nb_trajets_total DESC, cle"""
+
+SERVICE_SPAN_HISTOGRAM_SQL = """
+SELECT CAST(floor(amplitude_moy_h / 1.0) * 1.0 AS DOUBLE) AS min_h,
+       CAST(floor(amplitude_moy_h / 1.0) * 1.0 + 1.0 AS DOUBLE) AS max_h, count(*) AS nb_communes
+FROM communes WHERE amplitude_moy_h IS NOT NULL GROUP BY 1, 2 ORDER BY min_h"""
+
+AFTER_MIDNIGHT_SHARE_SQL = """
+SELECT coalesce(avg(CAST(dernier_depart_apres_minuit AS INTEGER)), 0.0) AS part_apres_minuit
+FROM communes"""
+
+COMMUNE_DETAIL_SQL = views.ALL_LOADED + """, cluster_of AS (
+  SELECT citycode, arg_min(cluster, row_id) AS cluster, arg_min(cluster_nom, row_id) AS cluster_nom,
+         arg_min(niveau_fragilite, row_id) AS niveau_fragilite
+  FROM clusters WHERE citycode IS NOT NULL GROUP BY citycode),
+deps AS (SELECT departure_citycode AS citycode, count(*) AS n FROM resolved GROUP BY 1),
+arrs AS (SELECT arrival_citycode AS citycode, count(*) AS n FROM resolved GROUP BY 1)
+SELECT v.citycode, v.city_name, v.code_dept, v.population_insee, v.has_gare, v.nb_trajets_total,
+       c.cluster, c.cluster_nom, c.niveau_fragilite, coalesce(d.n, 0) AS nb_departs,
+       coalesce(a.n, 0) AS nb_arrivees
+FROM communes v LEFT JOIN cluster_of c USING (citycode) LEFT JOIN deps d USING (citycode)
+LEFT JOIN arrs a USING (citycode)"""

@@ -5,8 +5,18 @@ from __future__ import annotations
 from pyspark.sql import types as T
 
 
-def _struct(ddl: str) -> T.StructType:
-    return T.StructType.fromDDL(ddl)
+_TYPES = {"BIGINT": T.LongType(), "INT": T.IntegerType(), "DOUBLE": T.DoubleType(),
+          "STRING": T.StringType(), "BOOLEAN": T.BooleanType(), "DATE": T.DateType(),
+          "TIMESTAMP": T.TimestampType()}
+
+
+def _struct(columns: str) -> T.StructType:
+    """A schema from ``name TYPE`` pairs separated by commas (all nullable)."""
+    fields = []
+    for item in columns.split(","):
+        name, kind = item.split()
+        fields.append(T.StructField(name, _TYPES[kind], True))
+    return T.StructType(fields)
 
 
 # The trip table as stored: surrogate id, the feed's columns typed, and the
