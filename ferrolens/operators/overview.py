@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from ferrolens.functions.numeric import is_number, safe_ratio, valid_number, is_night
-from ferrolens.operators.joins import BROADCAST_ROW_LIMIT, bounded_broadcast
+from ferrolens.operators.joins import BROADCAST_ROW_LIMIT, bounded_broadcast, side_by_side
 from ferrolens.sources import sql_views as views
 
 
@@ -32,12 +32,37 @@ def served_countries(trips: DataFrame) -> DataFrame:
     return ends.where(F.col("country").isNotNull() & (F.col("country") != F.lit(""))).distinct()
 
 
+def _distinct_counts(trips: DataFrame) -> DataFrame:
+    """Distinct operators, served communes and countries in one scan.
+
+    Every trip contributes up to five (kind, value) pairs; the pairs are
+    deduplicated with map-side partial aggregation and counted per kind, so
+    the three distinct counts cost one shuffle of distinct pairs.
+    """
+    def pair(kind: str, value: Column, keep: Column) -> Column:
+        return F.when(keep, F.struct(F.lit(kind).alias("k"), value.alias("v")))
+
+    def known(c: str) -> Column:
+        return F.col(c).isNotNull() & (F.col(c) != F.lit(""))
+    pairs = trips.select(F.explode(F.array_compact(F.array(
+        pair("o", F.col("agency_name"), known("agency_name")),
+        pair("c", F.col("departure_citycode"), F.col("departure_citycode").isNotNull()),
+        pair("c", F.col("arrival_citycode"), F.col("arrival_citycode").isNotNull()),
+        pair("p", F.col("departure_country"), known("departure_country")),
+        pair("p", F.col("arrival_country"), known("arrival_country"))))).alias("x"))
+    distinct = pairs.select("x.k", "x.v").distinct()
+    return distinct.agg(F.count_if(F.col("k") == "o").alias("nb_operateurs"),
+                        F.count_if(F.col("k") == "c").alias("nb_villes_desservies"),
+                        F.count_if(F.col("k") == "p").alias("nb_pays"))
+
+
 def overview_kpis(trips: DataFrame) -> DataFrame:
     """One row of headline indicators over all trips.
 
-    Distinct counts run as their own aggregates (scalar subqueries) so the
-    main aggregate needs no row expansion; the exact median keeps one count
-    per distinct distance, not per row.
+    Two scans: one global aggregate (counts, shares, exact median, mean,
+    total) and one deduplication of operators, communes and countries. The
+    exact median keeps one counter per distinct distance, not per row;
+    ``approx_distance_median`` bounds memory for unbounded inputs.
     """
     cross = (F.col("departure_country").isNotNull() & F.col("arrival_country").isNotNull()
              & (F.col("departure_country") != F.col("arrival_country")))
@@ -49,15 +74,11 @@ def overview_kpis(trips: DataFrame) -> DataFrame:
         F.avg("co2_per_pkm").alias("co2_moyen_par_pkm"),
         F.sum("emissions_co2").alias("_emis"),
     )
-    operators = trips.where(_agency_known()).select("agency_name").distinct().agg(F.count(F.lit(1)))
-    communes = served_communes(trips).agg(F.count(F.lit(1)))
-    countries = served_countries(trips).agg(F.count(F.lit(1)))
-    return base.select(
+    both = side_by_side(base, _distinct_counts(trips))
+    return both.select(
         F.col("total_trajets").cast("long").alias("total_trajets"),
         safe_ratio("_nuit", "total_trajets").alias("part_nuit"),
-        operators.scalar().alias("nb_operateurs"),
-        communes.scalar().alias("nb_villes_desservies"),
-        countries.scalar().alias("nb_pays"),
+        "nb_operateurs", "nb_villes_desservies", "nb_pays",
         safe_ratio("_cross", "total_trajets").alias("part_transfrontalier"),
         F.col("distance_mediane_km").cast("double").alias("distance_mediane_km"),
         F.col("co2_moyen_par_pkm").cast("double").alias("co2_moyen_par_pkm"),

@@ -47,10 +47,17 @@ def duplicate_trip_ids(trips: DataFrame) -> DataFrame:
 
 def anomalies(trips: DataFrame, villes: DataFrame, clusters: DataFrame) -> DataFrame:
     """Six anomaly counts with a label and a severity, largest first."""
-    t = trips.agg(F.count_if(F.col("departure_citycode").isNull()).alias("dep"),
-                  F.count_if(F.col("arrival_citycode").isNull()).alias("arr"),
-                  F.count_if(F.col("distance_km").isNull()).alias("dist"))
-    dups = duplicate_trip_ids(trips).agg(F.count(F.lit(1)))
+    # One scan of the trips: counts per trip id (partially aggregated before
+    # the shuffle), then summed; ids on several rows give the duplicate groups.
+    per_id = trips.groupBy("trip_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("departure_citycode").isNull()).alias("dep"),
+        F.count_if(F.col("arrival_citycode").isNull()).alias("arr"),
+        F.count_if(F.col("distance_km").isNull()).alias("dist"))
+    t = per_id.agg(F.coalesce(F.sum("dep"), F.lit(0)).alias("dep"),
+                   F.coalesce(F.sum("arr"), F.lit(0)).alias("arr"),
+                   F.coalesce(F.sum("dist"), F.lit(0)).alias("dist"),
+                   F.count_if(F.col("trip_id").isNotNull() & (F.col("n") > 1)).alias("dups"))
     loose = clusters.agg(F.count_if(F.col("citycode").isNull()))
     unplaced = villes.agg(F.count_if(F.col("lat_insee").isNull() | F.col("lon_insee").isNull()))
 
@@ -59,7 +66,7 @@ def anomalies(trips: DataFrame, villes: DataFrame, clusters: DataFrame) -> DataF
                         nb.cast("long").alias("nb"), F.lit(severity).alias("severite"))
     rows = t.select(F.explode(F.array(
         item("trip_id_dupliques", "Identifiants de trajet partagés par plusieurs lignes",
-             dups.scalar(), "warn"),
+             F.col("dups"), "warn"),
         item("depart_non_resolu", "Trajets sans commune de départ", F.col("dep"), "warn"),
         item("arrivee_non_resolue", "Trajets sans commune d'arrivée", F.col("arr"), "warn"),
         item("distance_manquante", "Trajets sans distance", F.col("dist"), "info"),

@@ -7,11 +7,11 @@ check; the trip table is scanned once and never shuffled for resolution.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from ferrolens.functions.numeric import safe_ratio
 from ferrolens.functions.text import first_word, norm
-from ferrolens.operators.joins import BROADCAST_ROW_LIMIT, bounded_broadcast
+from ferrolens.operators.joins import BROADCAST_ROW_LIMIT, bounded_broadcast, side_by_side
 
 # Big cities whose stations are named after the city plus a suffix
 # ("Paris 09 Opera"); an unresolved French endpoint whose first word is one of
@@ -24,24 +24,35 @@ HOME_COUNTRY = "FR"
 SIDES = ("departure", "arrival")
 
 
-def _preference() -> list[Column]:
-    """Order among communes competing for one key: a station first, then the
-    larger population (NULL last in both), then the smallest code."""
-    return [F.col("has_gare").desc_nulls_last(), F.col("population_insee").desc_nulls_last(),
-            F.col("citycode").asc()]
+def _preference_key() -> Column:
+    """Sort key among communes competing for one key, smallest first: a
+    station first, then the larger population (NULL last in both), then the
+    smallest code."""
+    station = (F.when(F.col("has_gare"), 0).when(~F.col("has_gare"), 1).otherwise(2))
+    return F.struct(station.alias("s"), F.col("population_insee").isNull().alias("p_null"),
+                    (-F.col("population_insee")).alias("p"), F.col("citycode").alias("c"))
 
 
-def _first_per_key(villes: DataFrame, key: Column, key_name: str) -> DataFrame:
-    ranked = villes.select(key.alias(key_name), "citycode", "has_gare", "population_insee")
-    w = Window.partitionBy(key_name).orderBy(*_preference())
-    return (ranked.where(F.col(key_name).isNotNull())
-            .withColumn("_rank", F.row_number().over(w))
-            .where(F.col("_rank") == 1).select(key_name, "citycode"))
+def _first_per_key(villes: DataFrame, keys: dict[str, Column]) -> DataFrame:
+    """One commune per key, chosen by :func:`_preference_key`.
+
+    An aggregation rather than a window: each task keeps one candidate per
+    key before the shuffle, so a name shared by many communes never lands
+    whole in one task.
+    """
+    ranked = villes.select(*[c.alias(k) for k, c in keys.items()],
+                           _preference_key().alias("_pref"))
+    present = None
+    for k in keys:
+        test = F.col(k).isNotNull()
+        present = test if present is None else present & test
+    return (ranked.where(present).groupBy(*keys).agg(F.min("_pref").alias("_best"))
+            .select(*keys, F.col("_best.c").alias("citycode")))
 
 
 def commune_name_lookup(villes: DataFrame) -> DataFrame:
     """One commune per normalised name: ``name_norm, citycode``."""
-    return _first_per_key(villes, norm(F.col("city_name")), "name_norm")
+    return _first_per_key(villes, {"name_norm": norm(F.col("city_name"))})
 
 
 def coordinate_key(c: Column) -> Column:
@@ -51,12 +62,8 @@ def coordinate_key(c: Column) -> Column:
 
 def commune_point_lookup(villes: DataFrame) -> DataFrame:
     """One commune per rounded point: ``lat_key, lon_key, citycode``."""
-    keyed = villes.withColumns({"lat_key": coordinate_key(F.col("lat_insee")),
-                                "lon_key": coordinate_key(F.col("lon_insee"))})
-    w = Window.partitionBy("lat_key", "lon_key").orderBy(*_preference())
-    return (keyed.where(F.col("lat_key").isNotNull() & F.col("lon_key").isNotNull())
-            .withColumn("_rank", F.row_number().over(w))
-            .where(F.col("_rank") == 1).select("lat_key", "lon_key", "citycode"))
+    return _first_per_key(villes, {"lat_key": coordinate_key(F.col("lat_insee")),
+                                   "lon_key": coordinate_key(F.col("lon_insee"))})
 
 
 def resolve_by_coordinates(clusters: DataFrame, villes: DataFrame,
@@ -153,9 +160,8 @@ def resolution_stats(clusters: DataFrame, trips: DataFrame) -> DataFrame:
     t = trips.agg(F.count(F.lit(1)).alias("trajets_total"),
                   F.count("departure_citycode").alias("depart_resolus"),
                   F.count("arrival_citycode").alias("arrivee_resolus"))
-    return t.select(
-        c.select("clusters_total").scalar().alias("clusters_total"),
-        c.select("clusters_resolus").scalar().alias("clusters_resolus"),
-        "trajets_total", "depart_resolus", "arrivee_resolus",
+    return side_by_side(c, t).select(
+        "clusters_total", "clusters_resolus", "trajets_total", "depart_resolus",
+        "arrivee_resolus",
         (F.lit(100.0) * safe_ratio("depart_resolus", "trajets_total")).alias("taux_depart"),
         (F.lit(100.0) * safe_ratio("arrivee_resolus", "trajets_total")).alias("taux_arrivee"))

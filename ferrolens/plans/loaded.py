@@ -52,3 +52,10 @@ def trips_table(spark: SparkSession, folder: str, villes: DataFrame | None = Non
     """The full trip table: cleaned, numbered and attached to communes."""
     return resolve_trip_cities(numbered_trips(spark, folder, limit),
                                villes if villes is not None else villes_table(spark, folder))
+
+
+def resolved_trips(spark: SparkSession, folder: str, villes: DataFrame | None = None) -> DataFrame:
+    """Cleaned trips attached to communes, without ids (for aggregates over
+    trips, which need no file positions)."""
+    return resolve_trip_cities(trip_rows(spark, folder),
+                               villes if villes is not None else villes_table(spark, folder))

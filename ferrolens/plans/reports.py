@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ferrolens.operators import (carbon, explorer, fragility, monitoring, overview, quality,
                                  resolve, scoring, territory, timetable)
-from ferrolens.plans.loaded import (clusters_table, numbered_trips, trip_rows, trips_table,
-                                    villes_table)
+from ferrolens.plans.loaded import (clusters_table, numbered_trips, resolved_trips, trip_rows,
+                                    trips_table, villes_table)
 from ferrolens.sources.logs import ingest_logs
 from ferrolens.sources.ingest import conform_types, ingest_trips, clean_trips
 from ferrolens.sources.schemas import CLUSTERS
@@ -49,7 +49,7 @@ def approx_co2_quartiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def overview_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """Headline indicators over all trips."""
-    return overview.overview_kpis(trips_table(spark, folder))
+    return overview.overview_kpis(resolved_trips(spark, folder))
 
 
 def day_night_split(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,7 +69,7 @@ def top_operators(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
 
 def served_communes(spark: SparkSession, folder: str) -> DataFrame:
     """Communes reached by at least one trip."""
-    return overview.served_communes(trips_table(spark, folder))
+    return overview.served_communes(resolved_trips(spark, folder))
 
 
 def served_countries(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,13 +80,13 @@ def served_countries(spark: SparkSession, folder: str) -> DataFrame:
 def departures_by_commune(spark: SparkSession, folder: str) -> DataFrame:
     """Trips per located departure commune."""
     villes = villes_table(spark, folder)
-    return overview.departures_by_commune(trips_table(spark, folder, villes), villes)
+    return overview.departures_by_commune(resolved_trips(spark, folder, villes), villes)
 
 
 def arrivals_by_commune(spark: SparkSession, folder: str) -> DataFrame:
     """Trips per located arrival commune."""
     villes = villes_table(spark, folder)
-    return overview.arrivals_by_commune(trips_table(spark, folder, villes), villes)
+    return overview.arrivals_by_commune(resolved_trips(spark, folder, villes), villes)
 
 
 def approx_distance_median(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,7 +96,7 @@ def approx_distance_median(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_served_communes(spark: SparkSession, folder: str) -> DataFrame:
     """HyperLogLog estimate of served communes."""
-    return overview.approx_served_communes(trips_table(spark, folder))
+    return overview.approx_served_communes(resolved_trips(spark, folder))
 
 
 def cross_border_trips(spark: SparkSession, folder: str) -> DataFrame:
@@ -151,7 +151,7 @@ def trip_detail(spark: SparkSession, folder: str,
 def od_links(spark: SparkSession, folder: str) -> DataFrame:
     """Train origin-destination links between located communes."""
     villes = villes_table(spark, folder)
-    return explorer.od_links(trips_table(spark, folder, villes), villes)
+    return explorer.od_links(resolved_trips(spark, folder, villes), villes)
 
 
 def classify_links(spark: SparkSession, folder: str) -> DataFrame:
@@ -240,7 +240,7 @@ def resolution_stats(spark: SparkSession, folder: str) -> DataFrame:
     """How many clusters and trip ends were attached to communes."""
     villes = villes_table(spark, folder)
     return resolve.resolution_stats(clusters_table(spark, folder, villes=villes),
-                                    trips_table(spark, folder, villes))
+                                    resolved_trips(spark, folder, villes))
 
 
 # --- territory --------------------------------------------------------------
@@ -273,7 +273,7 @@ def commune_detail(spark: SparkSession, folder: str) -> DataFrame:
     """Every commune with its cluster and trip counts."""
     villes = villes_table(spark, folder)
     return territory.commune_detail(villes, clusters_table(spark, folder, villes=villes),
-                                    trips_table(spark, folder, villes))
+                                    resolved_trips(spark, folder, villes))
 
 
 # --- fragility --------------------------------------------------------------
@@ -388,8 +388,9 @@ def duplicate_trip_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 def anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """The six data-quality anomaly counts."""
-    t = loaded_tables(spark, folder)
-    return quality.anomalies(t["trajets"], t["villes"], t["clusters"])
+    villes = villes_table(spark, folder)
+    return quality.anomalies(resolved_trips(spark, folder, villes), villes,
+                             clusters_table(spark, folder, villes=villes))
 
 
 def volume_by_source(spark: SparkSession, folder: str, limit: int | None = None) -> DataFrame:

@@ -46,8 +46,9 @@ def _check_trip_columns(columns: list[str]) -> None:
         raise ValueError(f"unknown trip column(s): {', '.join(unknown)}")
 
 
-def read_trip_file(spark: SparkSession, path: str, limit: int | None = None) -> DataFrame:
-    """Raw trips by column name, with their file position.
+def read_trip_file(spark: SparkSession, path: str, limit: int | None = None,
+                   positions: bool = True) -> DataFrame:
+    """Raw trips by column name, with their file position unless ``positions`` is off.
 
     Columns absent from the file are NULL; a column outside the trip schema
     fails the read, naming it. With ``limit`` > 0 only the first rows in
@@ -56,18 +57,19 @@ def read_trip_file(spark: SparkSession, path: str, limit: int | None = None) ->
     scan = spark.read.parquet(path)
     _check_trip_columns(scan.columns)
     present = set(scan.columns)
-    typed = with_file_positions(scan).select(
-        *[(F.col(f.name).cast(f.dataType) if f.name in present
-           else F.lit(None).cast(f.dataType)).alias(f.name) for f in TRIP_FEED.fields],
-        POSITION)
+    bound = [(F.col(f.name).cast(f.dataType) if f.name in present
+              else F.lit(None).cast(f.dataType)).alias(f.name) for f in TRIP_FEED.fields]
+    if not positions and not limit:
+        return scan.select(*bound)
+    typed = with_file_positions(scan).select(*bound, POSITION)
     if limit:
         typed = typed.where(F.col(POSITION) < F.lit(int(limit)))
-    return typed
+    return typed if positions else typed.drop(POSITION)
 
 
 def ingest_trips(spark: SparkSession, path: str, limit: int | None = None) -> DataFrame:
     """The raw trip file as text, bound by name, optionally its first ``limit`` rows."""
-    return read_trip_file(spark, path, limit).drop(POSITION)
+    return read_trip_file(spark, path, limit, positions=False)
 
 
 def _service_date(c: Column) -> Column:
