@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.utils import AnalysisException
 
 from ferrolens.operators.monitoring import dedup_request_events as fold_first_copies
 from ferrolens.operators.monitoring import sliding_sums
@@ -72,18 +75,45 @@ def stream_request_metrics(spark: SparkSession, folder: str,
     return read_request_metrics(spark, f"{work}/windows")
 
 
+def _written_ids(spark: SparkSession, sink: str, before_batch: int, since) -> DataFrame | None:
+    """Event ids already written by earlier batches and delivered since ``since``."""
+    try:
+        written = spark.read.parquet(sink)
+    except AnalysisException:
+        return None
+    return (written.where((F.col("batch_id") < F.lit(before_batch))
+                          & (F.col("ingest_ts") >= F.lit(since)))
+            .select("event_id"))
+
+
 def start_event_dedup(spark: SparkSession, folder: str, sink: str, checkpoint: str,
-                      horizon: str = "1 hour", available_now: bool = True,
+                      horizon_hours: float = 6.0, available_now: bool = True,
                       max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Start the dedup stream: drop redeliveries seen within ``horizon`` of
-    arrival and append the rest to the sink (exactly once through the file
-    sink's commit log). State is bounded by the arrival-time watermark."""
+    """Start the dedup stream: each micro-batch keeps the first copy of each
+    event, drops events already written within ``horizon_hours`` of arrival,
+    and writes the rest under its batch id.
+
+    No streaming state is kept and no arriving row is ever discarded as
+    late. A replayed batch overwrites its own partition and compares only
+    with earlier batches, so a restart never writes an event twice; copies
+    arriving after the horizon are folded by :func:`read_unique_events`.
+    """
     events = table_stream(spark, folder, "request_events", REQUEST_EVENTS,
                           max_files_per_trigger)
-    unique = events.withWatermark("ingest_ts", horizon).dropDuplicatesWithinWatermark(
-        ["event_id"])
-    writer = (unique.writeStream.format("parquet").option("path", sink)
-              .option("checkpointLocation", checkpoint).outputMode("append"))
+    horizon = dt.timedelta(hours=horizon_hours)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        firsts = fold_first_copies(batch)
+        earliest = firsts.agg(F.min("ingest_ts")).first()[0]
+        if earliest is None:
+            return
+        written = _written_ids(spark, sink, batch_id, earliest - horizon)
+        fresh = firsts if written is None else firsts.join(written, "event_id", "left_anti")
+        fresh.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite") \
+            .parquet(f"{sink}/batch_id={batch_id}")
+
+    writer = events.writeStream.foreachBatch(write_batch).option("checkpointLocation",
+                                                                 checkpoint)
     writer = writer.trigger(availableNow=True) if available_now \
         else writer.trigger(processingTime="15 seconds")
     return writer.start()
@@ -92,7 +122,7 @@ def start_event_dedup(spark: SparkSession, folder: str, sink: str, checkpoint: s
 def read_unique_events(spark: SparkSession, sink: str) -> DataFrame:
     """The deduplicated event table: redeliveries beyond the stream's horizon
     are folded here, keeping each event's first-delivered copy."""
-    return fold_first_copies(spark.read.schema(REQUEST_EVENTS).parquet(sink))
+    return fold_first_copies(spark.read.parquet(sink).drop("batch_id"))
 
 
 def dedup_request_events(spark: SparkSession, folder: str,
