@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from ferrolens.functions.numeric import is_number, safe_ratio, valid_number, is_night
 from ferrolens.operators.joins import BROADCAST_ROW_LIMIT, bounded_broadcast, side_by_side
@@ -196,6 +196,34 @@ def operator_scorecard(trips: DataFrame) -> DataFrame:
         (F.coalesce(F.col("_emis"), F.lit(0.0)) / F.lit(1e6)).alias("emissions_t"))
 
 
+# Scorecard measures compared across operators, with the direction in which
+# a larger value is better for travellers and the climate.
+PROFILE_MEASURES = {"nb_trajets": 1.0, "nb_routes": 1.0, "part_nuit": 1.0,
+                    "distance_moy_km": 1.0, "co2_moy_par_pkm": -1.0}
+
+
+def operator_profiles(scorecard: DataFrame) -> DataFrame:
+    """Each operator's scorecard measures rescaled between the smallest and
+    largest operator (0 to 1), one row per operator and measure, with the
+    operator's rank on that measure (1 = best, ties by name).
+
+    The windows span one measure across operators: one row per operator,
+    never per trip.
+    """
+    long = scorecard.unpivot(["agency_name"], list(PROFILE_MEASURES), "mesure", "valeur") \
+        .withColumn("valeur", F.col("valeur").cast("double"))
+    per_measure = Window.partitionBy("mesure")
+    lo, hi = F.min("valeur").over(per_measure), F.max("valeur").over(per_measure)
+    direction = F.create_map(*[x for k, v in PROFILE_MEASURES.items()
+                               for x in (F.lit(k), F.lit(v))])[F.col("mesure")]
+    scaled = (F.when(F.col("valeur").isNull(), F.lit(None)).when(hi == lo, F.lit(0.0))
+              .otherwise((F.col("valeur") - lo) / (hi - lo)))
+    best_first = Window.partitionBy("mesure").orderBy(
+        (F.col("valeur") * direction).desc_nulls_last(), F.col("agency_name"))
+    return long.select("agency_name", "mesure", "valeur", scaled.alias("valeur_normalisee"),
+                       F.rank().over(best_first).cast("int").alias("rang"))
+
+
 def operator_hierarchy(trips: DataFrame) -> DataFrame:
     """Trip counts per (mode, operator), per mode and overall, as one rollup.
 

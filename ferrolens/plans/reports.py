@@ -109,6 +109,11 @@ def operator_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     return overview.operator_scorecard(trip_rows(spark, folder))
 
 
+def operator_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Operator scorecard measures rescaled and ranked across operators."""
+    return overview.operator_profiles(overview.operator_scorecard(trip_rows(spark, folder)))
+
+
 def operator_hierarchy(spark: SparkSession, folder: str) -> DataFrame:
     """Trip counts per mode and operator with subtotals."""
     return overview.operator_hierarchy(trip_rows(spark, folder))

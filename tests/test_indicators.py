@@ -208,3 +208,17 @@ def test_completeness_and_constraints(spark):
                      ("trajets", "primary_key"): 0}
     with pytest.raises(ValueError, match="villes.primary_key=2"):
         quality.assert_publishable(quality.constraint_violations(trips, villes, clusters))
+
+
+def test_operator_profiles_rescale_and_rank(spark):
+    card = spark.createDataFrame(
+        [("A", 10, 2, 0.5, 100.0, 4.0), ("B", 30, 1, 0.0, None, 2.0), ("C", 20, 2, 0.5, 300.0, 2.0)],
+        "agency_name string, nb_trajets bigint, nb_routes bigint, part_nuit double, "
+        "distance_moy_km double, co2_moy_par_pkm double")
+    got = {(r.agency_name, r.mesure): (r.valeur_normalisee, r.rang)
+           for r in overview.operator_profiles(card).collect()}
+    assert got[("A", "nb_trajets")] == (0.0, 3) and got[("B", "nb_trajets")] == (1.0, 1)
+    assert got[("B", "distance_moy_km")] == (None, 3)
+    assert got[("B", "co2_moy_par_pkm")] == (0.0, 1) and got[("C", "co2_moy_par_pkm")][1] == 2
+    assert got[("A", "co2_moy_par_pkm")] == (1.0, 3)
+    assert got[("A", "nb_routes")] == (1.0, 1) and got[("C", "nb_routes")] == (1.0, 2)

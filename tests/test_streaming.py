@@ -97,3 +97,17 @@ def test_log_stream_equals_batch(spark, scratch):
     streamed = log_streams.ingest_logs(spark, src, os.path.join(scratch, "work"))
     assert sorted(map(tuple, streamed.collect()), key=str) == \
         sorted(map(tuple, ingest_logs(df).collect()), key=str)
+
+
+def test_availability_stream_equals_batch(spark, scratch):
+    from ferrolens.operators.monitoring import service_availability
+    from ferrolens.sources.schemas import SCRAPE_UP
+    from ferrolens.streaming import availability
+    src = os.path.join(scratch, "in")
+    samples = [(T0, "api", "a", 1.0), (T0 + dt.timedelta(minutes=1), "api", "a", 0.0),
+               (T0 + dt.timedelta(minutes=2), "api", "b", None), (T0, "db", "a", 1.0)]
+    df = spark.createDataFrame(samples, SCRAPE_UP)
+    df.coalesce(1).write.parquet(os.path.join(src, "scrape_up.parquet"))
+    got = availability.stream_service_availability(spark, src, os.path.join(scratch, "w"))
+    assert sorted(map(tuple, got.collect())) == \
+        sorted(map(tuple, service_availability(df).collect()))
