@@ -10,6 +10,7 @@ any of the eleven summaries over the committed tables.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -112,13 +113,18 @@ def load_observatory(spark: SparkSession, source: str, target: str | None = None
                                  "trajets": trips_n})
 
 
+# Summaries are independent Spark jobs; this many are submitted at once so
+# their small final stages overlap instead of leaving cores idle.
+CONCURRENT_SUMMARIES = 4
+
+
 def _write_summaries(store: TableStore, tables: Tables, names: Sequence[str],
                      run: str) -> list[tuple[str, str, str, int]]:
-    out = []
-    for name in names:
+    def one(name: str) -> tuple[str, str, str, int]:
         path, n = store.write("summary", name, SUMMARIES[name](tables), run)
-        out.append(("summary", name, path, n))
-    return out
+        return ("summary", name, path, n)
+    with ThreadPoolExecutor(max_workers=CONCURRENT_SUMMARIES) as pool:
+        return list(pool.map(one, names))
 
 
 def committed_tables(store: TableStore) -> Tables:
@@ -144,11 +150,13 @@ def refresh_summaries(spark: SparkSession, source: str, target: str | None = Non
         load_observatory(spark, source, target, refresh=False)
     tables = committed_tables(store)
     run = new_version()
-    done = []
-    for name in chosen:
+
+    def refresh_one(name: str) -> tuple[str, int]:
         entry = _write_summaries(store, tables, [name], run)
         store.commit(entry, run)
-        done.append((name, entry[0][3]))
+        return name, entry[0][3]
+    with ThreadPoolExecutor(max_workers=CONCURRENT_SUMMARIES) as pool:
+        done = list(pool.map(refresh_one, chosen))
     return spark.createDataFrame(done, "summary string, nb_lignes bigint")
 
 

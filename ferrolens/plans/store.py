@@ -1,7 +1,7 @@
 """A versioned table store with a commit catalog.
 
 Every write goes to a fresh version folder; a version becomes visible only
-when its row is appended to the catalog, after the data is complete. Readers
+when a catalog entry naming it is written, after the data is complete. Readers
 take the latest committed version, so they never see a partly written table,
 and an interrupted job leaves an uncommitted folder that the next run
 ignores. Nothing is ever deleted or overwritten in place.
@@ -36,7 +36,8 @@ class TableStore:
     def catalog(self) -> DataFrame:
         """All committed entries (empty when nothing was committed)."""
         try:
-            return self.spark.read.schema(CATALOG_SCHEMA).parquet(self.catalog_path)
+            return (self.spark.read.schema(CATALOG_SCHEMA).option("recursiveFileLookup", "true")
+                    .parquet(self.catalog_path))
         except AnalysisException:
             return self.spark.createDataFrame([], CATALOG_SCHEMA)
 
@@ -64,8 +65,12 @@ class TableStore:
         return path, self.spark.read.parquet(path).count()
 
     def commit(self, entries: list[tuple[str, str, str, int]], run: str) -> None:
-        """Make versions visible: one catalog append holding all ``entries``."""
+        """Make versions visible: one new catalog file holding all ``entries``.
+
+        Every commit writes its own folder, so concurrent commits never share
+        an output directory.
+        """
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         rows = [(kind, name, path, int(n), run, now) for kind, name, path, n in entries]
         (self.spark.createDataFrame(rows, CATALOG_SCHEMA).coalesce(1)
-         .write.mode("append").parquet(self.catalog_path))
+         .write.mode("errorifexists").parquet(f"{self.catalog_path}/{new_version()}"))

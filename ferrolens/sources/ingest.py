@@ -39,6 +39,20 @@ def with_file_positions(scan: DataFrame) -> DataFrame:
             .drop("_file", "_row", "_offset"))
 
 
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that plans fewer tasks than the session's parallelism.
+
+    A large input already splits into many file tasks and is returned as is;
+    a small one (a single row group) would otherwise run every per-row step
+    before the first shuffle in one task, so it is dealt round-robin over
+    the available cores, a shuffle of at most a few row groups.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def _check_trip_columns(columns: list[str]) -> None:
     allowed = set(TRAJETS.fieldNames())
     unknown = [c for c in columns if c not in allowed]
@@ -60,8 +74,8 @@ def read_trip_file(spark: SparkSession, path: str, limit: int | None = None,
     bound = [(F.col(f.name).cast(f.dataType) if f.name in present
               else F.lit(None).cast(f.dataType)).alias(f.name) for f in TRIP_FEED.fields]
     if not positions and not limit:
-        return scan.select(*bound)
-    typed = with_file_positions(scan).select(*bound, POSITION)
+        return spread_small_scan(scan.select(*bound))
+    typed = spread_small_scan(with_file_positions(scan).select(*bound, POSITION))
     if limit:
         typed = typed.where(F.col(POSITION) < F.lit(int(limit)))
     return typed if positions else typed.drop(POSITION)
