@@ -289,3 +289,9 @@ SELECT id, trip_id, mode, departure_city, arrival_city, agency_name, departure_t
        distance_km, co2_per_pkm, (SELECT count(*) FROM chosen) AS total, 1 AS page,
        50 AS page_size, CAST(ceil((SELECT count(*) FROM chosen) / 50) AS INTEGER) AS pages
 FROM chosen ORDER BY distance_km DESC NULLS FIRST, id LIMIT 50"""
+
+TRIP_DETAIL_SQL = views.RESOLVED + """
+SELECT CAST(id AS BIGINT) AS id, trip_id, mode, agency_name, departure_city, arrival_city,
+       service_start_date, service_end_date, is_night_train, distance_km, emissions_co2,
+       departure_citycode, arrival_citycode
+FROM resolved"""

@@ -218,3 +218,82 @@ def fit_winsor_bounds(features: DataFrame, k: float) -> DataFrame:
 FIT_IMPUTE_MEDIANS_SQL = "\nUNION ALL ".join(
     f"SELECT '{n}' AS name, CAST(quantile_cont({'population_insee' if n == 'population' else n}, 0.5)"
     f" AS DOUBLE) AS impute_median FROM communes" for n in RAW_INPUTS)
+
+
+def _median_sql(name: str) -> str:
+    default = "1.0" if name == "population" else "0.0"
+    source = "population_insee" if name == "population" else name
+    return (f"coalesce(CAST({source} AS DOUBLE), (SELECT impute_median FROM model_features "
+            f"WHERE name = '{name}'), {default}) AS {name}")
+
+
+# Imputed inputs and the nine features of every commune.
+FEATURES_CTE = """imputed AS (
+  SELECT citycode, has_gare, """ + ", ".join(_median_sql(n) for n in RAW_INPUTS) + """
+  FROM communes),
+features AS (
+  SELECT citycode, has_gare,
+         CASE WHEN has_gare THEN 0.0 WHEN NOT has_gare THEN dist_gare_min_m END
+           AS dist_gare_corrected,
+         taux_sans_voiture * distance_dom_trav_med_km AS stress_mobilite, """ + \
+    ", ".join(PASSTHROUGH) + """
+  FROM imputed)"""
+
+# Each feature clipped and log-scaled by the model, gathered in position order.
+VECTORS_CTE = """long AS (
+  SELECT citycode, has_gare, name, x FROM features
+  UNPIVOT INCLUDE NULLS (x FOR name IN (""" + ", ".join(FEATURES) + """))),
+scaled AS (
+  SELECT l.citycode, l.has_gare, m.position,
+         CASE WHEN l.x IS NULL THEN NULL
+              WHEN m.log_scaled THEN ln(1 + greatest(least(greatest(l.x, m.clip_lo), m.clip_hi), 0))
+              ELSE least(greatest(l.x, m.clip_lo), m.clip_hi) END AS v
+  FROM long l JOIN model_features m ON m.name = l.name AND m.position IS NOT NULL),
+vectors AS (
+  SELECT citycode, has_gare, list(v ORDER BY position) AS vector
+  FROM scaled GROUP BY citycode, has_gare)"""
+
+# The nearest centroid of the commune's station stratum.
+ASSIGNED_CTE = """assigned AS (
+  SELECT v.citycode, arg_min(c.cluster, [sqrt(list_sum(list_transform(
+                                 range(1, len(c.centroid) + 1),
+                                 lambda i: (v.vector[i] - c.centroid[i]) ** 2))),
+                             c.position])
+           AS cluster
+  FROM vectors v LEFT JOIN model_centroids c ON c.has_gare = v.has_gare
+  GROUP BY v.citycode),
+scored AS (
+  SELECT a.citycode, a.cluster, c.cluster_nom, c.niveau_fragilite
+  FROM assigned a LEFT JOIN model_centroids c ON c.cluster = a.cluster)"""
+
+FRAGILITY_FEATURES_SQL = f"WITH {FEATURES_CTE}\nSELECT citycode, has_gare, " + \
+    ", ".join(FEATURES) + " FROM features"
+
+SCALE_FEATURES_SQL = f"WITH {FEATURES_CTE},\n{VECTORS_CTE}\nSELECT * FROM vectors"
+
+ASSIGN_CLUSTERS_SQL = f"WITH {FEATURES_CTE},\n{VECTORS_CTE},\n{ASSIGNED_CTE}\n" + \
+    "SELECT citycode, cluster, cluster_nom, niveau_fragilite FROM scored"
+
+SCORE_COMMUNES_SQL = f"WITH {FEATURES_CTE},\n{VECTORS_CTE},\n{ASSIGNED_CTE}\n" + """
+SELECT s.citycode, v.city_name, v.has_gare, s.cluster, s.cluster_nom, s.niveau_fragilite
+FROM scored s JOIN communes v ON v.citycode = s.citycode"""
+
+MODEL_AGREEMENT_SQL = views.CLUSTERS_RESOLVED.rstrip() + f",\n{FEATURES_CTE},\n{VECTORS_CTE},\n" + \
+    ASSIGNED_CTE + """
+SELECT c.cluster, count(*) AS nb, count(*) FILTER (WHERE s.cluster = c.cluster) AS nb_accord,
+       count(*) FILTER (WHERE s.cluster = c.cluster) / count(*) AS taux_accord
+FROM clusters c JOIN scored s ON s.citycode = c.citycode
+WHERE c.citycode IS NOT NULL AND s.cluster IS NOT NULL
+GROUP BY ROLLUP (c.cluster)"""
+
+
+def fit_winsor_bounds_sql(k: float = 1.5) -> str:
+    """The interquartile bounds of :func:`fit_winsor_bounds` in SQL."""
+    parts = [f"SELECT '{n}' AS name, quantile_cont({n}, 0.25) AS q1, "
+             f"quantile_cont({n}, 0.75) AS q3 FROM features" for n in FEATURES]
+    return f"WITH {FEATURES_CTE},\nq AS (" + "\nUNION ALL ".join(parts) + f""")
+SELECT name, q1, q3, q1 - {float(k)!r} * (q3 - q1) AS clip_lo, q3 + {float(k)!r} * (q3 - q1) AS clip_hi
+FROM q"""
+
+
+FIT_WINSOR_BOUNDS_SQL = fit_winsor_bounds_sql()

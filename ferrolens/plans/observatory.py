@@ -163,3 +163,30 @@ def refresh_summaries(spark: SparkSession, source: str, target: str | None = Non
 def read_summary(spark: SparkSession, target: str, name: str) -> DataFrame:
     """The latest committed version of one summary."""
     return TableStore(spark, target).read("summary", name)
+
+
+# --- the jobs' reports in plain SQL over the raw tables, for checking ---
+
+LOAD_OBSERVATORY_SQL = """
+SELECT 'villes' AS source_table, (SELECT count(*) FROM communes) AS nb_lignes
+UNION ALL SELECT 'clusters', (SELECT count(*) FROM commune_clusters)
+UNION ALL SELECT 'trajets', (SELECT count(*) FROM trip_feed)"""
+
+# Each summary's statement, whose row count the refresh reports.
+SUMMARY_SQL = {
+    "overview_kpis": overview.OVERVIEW_KPIS_SQL,
+    "operator_volumes": overview.OPERATOR_VOLUMES_SQL,
+    "departures_by_commune": overview.DEPARTURES_BY_COMMUNE_SQL,
+    "od_links": explorer.OD_LINKS_SQL,
+    "distance_bins": explorer.DISTANCE_BINS_SQL,
+    "co2_by_distance_band": carbon.CO2_BY_DISTANCE_BAND_SQL,
+    "carbon_density": carbon.CARBON_DENSITY_SQL,
+    "co2_distribution": carbon.CO2_DISTRIBUTION_SQL,
+    "completeness": quality.COMPLETENESS_SQL,
+    "anomalies": quality.ANOMALIES_SQL,
+    "volume_by_source": quality.VOLUME_BY_SOURCE_SQL,
+}
+
+REFRESH_SUMMARIES_SQL = "\nUNION ALL ".join(
+    f"SELECT '{name}' AS summary, (SELECT count(*) FROM ({sql.strip()})) AS nb_lignes"
+    for name, sql in SUMMARY_SQL.items())

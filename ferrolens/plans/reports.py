@@ -412,8 +412,8 @@ def constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
 # --- ingest views -----------------------------------------------------------
 
 def ingest_trips_view(spark: SparkSession, folder: str, limit: int | None = None) -> DataFrame:
-    """The trip file as bound text."""
-    return ingest_trips(spark, table_path(folder, "trip_feed"), limit)
+    """The trip file as bound text, in file order."""
+    return ingest_trips(spark, table_path(folder, "trip_feed"), limit, spread=False)
 
 
 CLEANED_VIEW_COLUMNS = ("trip_id", "service_start_date", "service_end_date", "is_night_train",
@@ -422,7 +422,7 @@ CLEANED_VIEW_COLUMNS = ("trip_id", "service_start_date", "service_end_date", "is
 
 def clean_trips_view(spark: SparkSession, folder: str) -> DataFrame:
     """The typed columns of the trip rows, with the trip id."""
-    return clean_trips(ingest_trips(spark, table_path(folder, "trip_feed"))) \
+    return clean_trips(ingest_trips(spark, table_path(folder, "trip_feed"), spread=False)) \
         .select(*CLEANED_VIEW_COLUMNS)
 
 

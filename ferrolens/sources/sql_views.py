@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from ferrolens.functions.text import norm_sql
 from ferrolens.operators.resolve import ALIAS_CITIES, HOME_COUNTRY
-from ferrolens.sources.schemas import CLUSTERS
+from ferrolens.sources.schemas import CLUSTERS, TRIP_FEED
 
 # Trips numbered in file order and typed like clean_trips.
 FEED_CTE = "feed AS (SELECT row_number() OVER () AS id, * FROM trip_feed)"
@@ -91,12 +91,15 @@ CLUSTERS_CTE = """clusters AS (
     ON round(CAST(c.lat_insee AS DECIMAL(38,18)), 4) = p.lat_key
    AND round(CAST(c.lon_insee AS DECIMAL(38,18)), 4) = p.lon_key)"""
 
-# Request events reduced to their first-delivered copy.
+# Request events reduced to their first-delivered copy: earliest arrival, then
+# the smallest values, NULL first.
 EVENTS_CTE = """events AS (
-  SELECT event_id, min(ingest_ts) AS ingest_ts, arg_min(ts, ingest_ts) AS ts,
-         arg_min(status, ingest_ts) AS status, arg_min(path, ingest_ts) AS path,
-         arg_min(duration_ms, ingest_ts) AS duration_ms
-  FROM request_events GROUP BY event_id)"""
+  SELECT * EXCLUDE (rk) FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY event_id
+      ORDER BY ingest_ts, ts NULLS FIRST, container NULLS FIRST, method NULLS FIRST,
+               path NULLS FIRST, status NULLS FIRST, duration_ms NULLS FIRST) AS rk
+    FROM request_events) WHERE rk = 1)"""
 
 
 def with_ctes(*ctes: str) -> str:
@@ -145,3 +148,20 @@ FROM resolved"""
 CONFORM_TYPES_SQL = with_ctes(CLUSTERS_TYPED_CTE) + """
 SELECT row_id, cluster, has_gare, accessibilite_ord, dist_gare_min_m, nb_lignes_total,
        part_65plus, cluster_nom, niveau_fragilite FROM clusters_typed"""
+
+
+# --- loader results, for checking the ingest jobs ---
+
+INGEST_TRIPS_SQL = "SELECT " + ", ".join(f.name for f in TRIP_FEED.fields) + " FROM trip_feed"
+
+CLEAN_TRIPS_SQL = TRIPS + """
+SELECT trip_id, service_start_date, service_end_date, is_night_train, days_of_week FROM trips"""
+
+APPEND_TRIPS_SQL = with_ctes(FEED_CTE) + """
+SELECT CAST(id AS BIGINT) AS id, trip_id, CAST(NULL AS VARCHAR) AS departure_citycode,
+       CAST(NULL AS VARCHAR) AS arrival_citycode
+FROM feed"""
+
+INGEST_CSV_SQL = with_ctes(CLUSTERS_TYPED_CTE) + """
+SELECT row_id, city_name, citycode, lat_insee, lon_insee, cluster, cluster_nom, niveau_fragilite,
+       has_gare, accessibilite_ord, nb_trajets_total, population FROM clusters_typed"""

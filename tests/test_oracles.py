@@ -8,8 +8,11 @@ import pytest
 
 from ferrolens.operators import (carbon, explorer, fragility, monitoring, overview, quality,
                                  scoring, territory, timetable)
-from ferrolens.plans import reports
-from ferrolens.sources import sql_views
+from ferrolens.plans import jobs, observatory, reports
+from ferrolens.sources import logs, sql_views
+from ferrolens.streaming import availability as availability_streams
+from ferrolens.streaming import logs as log_streams
+from ferrolens.streaming import requests as request_streams
 from tests.oracle import assert_same_rows
 
 # (runner over a folder, SQL over the raw tables, whether row order matters)
@@ -83,6 +86,30 @@ CASES = {
                                sql_views.RESOLVE_BY_COORDINATES_SQL, False),
     "resolution_stats": (reports.resolution_stats, sql_views.RESOLUTION_STATS_SQL, False),
     "conform_types": (reports.conform_clusters, sql_views.CONFORM_TYPES_SQL, False),
+    "ingest_trips": (reports.ingest_trips_view, sql_views.INGEST_TRIPS_SQL, True),
+    "clean_trips": (reports.clean_trips_view, sql_views.CLEAN_TRIPS_SQL, True),
+    "append_trips": (jobs.append_trip_batch, sql_views.APPEND_TRIPS_SQL, False),
+    "ingest_csv": (jobs.ingest_cluster_export, sql_views.INGEST_CSV_SQL, False),
+    "trip_detail": (reports.trip_detail, explorer.TRIP_DETAIL_SQL, False),
+    "dedup_request_events": (request_streams.dedup_request_events,
+                             monitoring.DEDUP_REQUEST_EVENTS_SQL, False),
+    "latency_quantiles": (reports.latency_quantiles, monitoring.LATENCY_QUANTILES_SQL, False),
+    "ingest_logs": (log_streams.ingest_logs, logs.INGEST_LOGS_SQL, False),
+    "log_volume_by_level": (reports.log_volume_by_level, monitoring.LOG_VOLUME_BY_LEVEL_SQL,
+                            False),
+    "error_log_events": (reports.error_log_events, monitoring.ERROR_LOG_EVENTS_SQL, False),
+    "recent_logs": (reports.recent_logs, monitoring.RECENT_LOGS_SQL, False),
+    "fragility_features": (reports.fragility_features, scoring.FRAGILITY_FEATURES_SQL, False),
+    "scale_features": (reports.scale_features, scoring.SCALE_FEATURES_SQL, False),
+    "assign_clusters": (reports.assign_clusters, scoring.ASSIGN_CLUSTERS_SQL, False),
+    "score_communes": (jobs.score_communes_job, scoring.SCORE_COMMUNES_SQL, False),
+    "model_agreement": (reports.model_agreement, scoring.MODEL_AGREEMENT_SQL, False),
+    "fit_winsor_bounds": (reports.fit_winsor_bounds, scoring.FIT_WINSOR_BOUNDS_SQL, False),
+    "load_observatory": (observatory.load_observatory, observatory.LOAD_OBSERVATORY_SQL, False),
+    "refresh_summaries": (observatory.refresh_summaries, observatory.REFRESH_SUMMARIES_SQL,
+                          False),
+    "stream_service_availability": (availability_streams.stream_service_availability,
+                                    monitoring.SERVICE_AVAILABILITY_SQL, False),
 }
 
 SCALES = ("sf0.01", "odd")
