@@ -81,19 +81,42 @@ def resolve_by_coordinates(clusters: DataFrame, villes: DataFrame,
             .select(*clusters.columns))
 
 
-def _name_lookups(villes: DataFrame, broadcast_rows: int) -> tuple[DataFrame, DataFrame]:
+def _name_resolver(villes: DataFrame, broadcast_rows: int) -> tuple[DataFrame, dict]:
+    """The exact-name lookup ready to join, and the alias cities' codes.
+
+    One small job over the lookup returns its size, which decides whether it
+    is broadcast, and the codes of the alias cities: at most one row per
+    alias city, a proven bound, so they are applied as literals rather than
+    joined. Both trip ends probe the same lookup plan, so its broadcast is
+    built once.
+    """
     names = commune_name_lookup(villes)
-    exact = bounded_broadcast(names, broadcast_rows)
-    # At most one row per alias city: a proven bound, broadcast as is.
-    alias = F.broadcast(names.where(F.col("name_norm").isin(*ALIAS_CITIES)))
-    return exact, alias
+    alias_row = F.when(F.col("name_norm").isin(*ALIAS_CITIES), F.struct("name_norm", "citycode"))
+    facts = names.agg(F.count(F.lit(1)).alias("n"),
+                      F.collect_list(alias_row).alias("aliases")).first()
+    exact = F.broadcast(names) if facts["n"] <= broadcast_rows else names
+    return exact, {r["name_norm"]: r["citycode"] for r in facts["aliases"]}
+
+
+def _home(side: str, value: Column) -> Column:
+    """``value`` for endpoints in the home country, else NULL."""
+    return F.when(F.col(f"{side}_country") == F.lit(HOME_COUNTRY), value)
+
+
+def _join_exact(trips: DataFrame, exact: DataFrame, side: str, out: str) -> DataFrame:
+    """Add ``out``: the commune whose normalised name equals the endpoint's."""
+    keyed = trips.withColumn("name_norm", _home(side, F.col(f"_{side}_norm")))
+    return (keyed.join(exact, "name_norm", "left").withColumnRenamed("citycode", out)
+            .drop("name_norm"))
 
 
-def _join_side(trips: DataFrame, lookup: DataFrame, side: str, key: str, out: str) -> DataFrame:
-    right = lookup.select(F.col("name_norm").alias(f"_{out}_k"), F.col("citycode").alias(out))
-    cond = ((F.col(f"{side}_country") == F.lit(HOME_COUNTRY))
-            & (F.col(key) == F.col(f"_{out}_k")))
-    return trips.join(right, cond, "left").drop(f"_{out}_k")
+def _alias_code(side: str, codes: dict) -> Column:
+    """The alias city's commune when the endpoint's first word names one."""
+    word = F.col(f"_{side}_word")
+    code = F.lit(None).cast("string")
+    for name, citycode in sorted(codes.items()):
+        code = F.when(word == F.lit(name), F.lit(citycode)).otherwise(code)
+    return _home(side, code)
 
 
 def _with_name_keys(trips: DataFrame) -> DataFrame:
@@ -111,10 +134,10 @@ def resolve_by_name(trips: DataFrame, villes: DataFrame,
 
     Returns the trips with both commune codes set by exact name only.
     """
-    exact, _ = _name_lookups(villes, broadcast_rows)
+    exact, _ = _name_resolver(villes, broadcast_rows)
     keyed = _with_name_keys(trips)
     for side in SIDES:
-        keyed = _join_side(keyed, exact, side, f"_{side}_norm", f"_{side}_exact")
+        keyed = _join_exact(keyed, exact, side, f"_{side}_exact")
     base = [c for c in trips.columns if c not in ("departure_citycode", "arrival_citycode")]
     return keyed.select(*base, *[F.col(f"_{s}_exact").alias(f"{s}_citycode") for s in SIDES])
 
@@ -124,16 +147,15 @@ def resolve_trip_cities(trips: DataFrame, villes: DataFrame,
     """Both commune codes of every trip: exact name first, then big-city alias.
 
     Only endpoints whose country is exactly ``FR`` are resolved; all others
-    get NULL. One pass over the trips with four broadcast lookups.
+    get NULL. One pass over the trips, probing one broadcast lookup per end.
     """
-    exact, alias = _name_lookups(villes, broadcast_rows)
+    exact, codes = _name_resolver(villes, broadcast_rows)
     keyed = _with_name_keys(trips)
     for side in SIDES:
-        keyed = _join_side(keyed, exact, side, f"_{side}_norm", f"_{side}_exact")
-        keyed = _join_side(keyed, alias, side, f"_{side}_word", f"_{side}_alias")
+        keyed = _join_exact(keyed, exact, side, f"_{side}_exact")
     base = [c for c in trips.columns if c not in ("departure_citycode", "arrival_citycode")]
     return keyed.select(*base, *[
-        F.coalesce(F.col(f"_{s}_exact"), F.col(f"_{s}_alias")).alias(f"{s}_citycode")
+        F.coalesce(F.col(f"_{s}_exact"), _alias_code(s, codes)).alias(f"{s}_citycode")
         for s in SIDES])
 
 
@@ -141,13 +163,13 @@ def resolve_by_alias(trips: DataFrame, villes: DataFrame,
                      broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Second pass alone: ``id, side, citycode`` for every French endpoint left
     unresolved by name whose first word is an alias city with a commune."""
-    exact, alias = _name_lookups(villes, broadcast_rows)
+    exact, codes = _name_resolver(villes, broadcast_rows)
     keyed = _with_name_keys(trips.select("id", *[f"{s}_{c}" for s in SIDES
                                                  for c in ("city", "country")]))
     parts = []
     for side in SIDES:
-        one = _join_side(keyed, exact, side, f"_{side}_norm", "_exact")
-        one = _join_side(one, alias, side, f"_{side}_word", "_alias")
+        one = _join_exact(keyed, exact, side, "_exact").withColumn("_alias",
+                                                                   _alias_code(side, codes))
         parts.append(one.where(F.col("_exact").isNull() & F.col("_alias").isNotNull())
                      .select("id", F.lit(side).alias("side"), F.col("_alias").alias("citycode")))
     return parts[0].unionByName(parts[1])
