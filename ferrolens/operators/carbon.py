@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from ferrolens.functions.numeric import band_floor, is_number
+from ferrolens.operators.joins import BROADCAST_ROW_LIMIT, bounded_broadcast
 from ferrolens.sources import sql_views as views
 
 # Default air emission factor, grams of CO2 per passenger-km.
@@ -60,6 +61,41 @@ def co2_avoided(bands: DataFrame, factor: float | None = None,
             .orderBy("min_km"))
 
 
+def link_carbon_avoided(trips: DataFrame, villes: DataFrame, factor: float | None = None,
+                        broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Carbon avoided by trains against flying, per origin-destination link.
+
+    Train trips counted as in :func:`co2_by_distance_band` whose two ends
+    resolve to different communes are summed per directed code pair (partial
+    sums in each task before the shuffle), then named from the commune table.
+    Tonnes emitted by train are compared with the same passenger-km by air;
+    links that avoid the most come first.
+    """
+    f = air_factor(factor)
+    trains = trips.where((F.col("mode") == F.lit("train")) & is_number("distance_km")
+                         & F.col("emissions_co2").isNotNull()
+                         & F.col("departure_citycode").isNotNull()
+                         & F.col("arrival_citycode").isNotNull()
+                         & (F.col("departure_citycode") != F.col("arrival_citycode")))
+    links = trains.groupBy(F.col("departure_citycode").alias("dep_citycode"),
+                           F.col("arrival_citycode").alias("arr_citycode")).agg(
+        F.count(F.lit(1)).alias("nb_trajets"), F.sum("distance_km").alias("train_pkm"),
+        F.sum("emissions_co2").alias("_grams"))
+    names = bounded_broadcast(villes.select("citycode", "city_name"), broadcast_rows)
+
+    def end(prefix: str) -> DataFrame:
+        return names.select(F.col("citycode").alias(f"{prefix}_citycode"),
+                            F.col("city_name").alias(f"{prefix}_city"))
+    named = links.join(end("dep"), "dep_citycode", "left").join(end("arr"), "arr_citycode", "left")
+    train_t = F.col("_grams") / F.lit(1e6)
+    avion_t = F.lit(f) * F.col("train_pkm") / F.lit(1e6)
+    return named.select(
+        "dep_citycode", "dep_city", "arr_citycode", "arr_city", "nb_trajets", "train_pkm",
+        train_t.alias("train_t"), avion_t.alias("avion_t"), (avion_t - train_t).alias("co2_evite_t"),
+        F.lit(f).alias("facteur_avion_g_par_pkm")) \
+        .orderBy(F.col("co2_evite_t").desc(), "dep_citycode", "arr_citycode")
+
+
 def carbon_density(trips: DataFrame) -> DataFrame:
     """Counts of train and flight trips per cell of 50 km by 2 g/pkm, by cell centre."""
     rows = trips.where(F.col("mode").isin(*COMPARED_MODES) & is_number("distance_km")
@@ -115,6 +151,20 @@ SELECT dist_min AS min_km, dist_min + 50 AS max_km, train_emissions_g / 1e6 AS t
        sum(230 * train_pkm / 1e6) OVER () - sum(train_emissions_g / 1e6) OVER () AS co2_evite_t
 FROM bands ORDER BY min_km"""
 
+LINK_CARBON_AVOIDED_SQL = views.RESOLVED + """, links AS (
+  SELECT departure_citycode AS dep_citycode, arrival_citycode AS arr_citycode,
+         count(*) AS nb_trajets, sum(distance_km) AS train_pkm, sum(emissions_co2) AS grams
+  FROM resolved WHERE mode = 'train' AND distance_km IS NOT NULL AND NOT isnan(distance_km)
+    AND emissions_co2 IS NOT NULL AND departure_citycode IS NOT NULL
+    AND arrival_citycode IS NOT NULL AND departure_citycode <> arrival_citycode
+  GROUP BY ALL)
+SELECT l.dep_citycode, d.city_name AS dep_city, l.arr_citycode, a.city_name AS arr_city,
+       l.nb_trajets, l.train_pkm, l.grams / 1e6 AS train_t, 230.0 * l.train_pkm / 1e6 AS avion_t,
+       230.0 * l.train_pkm / 1e6 - l.grams / 1e6 AS co2_evite_t, 230.0 AS facteur_avion_g_par_pkm
+FROM links l LEFT JOIN communes d ON d.citycode = l.dep_citycode
+LEFT JOIN communes a ON a.citycode = l.arr_citycode
+ORDER BY co2_evite_t DESC, l.dep_citycode, l.arr_citycode"""
+
 CARBON_DENSITY_SQL = views.TRIPS + """
 SELECT mode, floor(distance_km / 50) * 50 + 25 AS x_km, floor(co2_per_pkm / 2) * 2 + 1 AS y_co2_pkm,
        count(*) AS count

@@ -143,6 +143,19 @@ def classify_links(links: DataFrame, night_threshold: float = 0.5) -> DataFrame:
         ((F.col("dep_lon") + F.col("arr_lon")) / 2).alias("mid_lon"))
 
 
+def night_links(links: DataFrame, night_threshold: float = 0.5) -> DataFrame:
+    """The night network: links whose night share reaches the threshold, with
+    their counts, mean distance and midpoint, most night trips first."""
+    part = safe_ratio("nb_nuit", "nb_trajets")
+    night = links.where(part >= F.lit(float(night_threshold)))
+    return night.select(
+        "dep_citycode", "dep_city", "arr_citycode", "arr_city", "nb_trajets", "nb_nuit",
+        part.alias("part_nuit"), "distance_moy_km",
+        ((F.col("dep_lat") + F.col("arr_lat")) / 2).alias("mid_lat"),
+        ((F.col("dep_lon") + F.col("arr_lon")) / 2).alias("mid_lon")) \
+        .orderBy(F.col("nb_nuit").desc(), "dep_citycode", "arr_citycode")
+
+
 def top_links(links: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` busiest links (1 to 2000), ties by departure then arrival code."""
     if not isinstance(k, int) or not 1 <= k <= 2000:
@@ -238,6 +251,13 @@ SELECT dep_citycode, arr_citycode, nb_trajets, nb_nuit / nb_trajets AS part_nuit
        (dep_lat + arr_lat) / 2 AS mid_lat, (dep_lon + arr_lon) / 2 AS mid_lon
 FROM od"""
 
+NIGHT_LINKS_SQL = views.RESOLVED.rstrip() + ",\n" + _LINKS_CTE + """
+SELECT dep_citycode, dep_city, arr_citycode, arr_city, nb_trajets, nb_nuit,
+       nb_nuit / nb_trajets AS part_nuit, distance_moy_km,
+       (dep_lat + arr_lat) / 2 AS mid_lat, (dep_lon + arr_lon) / 2 AS mid_lon
+FROM od WHERE nb_nuit / nb_trajets >= 0.5
+ORDER BY nb_nuit DESC, dep_citycode, arr_citycode"""
+
 TOP_LINKS_SQL = views.RESOLVED.rstrip() + ",\n" + _LINKS_CTE + """
 SELECT dep_citycode, arr_citycode, dep_city AS departure_city, dep_lat AS departure_lat,
        dep_lon AS departure_lon, arr_city AS arrival_city, arr_lat AS arrival_lat,

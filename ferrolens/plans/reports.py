@@ -30,6 +30,13 @@ def co2_avoided(spark: SparkSession, folder: str, factor: float | None = None) -
     return carbon.co2_avoided(carbon.co2_by_distance_band(trip_rows(spark, folder)), factor)
 
 
+def link_carbon_avoided(spark: SparkSession, folder: str,
+                        factor: float | None = None) -> DataFrame:
+    """Tonnes of CO2 trains avoid against flying, per origin-destination link."""
+    villes = villes_table(spark, folder)
+    return carbon.link_carbon_avoided(resolved_trips(spark, folder, villes), villes, factor)
+
+
 def carbon_density(spark: SparkSession, folder: str) -> DataFrame:
     """Distance against carbon intensity histogram for trains and flights."""
     return carbon.carbon_density(trip_rows(spark, folder))
@@ -164,6 +171,11 @@ def classify_links(spark: SparkSession, folder: str) -> DataFrame:
     return explorer.classify_links(od_links(spark, folder))
 
 
+def night_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Train links run mostly at night."""
+    return explorer.night_links(od_links(spark, folder))
+
+
 def top_links(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
     """The k busiest train links."""
     return explorer.top_links(od_links(spark, folder), k)
@@ -197,6 +209,11 @@ def departures_by_hour(spark: SparkSession, folder: str) -> DataFrame:
     return timetable.departures_by_hour(trip_rows(spark, folder))
 
 
+def arrivals_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips per mode and arrival hour."""
+    return timetable.arrivals_by_hour(trip_rows(spark, folder))
+
+
 def departures_by_weekday(spark: SparkSession, folder: str) -> DataFrame:
     """Trips per mode and weekday of the service mask."""
     return timetable.departures_by_weekday(trip_rows(spark, folder))

@@ -19,6 +19,7 @@ from tests.oracle import assert_same_rows
 CASES = {
     "co2_by_distance_band": (reports.co2_by_distance_band, carbon.CO2_BY_DISTANCE_BAND_SQL, False),
     "co2_avoided": (reports.co2_avoided, carbon.CO2_AVOIDED_SQL, True),
+    "link_carbon_avoided": (reports.link_carbon_avoided, carbon.LINK_CARBON_AVOIDED_SQL, True),
     "carbon_density": (reports.carbon_density, carbon.CARBON_DENSITY_SQL, False),
     "co2_distribution": (reports.co2_distribution, carbon.CO2_DISTRIBUTION_SQL, True),
     "served_communes": (reports.served_communes, overview.SERVED_COMMUNES_SQL, False),
@@ -37,6 +38,7 @@ CASES = {
     "od_links": (reports.od_links, explorer.OD_LINKS_SQL, False),
     "classify_links": (reports.classify_links, explorer.CLASSIFY_LINKS_SQL, False),
     "top_links": (reports.top_links, explorer.TOP_LINKS_SQL, True),
+    "night_links": (reports.night_links, explorer.NIGHT_LINKS_SQL, True),
     "distance_bins": (reports.distance_bins, explorer.DISTANCE_BINS_SQL, False),
     "distance_histogram": (reports.distance_histogram, explorer.DISTANCE_HISTOGRAM_SQL, True),
     "night_share_by_distance": (reports.night_share_by_distance,
@@ -46,6 +48,7 @@ CASES = {
     "filter_trips": (reports.filter_trips, explorer.FILTER_TRIPS_SQL, False),
     "page_trips": (reports.page_trips, explorer.PAGE_TRIPS_SQL, True),
     "departures_by_hour": (reports.departures_by_hour, timetable.DEPARTURES_BY_HOUR_SQL, False),
+    "arrivals_by_hour": (reports.arrivals_by_hour, timetable.ARRIVALS_BY_HOUR_SQL, False),
     "departures_by_weekday": (reports.departures_by_weekday, timetable.DEPARTURES_BY_WEEKDAY_SQL,
                               False),
     "service_period_coverage": (reports.service_period_coverage,
