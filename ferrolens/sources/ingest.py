@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 from pyspark.sql import types as T
 
 from ferrolens.functions.text import strip_blank
+from ferrolens.operators.joins import BROADCAST_ROW_LIMIT
 from ferrolens.sources.schemas import CLUSTERS, TRAJETS, TRIP_FEED
 
 POSITION = "file_position"
@@ -22,11 +23,13 @@ CLEANED_COLUMNS = ("service_start_date", "service_end_date", "is_night_train", "
 TRUE_TEXTS = ("true", "t", "1", "1.0", "yes", "vrai")
 
 
-def with_file_positions(scan: DataFrame) -> DataFrame:
+def with_file_positions(scan: DataFrame, broadcast_files: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Add the 0-based position of each row in file order (files by path).
 
     ``scan`` must be a direct file scan. The per-file offsets table has one
-    row per input file, so broadcasting it is bounded by the file listing.
+    row per input file; the file count is known from the listing, so it is
+    broadcast only up to ``broadcast_files`` files and joined by a shuffle
+    beyond that.
     """
     rows = scan.select("*", F.col("_metadata.file_path").alias("_file"),
                        F.col("_metadata.row_index").alias("_row"))
@@ -34,7 +37,9 @@ def with_file_positions(scan: DataFrame) -> DataFrame:
     before = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
     offsets = files.select("_file", F.coalesce(F.sum("_n").over(before), F.lit(0))
                            .cast("long").alias("_offset"))
-    return (rows.join(F.broadcast(offsets), "_file")
+    if len(scan.inputFiles()) <= broadcast_files:
+        offsets = F.broadcast(offsets)
+    return (rows.join(offsets, "_file")
             .withColumn(POSITION, F.col("_offset") + F.col("_row"))
             .drop("_file", "_row", "_offset"))
 

@@ -26,9 +26,14 @@ def test_no_python_evaluation(spark, data_root, name, runner):
 
 
 def test_resolution_uses_broadcast_lookups(spark, data_root):
-    plan = _plan(reports.resolve_trip_cities(spark, os.path.join(data_root, "sf0.001")))
-    assert plan.count("BroadcastHashJoin") >= 4
-    assert "SortMergeJoin" not in plan
+    resolved = reports.resolve_trip_cities(spark, os.path.join(data_root, "sf0.001"))
+    resolved.collect()
+    final = _plan(resolved)
+    # Both trip ends probe a broadcast lookup; the second probe reuses the
+    # first one's broadcast, and the alias pass needs no join at all.
+    assert final.count("BroadcastHashJoin") >= 2
+    assert "ReusedExchange" in final
+    assert "SortMergeJoin" not in final
 
 
 def test_filters_and_columns_reach_the_scan(spark, data_root):
