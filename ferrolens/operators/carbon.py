@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from ferrolens.functions.numeric import band_floor, is_number
 from ferrolens.operators.joins import BROADCAST_ROW_LIMIT, bounded_broadcast
+from ferrolens.operators.quantiles import exact_quantiles
 from ferrolens.sources import sql_views as views
 
 # Default air emission factor, grams of CO2 per passenger-km.
@@ -110,15 +111,18 @@ def carbon_density(trips: DataFrame) -> DataFrame:
 def co2_distribution(trips: DataFrame) -> DataFrame:
     """Box-plot summary of intensity per mode with exact interpolated quartiles.
 
-    The exact quantiles keep one counter per distinct intensity value of the
-    mode; ``approx_co2_quartiles`` bounds memory for unbounded inputs.
+    The quartiles come from :func:`exact_quantiles`, which never gathers one
+    mode's values in one task; ``approx_co2_quartiles`` is the one-pass
+    sketch alternative.
     """
     rows = trips.where(F.col("mode").isin(*COMPARED_MODES) & F.col("co2_per_pkm").isNotNull())
     summary = rows.groupBy("mode").agg(
         F.count(F.lit(1)).alias("count"), F.min("co2_per_pkm").alias("min"),
-        F.percentile("co2_per_pkm", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"),
         F.max("co2_per_pkm").alias("max"), F.avg("co2_per_pkm").alias("moyenne"))
-    return summary.select("mode", "count", "min", F.col("_q")[0].alias("q1"),
+    quartiles = exact_quantiles(rows, "co2_per_pkm", [0.25, 0.5, 0.75], ["mode"], out="_q",
+                                max_groups=len(COMPARED_MODES)) \
+        .drop("n")
+    return summary.join(quartiles, "mode").select("mode", "count", "min", F.col("_q")[0].alias("q1"),
                           F.col("_q")[1].alias("mediane"), F.col("_q")[2].alias("q3"),
                           "max", "moyenne").orderBy("mode")
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from ferrolens.functions.numeric import band_floor, is_number, safe_ratio, valid_number, is_night
 from ferrolens.operators.joins import BROADCAST_ROW_LIMIT, bounded_broadcast
+from ferrolens.operators.quantiles import exact_quantiles
 from ferrolens.sources import sql_views as views
 
 TEXT_CRITERIA = ("mode", "departure_city", "arrival_city", "departure_country",
@@ -209,14 +210,16 @@ def day_night_comparison(trips: DataFrame) -> DataFrame:
     main = trains.groupBy("segment").agg(
         F.count(F.lit(1)).alias("nb_trajets"),
         F.avg(valid_number("distance_km")).alias("distance_moy_km"),
-        F.percentile(valid_number("distance_km"), F.lit(0.5)).cast("double")
-        .alias("distance_mediane_km"),
         F.avg("co2_per_pkm").alias("co2_moy_par_pkm"))
+    medians = exact_quantiles(trains, valid_number("distance_km"), [0.5], ["segment"],
+                              max_groups=2) \
+        .select("segment", F.col("quantiles")[0].alias("distance_mediane_km"))
     operators = (trains.where(F.col("agency_name").isNotNull() & (F.col("agency_name") != ""))
                  .select("segment", "agency_name").distinct()
                  .groupBy("segment").agg(F.count(F.lit(1)).alias("nb_operateurs")))
     both = trips.sparkSession.createDataFrame([("nuit",), ("jour",)], "segment string")
-    return (both.join(main, "segment", "left").join(operators, "segment", "left")
+    return (both.join(main, "segment", "left").join(medians, "segment", "left")
+            .join(operators, "segment", "left")
             .select("segment",
                     F.coalesce(F.col("nb_trajets"), F.lit(0)).cast("long").alias("nb_trajets"),
                     "distance_moy_km", "distance_mediane_km", "co2_moy_par_pkm",

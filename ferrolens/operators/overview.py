@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from ferrolens.functions.numeric import is_number, safe_ratio, valid_number, is_night
 from ferrolens.operators.joins import BROADCAST_ROW_LIMIT, bounded_broadcast, side_by_side
+from ferrolens.operators.quantiles import exact_quantiles
 from ferrolens.sources import sql_views as views
 
 
@@ -59,10 +60,10 @@ def _distinct_counts(trips: DataFrame) -> DataFrame:
 def overview_kpis(trips: DataFrame) -> DataFrame:
     """One row of headline indicators over all trips.
 
-    Two scans: one global aggregate (counts, shares, exact median, mean,
-    total) and one deduplication of operators, communes and countries. The
-    exact median keeps one counter per distinct distance, not per row;
-    ``approx_distance_median`` bounds memory for unbounded inputs.
+    One global aggregate (counts, shares, mean, total), one deduplication of
+    operators, communes and countries, and the exact median distance from
+    :func:`exact_quantiles`, which never gathers all distances in one task;
+    ``approx_distance_median`` is the one-pass sketch alternative.
     """
     cross = (F.col("departure_country").isNotNull() & F.col("arrival_country").isNotNull()
              & (F.col("departure_country") != F.col("arrival_country")))
@@ -70,11 +71,12 @@ def overview_kpis(trips: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("total_trajets"),
         F.count_if(is_night()).alias("_nuit"),
         F.count_if(cross).alias("_cross"),
-        F.percentile(valid_number("distance_km"), F.lit(0.5)).alias("distance_mediane_km"),
         F.avg("co2_per_pkm").alias("co2_moyen_par_pkm"),
         F.sum("emissions_co2").alias("_emis"),
     )
-    both = side_by_side(base, _distinct_counts(trips))
+    median = exact_quantiles(trips, valid_number("distance_km"), [0.5]) \
+        .select(F.col("quantiles")[0].alias("distance_mediane_km"))
+    both = side_by_side(base, median, _distinct_counts(trips))
     return both.select(
         F.col("total_trajets").cast("long").alias("total_trajets"),
         safe_ratio("_nuit", "total_trajets").alias("part_nuit"),
