@@ -351,3 +351,21 @@ SELECT 'depart_mode' AS etape, dep AS source, m AS cible, count(*) AS nb_trajets
 FROM labelled GROUP BY ALL
 UNION ALL
 SELECT 'mode_arrivee', m, arr, count(*) FROM labelled GROUP BY ALL"""
+
+_DIRECTION_SQL = "CASE mesure " + " ".join(
+    f"WHEN '{k}' THEN {v!r}" for k, v in PROFILE_MEASURES.items()) + " END"
+
+OPERATOR_PROFILES_SQL = f"""
+WITH card AS ({OPERATOR_SCORECARD_SQL.strip()}),
+long AS (
+  SELECT agency_name, mesure, CAST(valeur AS DOUBLE) AS valeur
+  FROM card UNPIVOT INCLUDE NULLS (valeur FOR mesure IN ({", ".join(PROFILE_MEASURES)})))
+SELECT agency_name, mesure, valeur,
+       CASE WHEN valeur IS NULL THEN NULL
+            WHEN max(valeur) OVER w = min(valeur) OVER w THEN 0.0
+            ELSE (valeur - min(valeur) OVER w) / (max(valeur) OVER w - min(valeur) OVER w)
+       END AS valeur_normalisee,
+       CAST(rank() OVER (PARTITION BY mesure
+                         ORDER BY valeur * {_DIRECTION_SQL} DESC NULLS LAST, agency_name)
+            AS INTEGER) AS rang
+FROM long WINDOW w AS (PARTITION BY mesure)"""

@@ -34,6 +34,7 @@ CASES = {
     "cross_border_trips": (reports.cross_border_trips, overview.CROSS_BORDER_TRIPS_SQL, False),
     "operator_scorecard": (reports.operator_scorecard, overview.OPERATOR_SCORECARD_SQL, False),
     "operator_hierarchy": (reports.operator_hierarchy, overview.OPERATOR_HIERARCHY_SQL, False),
+    "operator_profiles": (reports.operator_profiles, overview.OPERATOR_PROFILES_SQL, False),
     "flow_links": (reports.flow_links, overview.FLOW_LINKS_SQL, False),
     "od_links": (reports.od_links, explorer.OD_LINKS_SQL, False),
     "classify_links": (reports.classify_links, explorer.CLASSIFY_LINKS_SQL, False),
