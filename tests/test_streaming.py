@@ -111,3 +111,41 @@ def test_availability_stream_equals_batch(spark, scratch):
     got = availability.stream_service_availability(spark, src, os.path.join(scratch, "w"))
     assert sorted(map(tuple, got.collect())) == \
         sorted(map(tuple, service_availability(df).collect()))
+
+
+# Per window: the distinct events that are on time in arrival order (none
+# earlier-arrived has a ts more than 2 minutes later) and all distinct events.
+_METRIC_BOUNDS_SQL = """
+WITH firsts AS (
+  SELECT event_id, arg_min(ts, ingest_ts) AS ts, min(ingest_ts) AS ingest_ts,
+         arg_min(status, ingest_ts) AS status
+  FROM request_events GROUP BY event_id),
+ordered AS (
+  SELECT *, max(ts) OVER (ORDER BY ingest_ts, event_id
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen
+  FROM firsts),
+flagged AS (
+  SELECT ts, status BETWEEN 500 AND 599 AS err,
+         coalesce(ts >= seen - INTERVAL 2 MINUTE, true) AS on_time FROM ordered),
+fanned AS (
+  SELECT l.length_s, (epoch_us(ts) // 15000000 - k) * 15000000 AS start_us, err, on_time
+  FROM flagged, (VALUES (60), (300)) l(length_s), range(0, 20) r(k)
+  WHERE k < l.length_s // 15)
+SELECT length_s, make_timestamp(start_us) AS window_start,
+       count(*) FILTER (WHERE on_time) AS lo, count(*) AS hi,
+       count(*) FILTER (WHERE on_time AND err) AS lo_5xx, count(*) FILTER (WHERE err) AS hi_5xx
+FROM fanned GROUP BY ALL"""
+
+
+def test_metrics_stream_within_its_lateness_bounds(spark, data_root):
+    from tests.oracle import duckdb_rows
+    folder = os.path.join(data_root, "sf0.01")
+    _, bounds = duckdb_rows(folder, _METRIC_BOUNDS_SQL)
+    limits = {(r[0], r[1]): r[2:] for r in bounds}
+    got = {(r["length_s"], r["window_start"]): (r["nb"], r["nb_5xx"])
+           for r in request_streams.stream_request_metrics(spark, folder).collect()}
+    for key, (nb, nb_5xx) in got.items():
+        lo, hi, lo_5xx, hi_5xx = limits[key]
+        assert lo <= nb <= hi and lo_5xx <= nb_5xx <= hi_5xx, (key, nb, nb_5xx, limits[key])
+    missing = [k for k, v in limits.items() if v[0] > 0 and k not in got]
+    assert not missing, missing[:5]
