@@ -14,7 +14,8 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pandas as pd
@@ -22,11 +23,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ferrolens.llm.tables import read_table
+from ferrolens.llm.tables import BATCH_ROWS, read_table
 
 PIECE_CHARS = 16384
 WINDOW_CHARS = 48
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 200_000
 WORD_END = "</w>"
 VOCABULARY = "word_bpe_49k.json"
 #: str.split() takes these for white space, the vocabulary doesn't.
@@ -47,13 +48,18 @@ class TextEncoder:
 
     def __init__(self, definition: str, piece_chars: int = PIECE_CHARS, window_chars: int = WINDOW_CHARS) -> None:
         self.piece_chars, self.window_chars = piece_chars, window_chars
-        self.normalizer = Tokenizer.from_str(definition).normalizer
-        parts = json.loads(definition)
+        self.parts = parts = json.loads(definition)
+        no_words = {"type": "BPE", "vocab": {}, "merges": []}
+        self.normalizer = Tokenizer.from_str(json.dumps(parts | {"model": no_words, "added_tokens": []})).normalizer
         self.special = {t["content"]: np.array([t["id"]], "<u4") for t in parts["added_tokens"]}
         self.at_special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
-        self.normal_text = Tokenizer.from_str(json.dumps(parts | {"normalizer": None, "added_tokens": []}))
         self.known: dict[str, bytes] = {}
 
+    @cached_property
+    def normal_text(self) -> Tokenizer:
+        """The vocabulary for normalised text without special tokens."""
+        return Tokenizer.from_str(json.dumps(self.parts | {"normalizer": None, "added_tokens": []}))
+
     def normalised(self, text: str) -> str:
         """The text as the vocabulary sees it, except that runs of white space may stay."""
         try:
@@ -143,6 +149,18 @@ class TextEncoder:
         return np.concatenate(found)
 
 
+@lru_cache(maxsize=1)
+def shared_encoder(definition: str, piece_chars: int) -> TextEncoder:
+    """One encoder for all tasks of a process, which so share the words met before."""
+    return TextEncoder(definition, piece_chars)
+
+
+def in_batches(values: pd.Series, result: Callable) -> Iterator[pd.Series]:
+    """The results of a batch in smaller batches, so that few are held at once."""
+    for start in range(0, len(values), BATCH_ROWS):
+        yield pd.Series([result(v) for v in values[start:start + BATCH_ROWS]], dtype=object)
+
+
 def encode_texts(docs: DataFrame, vocabulary: str, text_col: str = "text",
                  piece_chars: int = PIECE_CHARS) -> DataFrame:
     """Replace the text by ``token_ids``: its ids as little-endian unsigned 32-bit integers.
@@ -160,30 +178,30 @@ def encode_texts(docs: DataFrame, vocabulary: str, text_col: str = "text",
 
     @F.pandas_udf("binary")
     def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = TextEncoder(definition.value, piece_chars)
+        encoder = shared_encoder(definition.value, piece_chars)
         for texts in batches:
-            yield pd.Series([encoder.encode(t).tobytes() for t in texts], dtype=object)
+            yield from in_batches(texts, lambda text: encoder.encode(text).tobytes())
 
     @F.pandas_udf("array<struct<section:int,text:string>>")
     def pieces(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = TextEncoder(definition.value, piece_chars)
+        encoder = shared_encoder(definition.value, piece_chars)
         for texts in batches:
-            yield pd.Series([[{"section": i, "text": s[a:b]} for i, s in enumerate(encoder.sections(t))
-                              for a, b in ([(0, len(s))] if i % 2 else halves(0, len(s), piece_chars))]
-                             for t in texts], dtype=object)
+            yield from in_batches(texts, lambda text: [
+                {"section": i, "text": s[a:b]} for i, s in enumerate(encoder.sections(text))
+                for a, b in ([(0, len(s))] if i % 2 else halves(0, len(s), piece_chars))])
 
     @F.pandas_udf("binary")
     def encoded_pieces(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        encoder = TextEncoder(definition.value, piece_chars)
+        encoder = shared_encoder(definition.value, piece_chars)
         for sections, texts in batches:
-            yield pd.Series([(encoder.special[t] if i % 2 else encoder.encode_piece(t)).tobytes()
-                             for i, t in zip(sections, texts)], dtype=object)
+            yield from in_batches(pd.Series(list(zip(sections, texts)), dtype=object), lambda piece: (
+                encoder.special[piece[1]] if piece[0] % 2 else encoder.encode_piece(piece[1])).tobytes())
 
     @F.pandas_udf("binary")
     def joined(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = TextEncoder(definition.value, piece_chars)
+        encoder = shared_encoder(definition.value, piece_chars)
         for documents in batches:
-            yield pd.Series([join_sections(encoder, parts) for parts in documents], dtype=object)
+            yield from in_batches(documents, lambda parts: join_sections(encoder, parts))
 
     short = rows.where(F.length("text") <= piece_chars).select("others", encoded("text").alias("token_ids"))
     long = (rows.where(F.length("text") > piece_chars)
@@ -213,19 +231,25 @@ def decode_ids(tokens: DataFrame, vocabulary: str, ids_col: str = "token_ids") -
 
     @F.pandas_udf("string")
     def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        tokenizer = Tokenizer.from_str(definition.value)
-        if tokenizer.decoder is None:  # then a text is its tokens with blanks between them
-            names = [tokenizer.id_to_token(i) or "" for i in range(tokenizer.get_vocab_size())]
-            text_of = lambda ids: " ".join(map(names.__getitem__, ids))
-        else:
-            text_of = lambda ids: tokenizer.decode(ids, skip_special_tokens=False)
-        for batch in batches:
-            yield pd.Series([None if ids is None else text_of(np.frombuffer(ids, "<u4").tolist()) for ids in batch],
-                            dtype=object)
+        text_of = text_of_ids(definition.value)
+        for ids in batches:
+            yield from in_batches(ids, lambda i: None if i is None else text_of(np.frombuffer(i, "<u4").tolist()))
 
     return tokens.withColumn("decoded", decoded(F.col(ids_col)))
 
 
+@lru_cache(maxsize=1)
+def text_of_ids(definition: str) -> Callable[[list[int]], str]:
+    """The vocabulary's way from ids to text; without a decoder it is the tokens with blanks between them."""
+    parts = json.loads(definition)
+    if parts.get("decoder") is not None:
+        tokenizer = Tokenizer.from_str(definition)
+        return lambda ids: tokenizer.decode(ids, skip_special_tokens=False)
+    names = parts["model"]["vocab"] | {t["content"]: t["id"] for t in parts["added_tokens"]}
+    name_of = {i: name for name, i in names.items()}
+    return lambda ids: " ".join(map(name_of.__getitem__, ids))
+
+
 def default_vocabulary() -> str:
     """The word vocabulary in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)

@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame
 
 from ferrolens.session import new_work_folder
 
+#: Python functions hand on their results in batches of so many texts, so that few are held at once.
+BATCH_ROWS = 128
+
 
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` below the session's checkpoint folder and read it back.
