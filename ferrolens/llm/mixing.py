@@ -30,14 +30,14 @@ SEED = 17
 
 def learn_topics(docs: DataFrame, topics: int = TOPICS) -> tuple[dict[str | None, np.ndarray], np.ndarray]:
     """Mean profile of each language, and topic centres of what is left without it (k-means)."""
-    profile = F.pandas_udf(lambda texts: pd.Series([gram_profile(t) for t in texts]), "array<float>")
+    profile = F.pandas_udf(lambda texts: pd.Series([gram_profile(t).tobytes() for t in texts]), "binary")
     chosen = docs.select("doc_id").orderBy(F.xxhash64("doc_id")).limit(TOPIC_SAMPLE).distinct()
     sample = (docs.select("doc_id", "lang", "text").join(F.broadcast(chosen), "doc_id")
               .select("doc_id", "lang", profile("text").alias("profile")).limit(2 * TOPIC_SAMPLE).toPandas()
               .sort_values("doc_id", kind="stable"))
     if sample.empty:
         return {None: np.zeros(GRAM_CLASSES)}, np.zeros((1, GRAM_CLASSES))
-    rows = np.vstack(sample["profile"]).astype(float)
+    rows = np.frombuffer(b"".join(sample["profile"]), np.float32).reshape(-1, GRAM_CLASSES)
     langs = sample["lang"].astype(object).where(sample["lang"].notna(), None).to_numpy()
     means = {None: rows.mean(0)} | {g: rows[langs == g].mean(0) for g in set(langs) - {None}}
     rows = np.vstack([r - means[g] for r, g in zip(rows, langs)])

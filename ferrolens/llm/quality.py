@@ -20,8 +20,8 @@ from ferrolens.llm.profiles import GRAM_CLASSES, LAYOUT_VALUES, gram_profile, la
 from ferrolens.llm.tables import read_table
 
 #: At most so many labelled and so many unlabelled documents are learnt from.
-LABELLED_ROWS = 4000
-UNLABELLED_ROWS = 3000
+LABELLED_ROWS = 3000
+UNLABELLED_ROWS = 2000
 ROUNDS = 3
 #: Share of the unlabelled documents that a view may label in a round.
 SHARE_A_ROUND = 0.1
@@ -43,10 +43,12 @@ class Classifier:
 
     def __init__(self, rows: np.ndarray, labels: np.ndarray, penalty: float = 1e-3, steps: int = 120) -> None:
         self.mean, self.scale = rows.mean(0), rows.std(0) + 1e-6
-        x = np.hstack([(rows - self.mean) / self.scale, np.ones((len(rows), 1))]).astype(np.float32)
+        x = np.ones((len(rows), rows.shape[1] + 1), np.float32)
+        np.subtract(rows, self.mean, out=x[:, :-1], casting="same_kind")
+        x[:, :-1] /= self.scale
         labels = labels.astype(np.float32)
         weights, speed = np.zeros(x.shape[1], np.float32), np.zeros(x.shape[1], np.float32)
-        rate = np.float32(4 / (np.square(x).sum(1).mean() + 1))
+        rate = np.float32(4 / (np.einsum("ij,ij->", x, x) / len(x) + 1))
         for _ in range(steps):
             slope = x.T @ (sigmoid(x @ weights) - labels) / np.float32(len(labels)) + np.float32(penalty) * weights
             speed = np.float32(0.9) * speed - rate * slope
@@ -108,20 +110,20 @@ def fit_quality(docs: DataFrame, labels: DataFrame) -> CoTrained | None:
 
     def profiles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = [(i, y, gram_profile(t), metadata_profile(t, s, g)) for i, y, t, s, g in
+            rows = [(i, y, gram_profile(t).tobytes(), metadata_profile(t, s, g).tobytes()) for i, y, t, s, g in
                     zip(batch["doc_id"], batch["label"], batch["text"], batch["source"], batch["lang"])]
             yield pd.DataFrame(rows, columns=["doc_id", "label", "content", "metadata"])
 
     sample = (docs.select("doc_id", "text", "source", "lang").join(F.broadcast(given.unionAll(others)), "doc_id")
               .select("doc_id", "label", "text", "source", "lang")
-              .mapInPandas(profiles, "doc_id long, label double, content array<float>, metadata array<float>")
+              .mapInPandas(profiles, "doc_id long, label double, content binary, metadata binary")
               .limit(2 * (LABELLED_ROWS + UNLABELLED_ROWS)).toPandas())
     sample = sample.iloc[np.argsort([zlib.crc32(b"%d" % i) for i in sample["doc_id"]], kind="stable")]
     known = sample["label"].notna().to_numpy()
     labels_known = sample["label"].to_numpy()[known]
     if len(set(labels_known)) < 2:
         return None
-    views = [np.vstack([*sample[name], np.zeros((0, width), np.float32)])
+    views = [np.frombuffer(b"".join(sample[name]), np.float32).reshape(-1, width)
              for name, width in (("content", GRAM_CLASSES), ("metadata", LAYOUT_VALUES + 2 * ORIGIN_CLASSES))]
     return CoTrained([v[known] for v in views], labels_known, [v[~known] for v in views])
 
