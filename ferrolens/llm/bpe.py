@@ -27,7 +27,7 @@ from ferrolens.llm.tables import BATCH_ROWS, read_table
 
 PIECE_CHARS = 16384
 WINDOW_CHARS = 48
-REMEMBERED_WORDS = 200_000
+REMEMBERED_WORDS = 100_000
 WORD_END = "</w>"
 VOCABULARY = "word_bpe_49k.json"
 #: str.split() takes these for white space, the vocabulary doesn't.
@@ -47,6 +47,7 @@ class TextEncoder:
     """Exact ids of texts; the ids of words met before are kept at hand."""
 
     def __init__(self, definition: str, piece_chars: int = PIECE_CHARS, window_chars: int = WINDOW_CHARS) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks run side by side already
         self.piece_chars, self.window_chars = piece_chars, window_chars
         self.parts = parts = json.loads(definition)
         no_words = {"type": "BPE", "vocab": {}, "merges": []}
@@ -203,6 +204,8 @@ def encode_texts(docs: DataFrame, vocabulary: str, text_col: str = "text",
         for documents in batches:
             yield from in_batches(documents, lambda parts: join_sections(encoder, parts))
 
+    # Spark repeats deterministic functions for each use of their result.
+    encoded, joined = encoded.asNondeterministic(), joined.asNondeterministic()
     short = rows.where(F.length("text") <= piece_chars).select("others", encoded("text").alias("token_ids"))
     long = (rows.where(F.length("text") > piece_chars)
             .withColumn("row", F.monotonically_increasing_id())
