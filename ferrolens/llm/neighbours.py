@@ -22,19 +22,21 @@ from pyspark.sql import functions as F
 
 from ferrolens.llm.tables import read_table, stored
 
-NEIGHBOURS = 16
+NEIGHBOURS = 48
 #: Neighbours that meet at a node in a round.
-MEETING = 20
+MEETING = 96
 PIVOTS = 192
 #: Orders of the nodes by their nearest pivots, whose stretches give the first neighbours.
 ORDERS = 3
-STRETCH = 96
+STRETCH = 256
 #: A round that renews less than this share of the graph is the last.
-RENEWED = 0.005
+RENEWED = 0.05
 MAX_ROUNDS = 12
 #: Nodes that a query keeps in view, and those that it leaves at once.
-BEAM = 64
-STRIDE = 12
+BEAM = 24
+STRIDE = 8
+#: Lists of neighbours that are compared at once.
+LISTS = 500
 
 
 @dataclass
@@ -48,10 +50,20 @@ class GraphIndex:
     pivots: tuple[np.ndarray, np.ndarray]
 
 
+def packed(rows: np.ndarray) -> pd.Series:
+    """Rows as bytes: a scale and a byte for each component, enough to tell near from far."""
+    scale = np.abs(rows).max(axis=1, keepdims=True).astype("<f4") / 127
+    data = np.hstack([scale.view(np.int8), np.round(rows / scale).astype(np.int8)])
+    return pd.Series([row.tobytes() for row in data], dtype=object)
+
+
 def matrix(points: pa.Array | pd.Series) -> np.ndarray:
-    """Rows of 32-bit numbers from an array of their bytes."""
+    """The rows of packed points."""
     values = points.to_pylist() if isinstance(points, pa.Array) else points
-    return np.frombuffer(b"".join(values), np.float32).reshape(len(values), -1) if len(values) else np.zeros((0, 1), np.float32)
+    if not len(values):
+        return np.zeros((0, 1), np.float32)
+    data = np.frombuffer(b"".join(values), np.int8).reshape(len(values), -1)
+    return data[:, 4:] * data[:, :4].copy().view("<f4")
 
 
 def usable_vectors(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
@@ -72,9 +84,10 @@ def points_of(vectors: DataFrame, longest: float) -> DataFrame:
     """Add ``point``: the vector with the component that brings it to the length 1 when divided by ``longest``."""
     @F.pandas_udf("binary")
     def point(values: pd.Series) -> pd.Series:
-        rows = np.vstack(values) / longest if len(values) else np.zeros((0, 1))
-        rest = np.sqrt(np.maximum(0, 1 - np.square(rows).sum(1)))
-        return pd.Series([r.tobytes() for r in np.hstack([rows, rest[:, None]]).astype(np.float32)], dtype=object)
+        if not len(values):
+            return pd.Series([], dtype=object)
+        rows = np.vstack(values) / longest
+        return packed(np.hstack([rows, np.sqrt(np.maximum(0, 1 - np.square(rows).sum(1, keepdims=True)))]))
 
     return vectors.withColumn("point", point("embedding"))
 
@@ -143,17 +156,19 @@ def descend(nodes: DataFrame, graph: DataFrame, number: int) -> DataFrame:
 
     def nearer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ends = np.cumsum([0] + pa.compute.list_value_length(batch["met"]).to_pylist())
-            near, fresh, farthest, points = batch["met"].flatten().flatten()
-            near, fresh, farthest = (x.to_numpy(zero_copy_only=False) for x in (near, fresh, farthest))
-            points, found = matrix(points), []
-            for a, b in zip(ends[:-1], ends[1:]):
-                scores = points[a:b] @ points[a:b].T
-                better = (scores > farthest[a:b, None]) & (fresh[a:b, None] | fresh[a:b])
-                np.fill_diagonal(better, False)
-                one, other = np.nonzero(better)
-                found.append((near[a:b][one], near[a:b][other], scores[one, other]))
-            yield pair_batch(found)
+            for start in range(0, batch.num_rows, LISTS):
+                met = batch["met"].slice(start, LISTS)
+                ends = np.cumsum([0] + pa.compute.list_value_length(met).to_pylist())
+                near, fresh, farthest, points = met.flatten().flatten()
+                near, fresh, farthest = (x.to_numpy(zero_copy_only=False) for x in (near, fresh, farthest))
+                points, found = matrix(points), []
+                for a, b in zip(ends[:-1], ends[1:]):
+                    scores = points[a:b] @ points[a:b].T
+                    better = (scores > farthest[a:b, None]) & (fresh[a:b, None] | fresh[a:b])
+                    np.fill_diagonal(better, False)
+                    one, other = np.nonzero(better)
+                    found.append((near[a:b][one], near[a:b][other], scores[one, other]))
+                yield pair_batch(found)
 
     return meetings.mapInArrow(nearer, "node long, near long, score float")
 
@@ -187,7 +202,7 @@ def build_index(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "e
         renewed, total = graph.agg(F.count_if("fresh"), F.count("*")).first()
         if renewed <= RENEWED * total:
             break
-    links = stored(nearest_of(both_ways(graph), "node", 2 * NEIGHBOURS, F.desc("score"), "near").select("node", "near"), "links")
+    links = stored(nearest_of(both_ways(graph), "node", NEIGHBOURS, F.desc("score"), "near").select("node", "near"), "links")
     return GraphIndex(nodes, members, links, (sample["node"].to_numpy(), pivots))
 
 
@@ -218,9 +233,10 @@ def search(index: GraphIndex, queries: DataFrame, number: int = 20, id_col: str
 
     @F.pandas_udf("binary")
     def direction(values: pd.Series) -> pd.Series:
-        rows = np.vstack(values) if len(values) else np.zeros((0, 1))
-        rows = np.hstack([rows / np.linalg.norm(rows, axis=1, keepdims=True), np.zeros((len(rows), 1))])
-        return pd.Series([r.tobytes() for r in rows.astype(np.float32)], dtype=object)
+        if not len(values):
+            return pd.Series([], dtype=object)
+        rows = np.vstack(values)
+        return packed(np.hstack([rows / np.linalg.norm(rows, axis=1, keepdims=True), np.zeros((len(rows), 1))]))
 
     @F.pandas_udf("array<long>")
     def nearest_pivots(points: pd.Series) -> pd.Series:
@@ -247,6 +263,7 @@ def search(index: GraphIndex, queries: DataFrame, number: int = 20, id_col: str
                   .select("query", "node", "score", (F.col("open") & F.col("gone").isNull()).alias("open")))
         seen = stored(before.unionByName(scored(reached)), "seen")
     copies = nearest_of(index.members, "node", number + 1, "vec_id")
+    view = nearest_of(seen, "query", 2 * BEAM, F.desc("score"), "node")
     exact = (view.select("query", "node").join(index.nodes.select("node", F.col("embedding").alias("found")), "node")
              .join(wanted.select("query", "query_id", "embedding"), "query")
              .select("query", "query_id", "node", inner_products("embedding", "found", "double").alias("score")))
