@@ -4,7 +4,8 @@ Terms are the first letters of words, which joins inflected forms. Those that
 tell toxic from other examples make the vectors; how rare they are is counted
 over all documents. An inverted index with the largest weight of each term in
 each block of examples finds the exact nearest ones and skips blocks that can't
-hold any. Their votes, weighted by similarity and calibrated, are the score.
+hold any. Their votes, weighted by similarity, are calibrated together with the
+number of telling terms and the length of the text.
 """
 
 from __future__ import annotations
@@ -84,8 +85,8 @@ class ToxicityModel:
     """The labelled examples, their index and the calibration of their votes."""
 
     def __init__(self, terms: list[str], rarity: np.ndarray, ids: np.ndarray, labels: np.ndarray,
-                 example: np.ndarray, term: np.ndarray, count: np.ndarray) -> None:
-        """example, term, count: how often a term is in an example, both by number; ids and labels are by example."""
+                 words: np.ndarray, example: np.ndarray, term: np.ndarray, count: np.ndarray) -> None:
+        """example, term, count: how often a term is in an example, both by number; ids, labels and words are by example."""
         self.number_of, self.rarity, self.ids, self.labels = {t: i for i, t in enumerate(terms)}, rarity, ids, labels
         weight = (1 + np.log(count)) * rarity[term]
         length = np.sqrt(np.bincount(example, np.square(weight), minlength=len(ids)))
@@ -93,8 +94,9 @@ class ToxicityModel:
         self.base = (labels.sum() + 1) / (len(labels) + 2)
         order = np.argsort(example, kind="stable")
         rows = np.split(order, np.cumsum(np.bincount(example, minlength=len(ids)))[:-1])
-        votes = np.array([self.votes(*self.neighbours(term[r], count[r], leave=i)) for i, r in enumerate(rows)])
-        self.scale = Classifier(votes, labels, steps=500)
+        found = [self.evidence(*self.neighbours(term[r], count[r], leave=i), count[r].sum(), words[i])
+                 for i, r in enumerate(rows)]
+        self.scale = Classifier(np.array(found), labels, penalty=1e-5, steps=3000)
 
     def neighbours(self, terms: np.ndarray, counts: np.ndarray, leave: int = -1) -> tuple[np.ndarray, np.ndarray]:
         if not len(terms):
@@ -104,17 +106,20 @@ class ToxicityModel:
         others = found != leave
         return found[others][:NEAREST], scores[others][:NEAREST]
 
-    def votes(self, found: np.ndarray, scores: np.ndarray) -> tuple[float, float]:
-        """The toxic share of the votes, each worth its similarity, and all similarity together."""
-        return (scores @ self.labels[found] + self.base) / (scores.sum() + 1), np.log1p(scores.sum())
+    def evidence(self, found: np.ndarray, scores: np.ndarray, telling: float, words: int) -> list[float]:
+        """Log-odds of the votes, each worth its similarity, all similarity, telling terms and length."""
+        share = (scores @ self.labels[found] + self.base) / (scores.sum() + 1)
+        return [np.log(share / (1 - share)), np.log1p(scores.sum()), np.log1p(telling), np.log(50 + words)]
 
     def score(self, text: str | None) -> tuple[float, list[int]]:
         """The probability that a text is toxic, and the toxic examples nearest to it."""
         number_of = self.number_of
-        counts = Counter(number_of[t] for t in text_terms(text) if t in number_of)
+        terms = list(text_terms(text))
+        counts = Counter(number_of[t] for t in terms if t in number_of)
         found, scores = self.neighbours(np.fromiter(counts, int, len(counts)),
                                         np.fromiter(counts.values(), float, len(counts)))
-        chance = sigmoid(self.scale.margins(np.array([self.votes(found, scores)])))[0]
+        evidence = self.evidence(found, scores, sum(counts.values()), len(terms))
+        chance = sigmoid(self.scale.margins(np.array([evidence])))[0]
         return float(chance), [int(i) for i in self.ids[found[self.labels[found] == 1][:3]]]
 
 
@@ -143,13 +148,13 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel | None:
         for batch in batches:
             for i, y, text in zip(batch["doc_id"], batch["label"], batch["text"]):
                 found = Counter(text_terms(text))
-                found[""] = 1  # so that an example without words is one too
+                found[""] = found.total()  # the length, also of an example without words
                 yield pd.DataFrame({"doc_id": i, "label": y, "term": list(found), "count": list(found.values())})
 
     counts = stored(docs.select("doc_id", "text").join(F.broadcast(given), "doc_id").select("doc_id", "label", "text")
                     .mapInPandas(counted, "doc_id long, label double, term string, count long")
                     .groupBy("doc_id", "label", "term").agg(F.max("count").alias("count")), "example-terms")
-    examples = counts.where("term = ''").select("doc_id", "label").toPandas().sort_values("doc_id")
+    examples = counts.where("term = ''").select("doc_id", "label", "count").toPandas().sort_values("doc_id")
     toxic = int(examples["label"].sum())
     terms = telling_terms(counts.where("term != ''"), toxic, len(examples) - toxic) if 0 < toxic < len(examples) else []
     if not terms:
@@ -171,7 +176,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel | None:
     postings = counts.join(F.broadcast(chosen), "term").select("doc_id", "number", "count").toPandas()
     place = np.searchsorted(examples["doc_id"].to_numpy(), postings["doc_id"].to_numpy())
     return ToxicityModel(terms, rarity, examples["doc_id"].to_numpy(), examples["label"].to_numpy(float),
-                         place, postings["number"].to_numpy(np.int64), postings["count"].to_numpy(float))
+                         examples["count"].to_numpy(), place, postings["number"].to_numpy(np.int64), postings["count"].to_numpy(float))
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
