@@ -7,12 +7,19 @@ below the session's checkpoint folder, so a failed run costs one stage at most.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ferrolens.llm import bpe, exact_dedup, mixing, quality, simhash
 from ferrolens.llm.tables import read_table, stored
 
 
+def without_copies(docs: DataFrame, rows: DataFrame, stays: Column) -> DataFrame:
+    """Drop the documents whose id has no row that stays; documents without an id stay."""
+    dropped = rows.groupBy("doc_id").agg(F.bool_or(stays).alias("stays")).where("NOT stays").select("doc_id")
+    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that are more likely poor than good."""
     scored = quality.score_quality(docs, read_table(spark, folder, "labels"))
@@ -21,16 +28,12 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each text, ignoring white space."""
-    groups = exact_dedup.find_copies(docs)
-    dropped = groups.where(~groups.kept).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    return without_copies(docs, exact_dedup.find_copies(docs), F.col("kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near-duplicates."""
-    groups = simhash.near_duplicates(docs)
-    dropped = groups.where(groups.doc_id != groups.component_id).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    return without_copies(docs, simhash.near_duplicates(docs), F.col("doc_id") == F.col("component_id"))
 
 
 def sample_to_targets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
