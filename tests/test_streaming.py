@@ -69,6 +69,29 @@ def test_late_events_are_bounded_by_the_watermark(spark, scratch):
     assert 5 * 4 <= on_time <= 6 * 4
 
 
+def test_copies_in_any_order_leave_the_first_delivered(spark, scratch):
+    src = os.path.join(scratch, "in")
+    first = [_event(i, i, i + 1) for i in range(10)]
+    late = [{**e, "ingest_ts": e["ingest_ts"] + dt.timedelta(hours=7)} for e in first]
+    _write(spark, src, 1, late[:5])  # the later copy arrives first
+    _write(spark, src, 2, first)
+    _write(spark, src, 3, late[5:])
+    work = os.path.join(scratch, "work")
+    for _ in range(2):  # the second run finds nothing new
+        got = request_streams.dedup_request_events(spark, src, work).collect()
+        assert sorted((r.event_id, r.ingest_ts) for r in got) == \
+            [(e["event_id"], e["ingest_ts"]) for e in first]
+
+
+def test_an_event_with_two_times_counts_once(spark, scratch):
+    src = os.path.join(scratch, "in")
+    _write(spark, src, 1, [_event(1, 0, 1), _event(2, 5, 6)])
+    _write(spark, src, 2, [{**_event(1, 600, 700)}])
+    got = request_streams.stream_request_metrics(spark, src, os.path.join(scratch, "work"))
+    assert got.where("length_s = 60").agg({"nb": "sum"}).first()[0] == 2 * 4
+    assert got.count() == got.select("length_s", "window_start").distinct().count()
+
+
 def test_dedup_stream_keeps_one_row_per_event(spark, scratch):
     src = os.path.join(scratch, "in")
     first = [_event(i, i, i + 1) for i in range(20)]
