@@ -14,10 +14,10 @@ BROADCAST_ROW_LIMIT = 1_000_000
 def bounded_broadcast(side: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """``side`` with a broadcast hint when it holds at most ``max_rows`` rows.
 
-    The check counts at most ``max_rows + 1`` rows of the (small) side, so it
-    stays cheap; a larger side is returned unhinted for a shuffle join.
+    Every task counts its own rows; a larger side is returned unhinted for a
+    shuffle join.
     """
-    n = side.limit(max_rows + 1).count()
+    n = side.count()
     return F.broadcast(side) if n <= max_rows else side
 
 

@@ -65,13 +65,13 @@ def anomalies(trips: DataFrame, villes: DataFrame, clusters: DataFrame) -> DataF
         return F.struct(F.lit(kind).alias("type"), F.lit(label).alias("libelle"),
                         nb.cast("long").alias("nb"), F.lit(severity).alias("severite"))
     rows = t.select(F.explode(F.array(
-        item("trip_id_dupliques", "Identifiants de trajet partagés par plusieurs lignes",
+        item("trip_id_dupliques", "Codes de trajet présents plusieurs fois",
              F.col("dups"), "warn"),
-        item("depart_non_resolu", "Trajets sans commune de départ", F.col("dep"), "warn"),
-        item("arrivee_non_resolue", "Trajets sans commune d'arrivée", F.col("arr"), "warn"),
-        item("distance_manquante", "Trajets sans distance", F.col("dist"), "info"),
-        item("cluster_non_rattache", "Clusters sans commune", loose.scalar(), "info"),
-        item("ville_sans_coordonnees", "Communes sans coordonnées", unplaced.scalar(),
+        item("depart_non_resolu", "Départs sans code de commune", F.col("dep"), "warn"),
+        item("arrivee_non_resolue", "Arrivées sans code de commune", F.col("arr"), "warn"),
+        item("distance_manquante", "Longueur du trajet inconnue", F.col("dist"), "info"),
+        item("cluster_non_rattache", "Points de fragilité hors des communes connues", loose.scalar(), "info"),
+        item("ville_sans_coordonnees", "Communes impossibles à placer sur la carte", unplaced.scalar(),
              "error"))).alias("a"))
     return rows.select("a.*").orderBy(F.col("nb").desc(), F.col("type").asc())
 

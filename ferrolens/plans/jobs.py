@@ -8,7 +8,8 @@ from ferrolens.operators import scoring
 from ferrolens.plans.loaded import villes_table
 from ferrolens.plans.reports import fragility_model
 from ferrolens.session import new_work_folder
-from ferrolens.sources.ingest import append_trips, clean_trips, read_trip_file, type_clusters
+from ferrolens.sources.ingest import (CLEANED_COLUMNS, append_trips, clean_trips, read_trip_file,
+                                      type_clusters)
 from ferrolens.sources.tables import read_table, table_path
 
 INGESTED_CLUSTER_COLUMNS = ("row_id", "city_name", "citycode", "lat_insee", "lon_insee",
@@ -24,7 +25,8 @@ def append_trip_batch(spark: SparkSession, folder: str, table: str | None = None
     appended rows.
     """
     table = table or f"{new_work_folder(spark, 'trips')}/trajets"
-    batch = clean_trips(read_trip_file(spark, table_path(folder, "trip_feed")))
+    batch = clean_trips(read_trip_file(spark, table_path(folder, "trip_feed"),
+                                       required=CLEANED_COLUMNS))
     return append_trips(spark, batch, table).select(
         "id", "trip_id", "departure_citycode", "arrival_citycode")
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ferrolens.operators.resolve import resolve_by_coordinates, resolve_trip_cities
-from ferrolens.sources.ingest import (clean_trips, ingest_trips, number_trips, read_trip_file,
+from ferrolens.sources.ingest import (CLEANED_COLUMNS, clean_trips, ingest_trips, number_trips, read_trip_file,
                                       type_clusters)
 from ferrolens.sources.schemas import VILLES
 from ferrolens.sources.tables import read_table, table_path
@@ -38,13 +38,14 @@ def clusters_table(spark: SparkSession, folder: str, resolve: bool = True,
 
 def trip_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned trips without ids or commune codes, for indicators needing neither."""
-    return clean_trips(ingest_trips(spark, table_path(folder, "trip_feed")))
+    return clean_trips(ingest_trips(spark, table_path(folder, "trip_feed"),
+                                    required=CLEANED_COLUMNS))
 
 
 def numbered_trips(spark: SparkSession, folder: str, limit: int | None = None) -> DataFrame:
     """Cleaned trips with their surrogate ids and empty commune codes."""
-    return number_trips(clean_trips(read_trip_file(spark, table_path(folder, "trip_feed"),
-                                                   limit)))
+    return number_trips(clean_trips(read_trip_file(spark, table_path(folder, "trip_feed"), limit,
+                                                   required=CLEANED_COLUMNS)))
 
 
 def trips_table(spark: SparkSession, folder: str, villes: DataFrame | None = None,

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ferrolens.operators import fragility, scoring
@@ -46,6 +47,8 @@ def fit_fragility_model(spark: SparkSession, folder: str, k_with_station: int =
                         seed: int = 7) -> DataFrame:
     """Fit centroids per station stratum and label them by fragility.
 
+    A stratum with fewer different communes than clusters gets a cluster for each.
+
     Returns rows shaped like the model's centroid table: ``cluster,
     has_gare, position, cluster_nom, niveau_fragilite, centroid``.
     """
@@ -53,15 +56,16 @@ def fit_fragility_model(spark: SparkSession, folder: str, k_with_station: int =
     model = _fitted_model(spark, villes, read_table(spark, folder, "model_features"), iqr_k)
     feats = scoring.fragility_features(scoring.scoring_input(villes), model.medians)
     scaled = scoring.scale_features(feats, model).where(F.col("has_gare").isNotNull())
-    vectors = scaled.select("has_gare", array_to_vector("vector").alias("features"))
+    vectors = scaled.select("has_gare", "vector", array_to_vector("vector").alias("features"))
     fitted = []
     for has_gare, k in ((True, k_with_station), (False, k_without_station)):
         stratum = vectors.where(F.col("has_gare") == F.lit(has_gare))
-        if k < 1 or stratum.limit(k).count() < k:
-            continue
-        km = KMeans(k=k, seed=seed, featuresCol="features").fit(stratum)
-        fitted += [(has_gare, i, [float(x) for x in c]) for i, c in
-                   enumerate(km.clusterCenters())]
+        k = min(k, stratum.select("vector").distinct().count())
+        if k > 1:
+            centres = KMeans(k=k, seed=seed, featuresCol="features").fit(stratum).clusterCenters()
+        else:  # k-means needs two clusters at least
+            centres = [stratum.agg(Summarizer.mean(F.col("features"))).first()[0]] if k else []
+        fitted += [(has_gare, i, [float(x) for x in c]) for i, c in enumerate(centres)]
     if not fitted:
         return spark.createDataFrame([], CENTROID_SCHEMA)
     n = len(scoring.FEATURES)

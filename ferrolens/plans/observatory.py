@@ -19,7 +19,8 @@ from ferrolens.operators.resolve import resolve_by_coordinates, resolve_trip_cit
 from ferrolens.plans.loaded import villes_table
 from ferrolens.plans.store import TableStore, new_version
 from ferrolens.session import new_work_folder
-from ferrolens.sources.ingest import clean_trips, number_trips, read_trip_file, type_clusters
+from ferrolens.sources.ingest import (CLEANED_COLUMNS, clean_trips, number_trips, read_trip_file,
+                                      type_clusters)
 from ferrolens.sources.schemas import TRAJETS
 from ferrolens.sources.tables import read_table, table_path
 
@@ -60,8 +61,10 @@ def load_observatory(spark: SparkSession, source: str, target: str | None = None
 
     Does nothing when the store already holds rows, unless ``force``. A full
     load starts the three tables empty (new versions); with ``no_truncate``
-    the new rows are added to the committed ones and trip ids continue from
-    the stored maximum. Returns the rows per table after the run.
+    the new rows are added to the committed ones, trip ids continue from the
+    stored maximum and all rows are attached to communes anew. A load that
+    breaks a constraint fails and leaves the store as it was. Returns the rows
+    per table after the run.
     """
     target = target or new_work_folder(spark, "observatory")
     store = TableStore(spark, target)
@@ -81,10 +84,10 @@ def load_observatory(spark: SparkSession, source: str, target: str | None = None
     stored_villes = spark.read.parquet(villes_path)
 
     clusters = type_clusters(read_table(spark, source, "commune_clusters"))
-    if not skip_resolve:
-        clusters = resolve_by_coordinates(clusters, stored_villes)
     if "clusters" in previous:
         clusters = previous["clusters"].unionByName(clusters)
+    if not skip_resolve:
+        clusters = resolve_by_coordinates(clusters, stored_villes)
     clusters_path, clusters_n = store.write("table", "clusters", clusters, run)
 
     if skip_trajets:
@@ -94,18 +97,20 @@ def load_observatory(spark: SparkSession, source: str, target: str | None = None
         if "trajets" in previous:
             after = int(previous["trajets"].agg(F.coalesce(F.max("id"), F.lit(0))).first()[0])
         batch = number_trips(clean_trips(read_trip_file(spark, table_path(source, "trip_feed"),
-                                                        trajets_limit)), after)
-        if not skip_resolve:
-            batch = resolve_trip_cities(batch, stored_villes)
+                                                        trajets_limit,
+                                                        required=CLEANED_COLUMNS)), after)
         trips = previous["trajets"].unionByName(batch) if "trajets" in previous else batch
+        if not skip_resolve:
+            trips = resolve_trip_cities(trips, stored_villes)
     trips_path, trips_n = store.write("table", "trajets", trips, run)
 
     entries = [("table", "villes", villes_path, villes_n),
                ("table", "clusters", clusters_path, clusters_n),
                ("table", "trajets", trips_path, trips_n)]
+    tables = {"trajets": spark.read.parquet(trips_path), "villes": stored_villes,
+              "clusters": spark.read.parquet(clusters_path)}
+    quality.assert_publishable(quality.constraint_violations(**tables))
     if refresh:
-        tables = {"trajets": spark.read.parquet(trips_path), "villes": stored_villes,
-                  "clusters": spark.read.parquet(clusters_path)}
         entries += _write_summaries(store, tables, list(SUMMARIES), run)
     entries.append(("run", "load", target, trips_n))
     store.commit(entries, run)
@@ -132,6 +137,21 @@ def committed_tables(store: TableStore) -> Tables:
     return {name: store.read("table", name) for name in TABLES}
 
 
+def resolve_stored(spark: SparkSession, target: str) -> DataFrame:
+    """Attach the committed clusters and trips of a store to its communes anew.
+
+    For tables loaded with ``skip_resolve``, or after the communes have
+    changed. Returns the rows per table, which stay as many.
+    """
+    store, run = TableStore(spark, target), new_version()
+    tables = committed_tables(store)
+    entries = [("table", name, *store.write("table", name, resolve(tables[name], tables["villes"]), run))
+               for name, resolve in (("clusters", resolve_by_coordinates),
+                                     ("trajets", resolve_trip_cities))]
+    store.commit(entries, run)
+    return _counts_frame(spark, {name: n for name, (_, n) in store.latest("table").items()})
+
+
 def refresh_summaries(spark: SparkSession, source: str, target: str | None = None,
                       names: Sequence[str] | None = None) -> DataFrame:
     """Recompute the named summaries (all by default) over the committed tables.

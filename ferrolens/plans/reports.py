@@ -12,8 +12,9 @@ from ferrolens.operators import (carbon, explorer, fragility, monitoring, overvi
                                  resolve, scoring, territory, timetable)
 from ferrolens.plans.loaded import (clusters_table, numbered_trips, resolved_trips, trip_rows,
                                     trips_table, villes_table)
+from ferrolens.session import new_work_folder
 from ferrolens.sources.logs import ingest_logs
-from ferrolens.sources.ingest import conform_types, ingest_trips, clean_trips
+from ferrolens.sources.ingest import conform_types, in_file_order, read_trip_file
 from ferrolens.sources.schemas import CLUSTERS
 from ferrolens.sources.tables import read_table, table_path
 
@@ -155,9 +156,8 @@ def trip_detail(spark: SparkSession, folder: str,
                 ids: Sequence[int] | DataFrame | None = None) -> DataFrame:
     """Stored columns of the given trips; by default every stored id."""
     trips = trips_table(spark, folder)
-    if ids is None:
-        ids = numbered_trips(spark, folder).select("id")
-    return explorer.trip_detail(trips, ids).select(*TRIP_DETAIL_COLUMNS)
+    found = trips if ids is None else explorer.trip_detail(trips, ids)
+    return found.select(*TRIP_DETAIL_COLUMNS)
 
 
 def od_links(spark: SparkSession, folder: str) -> DataFrame:
@@ -232,14 +232,21 @@ def trips_active_on_date(spark: SparkSession, folder: str,
 
 # --- resolution -------------------------------------------------------------
 
+def _written(table: DataFrame, name: str) -> DataFrame:
+    """Write a table below the shared work folder and read it back."""
+    path = new_work_folder(table.sparkSession, name)
+    table.write.parquet(path)
+    return table.sparkSession.read.parquet(path)
+
+
 def commune_name_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """One commune per normalised name."""
     return resolve.commune_name_lookup(villes_table(spark, folder))
 
 
 def resolve_by_coordinates(spark: SparkSession, folder: str) -> DataFrame:
-    """Commune code of each cluster row by rounded coordinates."""
-    return clusters_table(spark, folder).select("row_id", "citycode")
+    """Write the clusters table with the commune code of each row by rounded coordinates."""
+    return _written(clusters_table(spark, folder), "clusters").select("row_id", "citycode")
 
 
 def resolve_by_name(spark: SparkSession, folder: str) -> DataFrame:
@@ -254,8 +261,9 @@ def resolve_by_alias(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def resolve_trip_cities(spark: SparkSession, folder: str) -> DataFrame:
-    """Commune codes of both ends of every trip."""
-    return trips_table(spark, folder).select("id", "departure_citycode", "arrival_citycode")
+    """Write the trips table with the commune codes of both ends of every trip."""
+    return _written(trips_table(spark, folder), "trajets") \
+        .select("id", "departure_citycode", "arrival_citycode")
 
 
 def resolution_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -422,15 +430,16 @@ def volume_by_source(spark: SparkSession, folder: str, limit: int | None = None)
 
 def constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Rows breaking the loaded tables' constraints."""
-    t = loaded_tables(spark, folder)
-    return quality.constraint_violations(t["trajets"], t["villes"], t["clusters"])
+    villes = villes_table(spark, folder)
+    return quality.constraint_violations(numbered_trips(spark, folder), villes,
+                                         clusters_table(spark, folder, villes=villes))
 
 
 # --- ingest views -----------------------------------------------------------
 
 def ingest_trips_view(spark: SparkSession, folder: str, limit: int | None = None) -> DataFrame:
     """The trip file as bound text, in file order."""
-    return ingest_trips(spark, table_path(folder, "trip_feed"), limit, spread=False)
+    return in_file_order(read_trip_file(spark, table_path(folder, "trip_feed"), limit))
 
 
 CLEANED_VIEW_COLUMNS = ("trip_id", "service_start_date", "service_end_date", "is_night_train",
@@ -439,8 +448,7 @@ CLEANED_VIEW_COLUMNS = ("trip_id", "service_start_date", "service_end_date", "is
 
 def clean_trips_view(spark: SparkSession, folder: str) -> DataFrame:
     """The typed columns of the trip rows, with the trip id."""
-    return clean_trips(ingest_trips(spark, table_path(folder, "trip_feed"), spread=False)) \
-        .select(*CLEANED_VIEW_COLUMNS)
+    return trip_rows(spark, folder).select(*CLEANED_VIEW_COLUMNS)
 
 
 # --- monitoring -------------------------------------------------------------

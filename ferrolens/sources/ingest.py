@@ -7,6 +7,8 @@ the scan is split into tasks; a retried task recomputes the same ids.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 from pyspark.sql import types as T
 
@@ -44,23 +46,6 @@ def with_file_positions(scan: DataFrame, broadcast_files: int = BROADCAST_ROW_LI
             .drop("_file", "_row", "_offset"))
 
 
-def spread_small_scan(df: DataFrame, scan: DataFrame | None = None) -> DataFrame:
-    """Spread a scan that plans fewer tasks than the session's parallelism.
-
-    A large input already splits into many file tasks and is returned as is;
-    a small one (a single row group) would otherwise run every per-row step
-    before the first shuffle in one task, so it is dealt round-robin over
-    the available cores, a shuffle of at most a few row groups. The task
-    count is read from ``scan`` (default ``df``), which should be the bare
-    file scan: its partitions come from the file listing alone, so the
-    check runs no job.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if (scan if scan is not None else df).rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
-
-
 def _check_trip_columns(columns: list[str]) -> None:
     allowed = set(TRAJETS.fieldNames())
     unknown = [c for c in columns if c not in allowed]
@@ -69,35 +54,39 @@ def _check_trip_columns(columns: list[str]) -> None:
 
 
 def read_trip_file(spark: SparkSession, path: str, limit: int | None = None,
-                   positions: bool = True, spread: bool = True) -> DataFrame:
+                   positions: bool = True, required: Sequence[str] = ()) -> DataFrame:
     """Raw trips by column name, with their file position unless ``positions`` is off.
 
-    Columns absent from the file are NULL; a column outside the trip schema
-    fails the read, naming it. With ``limit`` > 0 only the first rows in
-    file order are kept (a filter on the position, not a sort). With
-    ``spread`` off a small scan is not redistributed, so a single file keeps
-    its row order.
+    Columns absent from the file are NULL, but for the ``required`` ones,
+    whose absence fails the read; so does a column outside the trip schema.
+    With ``limit`` > 0 only the first rows in file order are kept (a filter
+    on the position, not a sort).
     """
     scan = spark.read.parquet(path)
     _check_trip_columns(scan.columns)
     present = set(scan.columns)
+    missing = [c for c in required if c not in present]
+    if missing:
+        raise ValueError(f"trip file lacks column(s): {', '.join(missing)}")
     bound = [(F.col(f.name).cast(f.dataType) if f.name in present
               else F.lit(None).cast(f.dataType)).alias(f.name) for f in TRIP_FEED.fields]
     if not positions and not limit:
-        typed = scan.select(*bound)
-    else:
-        typed = with_file_positions(scan).select(*bound, POSITION)
-        if limit:
-            typed = typed.where(F.col(POSITION) < F.lit(int(limit)))
-        if not positions:
-            typed = typed.drop(POSITION)
-    return spread_small_scan(typed, scan) if spread else typed
+        return scan.select(*bound)
+    typed = with_file_positions(scan).select(*bound, POSITION)
+    if limit:
+        typed = typed.where(F.col(POSITION) < F.lit(int(limit)))
+    return typed if positions else typed.drop(POSITION)
 
 
 def ingest_trips(spark: SparkSession, path: str, limit: int | None = None,
-                 spread: bool = True) -> DataFrame:
+                 required: Sequence[str] = ()) -> DataFrame:
     """The raw trip file as text, bound by name, optionally its first ``limit`` rows."""
-    return read_trip_file(spark, path, limit, positions=False, spread=spread)
+    return read_trip_file(spark, path, limit, positions=False, required=required)
+
+
+def in_file_order(trips: DataFrame) -> DataFrame:
+    """Positioned trips sorted by their place in the files, without the position."""
+    return trips.orderBy(POSITION).drop(POSITION)
 
 
 def _service_date(c: Column) -> Column:

@@ -65,7 +65,9 @@ def test_limit_and_append_without_truncate(spark, data_root, scratch):
     observatory.load_observatory(spark, source, target, trajets_limit=10, refresh=False)
     store = TableStore(spark, target)
     assert store.read("table", "trajets").count() == 10
-    observatory.load_observatory(spark, source, target, force=True, no_truncate=True,
-                                 trajets_limit=5, skip_resolve=True, refresh=False)
+    more = os.path.join(scratch, "more-trips")
+    for name, rows in (("communes", 0), ("commune_clusters", 0), ("trip_feed", 5)):
+        spark.read.parquet(f"{source}/{name}.parquet").limit(rows).write.parquet(f"{more}/{name}.parquet")
+    observatory.load_observatory(spark, more, target, force=True, no_truncate=True, refresh=False)
     ids = sorted(r.id for r in store.read("table", "trajets").collect())
     assert ids == list(range(1, 16))

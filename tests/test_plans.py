@@ -8,6 +8,7 @@ import os
 import pytest
 
 from ferrolens.plans import reports
+from ferrolens.plans.loaded import trips_table
 
 
 def _plan(df) -> str:
@@ -26,7 +27,8 @@ def test_no_python_evaluation(spark, data_root, name, runner):
 
 
 def test_resolution_uses_broadcast_lookups(spark, data_root):
-    resolved = reports.resolve_trip_cities(spark, os.path.join(data_root, "sf0.001"))
+    resolved = trips_table(spark, os.path.join(data_root, "sf0.001")) \
+        .select("id", "departure_citycode", "arrival_citycode")
     resolved.collect()
     final = _plan(resolved)
     # Both trip ends probe a broadcast lookup; the second probe reuses the
