@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from ferrolens.operators import scoring
 from ferrolens.plans.loaded import villes_table
 from ferrolens.plans.reports import fragility_model
 from ferrolens.session import new_work_folder
-from ferrolens.sources.ingest import (CLEANED_COLUMNS, append_trips, clean_trips, read_trip_file,
-                                      type_clusters)
+from ferrolens.sources.ingest import (CLEANED_COLUMNS, append_trips, clean_trips, conform_types,
+                                      read_csv_text, read_trip_file, type_clusters)
+from ferrolens.sources.schemas import VILLES
 from ferrolens.sources.tables import read_table, table_path
 
 INGESTED_CLUSTER_COLUMNS = ("row_id", "city_name", "citycode", "lat_insee", "lon_insee",
@@ -42,6 +43,17 @@ def ingest_cluster_export(spark: SparkSession, folder: str,
     return spark.read.parquet(table).select(*INGESTED_CLUSTER_COLUMNS)
 
 
+def import_csv_exports(spark: SparkSession, communes: str, clusters: str, folder: str) -> None:
+    """Turn the CSV exports of communes and clusters into input tables of ``folder``.
+
+    Communes are typed, and fail on any value that cannot be; clusters stay
+    text, which the load types. Quoted fields may hold line breaks.
+    """
+    conform_types(read_csv_text(spark, communes), VILLES) \
+        .write.parquet(table_path(folder, "communes"))
+    read_csv_text(spark, clusters).write.parquet(table_path(folder, "commune_clusters"))
+
+
 def score_communes_job(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
     """Score every commune with the folder's model and write the scored table.
 

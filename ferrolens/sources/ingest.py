@@ -190,8 +190,8 @@ def conform_types(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
-    """A UTF-8 CSV file with a header, every column read as text."""
-    return (spark.read.option("header", True).option("escape", '"')
+    """A UTF-8 CSV file with a header, every column read as text; quoted fields may hold line breaks."""
+    return (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
             .option("inferSchema", False).option("encoding", "UTF-8").csv(path))
 
 

@@ -11,7 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from ferrolens.operators import timetable
-from ferrolens.plans import model_fit, observatory, reports
+from ferrolens.plans import jobs, model_fit, observatory, reports
+from ferrolens.plans.loaded import villes_table
 from ferrolens.plans.store import TableStore
 from ferrolens.sources.logs import ingest_logs
 from ferrolens.sources.schemas import LOG_LINES
@@ -75,3 +76,17 @@ def test_small_strata_get_centroids(spark, data_root, scratch):
     found = model_fit.fit_fragility_model(spark, scratch).groupBy("has_gare").count().collect()
     sizes = {r.has_gare: r["count"] for r in found}
     assert sizes[True] == 4 and 1 <= sizes[False] <= 3
+
+
+def test_csv_exports_become_input_tables(spark, scratch):
+    files = {"communes": 'citycode,city_name,lat_insee,has_gare\n01004,"Ambérieu\nen Bugey",45.96,True\n2A004,Ajaccio,,\n',
+             "clusters": 'row_id,city_name,cluster\n1,"Ambérieu\nen Bugey",3.0\n'}
+    for name, text in files.items():
+        with open(f"{scratch}/{name}.csv", "w", encoding="utf-8") as file:
+            file.write(text)
+    jobs.import_csv_exports(spark, f"{scratch}/communes.csv", f"{scratch}/clusters.csv", f"{scratch}/in")
+    rows = villes_table(spark, f"{scratch}/in").orderBy("citycode").collect()
+    assert [(r.citycode, r.city_name, r.lat_insee, r.has_gare) for r in rows] == \
+        [("01004", "Ambérieu\nen Bugey", 45.96, True), ("2A004", "Ajaccio", None, None)]
+    found, = jobs.ingest_cluster_export(spark, f"{scratch}/in").collect()
+    assert (found.row_id, found.city_name, found.cluster) == (1, "Ambérieu\nen Bugey", 3)
