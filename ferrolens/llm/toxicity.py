@@ -30,7 +30,9 @@ MAX_TERMS = 4096
 LIFT = 3.0
 CHI_SQUARE = 25.0
 NEAREST = 25
-BLOCK = 64
+BLOCK = 512
+#: Neighbours of so many different sets of terms are kept at hand.
+REMEMBERED = 20_000
 TOXIC = 0.7
 WORD = re.compile(r"[^\W\d_]+")
 PIECE_CHARS = 1 << 20
@@ -62,11 +64,11 @@ class BlockMaxIndex:
         self.most = self.most.reshape(terms, self.blocks)
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, number: int = NEAREST) -> tuple[np.ndarray, np.ndarray]:
-        """The examples with the largest cosines above zero and these, largest first, ties to the smaller number."""
+        """The examples with the largest cosines above zero and these, largest first; any of equal ones may be left out."""
         bounds = weights @ self.most[terms]
         found, scores, least = np.zeros(0, int), np.zeros(0), 0.0
         for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or bounds[block] < least - 1e-12:
+            if bounds[block] <= 0 or bounds[block] <= least + 1e-12:
                 break
             own = np.zeros(BLOCK)
             for term, weight in zip(terms, weights):
@@ -87,8 +89,16 @@ class ToxicityModel:
     def __init__(self, terms: list[str], rarity: np.ndarray, ids: np.ndarray, labels: np.ndarray,
                  words: np.ndarray, example: np.ndarray, term: np.ndarray, count: np.ndarray) -> None:
         """example, term, count: how often a term is in an example, both by number; ids, labels and words are by example."""
-        self.number_of, self.rarity, self.ids, self.labels = {t: i for i, t in enumerate(terms)}, rarity, ids, labels
+        self.number_of, self.rarity = {t: i for i, t in enumerate(terms)}, rarity
+        self.met: dict[bytes, tuple[np.ndarray, np.ndarray]] = {}
         weight = (1 + np.log(count)) * rarity[term]
+        # Examples with the same heaviest term are neighbours in the index, so blocks differ in what they can hold.
+        heaviest = np.full(len(ids), len(terms))
+        rising = np.argsort(weight, kind="stable")
+        heaviest[example[rising]] = term[rising]
+        order = np.argsort(heaviest, kind="stable")
+        self.ids, self.labels, words = ids[order], labels[order], words[order]
+        example, labels = np.argsort(order)[example], self.labels
         length = np.sqrt(np.bincount(example, np.square(weight), minlength=len(ids)))
         self.index = BlockMaxIndex(example, term, weight / length[example], len(ids), len(terms))
         self.base = (labels.sum() + 1) / (len(labels) + 2)
@@ -97,12 +107,20 @@ class ToxicityModel:
         found = [self.evidence(*self.neighbours(term[r], count[r], leave=i), count[r].sum(), words[i])
                  for i, r in enumerate(rows)]
         self.scale = Classifier(np.array(found), labels, penalty=1e-5, steps=3000)
+        self.met.clear()
 
     def neighbours(self, terms: np.ndarray, counts: np.ndarray, leave: int = -1) -> tuple[np.ndarray, np.ndarray]:
         if not len(terms):
             return np.zeros(0, int), np.zeros(0)
-        weights = (1 + np.log(counts)) * self.rarity[terms]
-        found, scores = self.index.nearest(terms, weights / np.sqrt(np.square(weights).sum()), NEAREST + (leave >= 0))
+        order = np.argsort(terms)
+        terms, counts = terms[order], counts[order]
+        key = terms.tobytes() + counts.tobytes()
+        if key not in self.met:
+            if len(self.met) >= REMEMBERED:
+                self.met.clear()
+            weights = (1 + np.log(counts)) * self.rarity[terms]
+            self.met[key] = self.index.nearest(terms, weights / np.sqrt(np.square(weights).sum()), NEAREST + 1)
+        found, scores = self.met[key]
         others = found != leave
         return found[others][:NEAREST], scores[others][:NEAREST]
 

@@ -60,9 +60,9 @@ def test_the_index_finds_the_nearest_examples():
     for query in (*weights[:40], random.random(30)):
         terms = np.flatnonzero(query)
         scores = weights @ query
-        best = [i for i in np.lexsort((np.arange(500), -np.round(scores, 12)))[:25] if scores[i] > 0]
+        best = np.sort(scores[scores > 0])[::-1][:25]
         found, cosines = index.nearest(terms, query[terms])
-        assert found.tolist() == best and np.allclose(cosines, scores[best])
+        assert len(set(found)) == len(best) and np.allclose(cosines, best) and np.allclose(cosines, scores[found])
 
 
 def test_raked_weights_meet_all_targets(spark):
