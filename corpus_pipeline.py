@@ -14,10 +14,20 @@ from ferrolens.llm import bpe, exact_dedup, mixing, quality, simhash
 from ferrolens.llm.tables import read_table, stored
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """Write the documents with a number of their own for each row, ``_row``, and return them.
+
+    Numbers rise with the id, and a null id comes last. Rows with the same id, or
+    without one, still spread over tasks.
+    """
+    placed = docs.withColumn("_row", F.monotonically_increasing_id()).orderBy(F.asc_nulls_last("doc_id"), "_row")
+    return stored(placed.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+
+
 def without_copies(docs: DataFrame, rows: DataFrame, stays: Column) -> DataFrame:
-    """Drop the documents whose id has no row that stays; documents without an id stay."""
-    dropped = rows.groupBy("doc_id").agg(F.bool_or(stays).alias("stays")).where("NOT stays").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """Drop the numbered documents whose row doesn't stay; rows has the numbers as ``doc_id``."""
+    dropped = rows.where(~stays).select(F.col("doc_id").alias("_row"))
+    return docs.join(dropped, "_row", "left_anti").drop("_row")
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -28,12 +38,14 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each text, ignoring white space."""
-    return without_copies(docs, exact_dedup.find_copies(docs), F.col("kept"))
+    rows = numbered(docs)
+    return without_copies(rows, exact_dedup.find_copies(rows, "_row"), F.col("kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near-duplicates."""
-    return without_copies(docs, simhash.near_duplicates(docs), F.col("doc_id") == F.col("component_id"))
+    rows = numbered(docs)
+    return without_copies(rows, simhash.near_duplicates(rows, "_row"), F.col("doc_id") == F.col("component_id"))
 
 
 def sample_to_targets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -25,3 +25,12 @@ def test_stages_keep_their_columns_and_drop_what_they_decide(spark, scratch):
     assert 0 < len(kept["mixing to target weights"]) < len(kept["simhash near-dedup"])
     assert kept["byte-pair encoding"] == kept["mixing to target weights"]
     assert corpus_pipeline.run(spark, scratch).count() == docs.count()
+
+
+def test_repeated_rows_and_rows_without_an_id_are_copies_too(spark, scratch):
+    # Made-up documents for the test.
+    rows = [(8, "a b c d", "en", "a")] * 3 + [(5, "a b c d", "en", "a")] * 2 + [(None, "a b c d", "en", "a")]
+    rows += [(None, "e f g h", "en", "a")] * 3 + [(7, "i j k l", "en", "a")] * 2
+    for stage in (corpus_pipeline.drop_exact_copies, corpus_pipeline.drop_near_copies):
+        kept = stage(spark, documents(spark, rows).repartition(4), scratch).collect()
+        assert sorted((r.text, r.doc_id) for r in kept) == [("a b c d", 5), ("e f g h", None), ("i j k l", 7)]
