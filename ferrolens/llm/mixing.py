@@ -7,18 +7,24 @@ after another until all hold, and the scales become sampling probabilities.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ferrolens.llm.profiles import GRAM_CLASSES, gram_profile
+from ferrolens.llm.sums import SUMS, VectorSums, summed
 from ferrolens.llm.tables import read_table, stored
 
 DIMENSIONS = ("source", "lang", "topic")
 TOPICS = 8
-#: Topics are learnt from at most so many documents.
-TOPIC_SAMPLE = 3000
+#: Documents among which the topic centres start.
+STARTING_SAMPLE = 3000
+#: Centres move with all documents until none moves farther than this, or for so many passes.
+TOPIC_SHIFT = 1e-3
+TOPIC_PASSES = 10
 #: Target shares are the present ones to this power: large groups shrink, small ones grow.
 FLATTEN = 0.7
 #: Share of all tokens to sample.
@@ -28,24 +34,74 @@ MAX_ROUNDS = 25
 SEED = 17
 
 
+def profile_rows(profiles: pd.Series) -> np.ndarray:
+    return np.frombuffer(b"".join(profiles), np.float32).reshape(-1, GRAM_CLASSES)
+
+
+def without_language(rows: np.ndarray, langs: pd.Series, means: dict[str | None, np.ndarray]) -> np.ndarray:
+    """Profiles less the mean profile of their language."""
+    return rows - np.vstack([means.get(g, means[None]) for g in langs])
+
+
+def language_means(profiles: DataFrame) -> dict[str | None, np.ndarray]:
+    """Mean profile of each language, and under None that of all documents."""
+    def sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found = VectorSums()
+        for batch in batches:
+            rows, langs = profile_rows(batch["profile"]), batch["lang"].to_numpy(object)
+            for lang in {g for g in langs if isinstance(g, str)}:
+                own = rows[langs == lang]
+                found.add(lang, own.sum(0, dtype=float), len(own))
+            other = rows[[not isinstance(g, str) for g in langs]]
+            found.add(None, other.sum(0, dtype=float), len(other))
+        yield found.table()
+
+    found = summed(profiles.select("lang", "profile").mapInPandas(sums, SUMS))
+    total, number = (sum(x) for x in zip((np.zeros(GRAM_CLASSES), 0), *found.values()))
+    return {g: (t / n).astype(np.float32) for g, (t, n) in found.items() if g is not None} | {
+        None: (total / max(1, number)).astype(np.float32)}
+
+
+def centred(profiles: DataFrame, means: dict[str | None, np.ndarray], centres: np.ndarray) -> np.ndarray:
+    """One step of k-means over all documents: the mean of those nearest to each centre."""
+    def sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found = VectorSums()
+        for batch in batches:
+            rows = without_language(profile_rows(batch["profile"]), batch["lang"], means) if len(batch) else []
+            nearest = nearest_centres(rows, centres) if len(batch) else []
+            for k in set(nearest):
+                own = rows[nearest == k]
+                found.add(str(k), own.sum(0, dtype=float), len(own))
+        yield found.table()
+
+    found = summed(profiles.select("lang", "profile").mapInPandas(sums, SUMS))
+    return np.vstack([found[str(k)][0] / found[str(k)][1] if str(k) in found else c for k, c in enumerate(centres)])
+
+
 def learn_topics(docs: DataFrame, topics: int = TOPICS) -> tuple[dict[str | None, np.ndarray], np.ndarray]:
-    """Mean profile of each language, and topic centres of what is left without it (k-means)."""
-    profile = F.pandas_udf(lambda texts: pd.Series([gram_profile(t).tobytes() for t in texts]), "binary")
-    chosen = docs.select("doc_id").orderBy(F.xxhash64("doc_id")).limit(TOPIC_SAMPLE).distinct()
-    sample = (docs.select("doc_id", "lang", "text").join(F.broadcast(chosen), "doc_id")
-              .select("doc_id", "lang", profile("text").alias("profile")).limit(2 * TOPIC_SAMPLE).toPandas()
-              .sort_values("doc_id", kind="stable"))
+    """Mean profile of each language, and topic centres of what is left without it (k-means).
+
+    Both are means over all documents; a sample only says where the centres start.
+    """
+    profile = F.pandas_udf(lambda texts: pd.Series([gram_profile(t).tobytes() for t in texts], dtype=object), "binary")
+    profiles = stored(docs.select(F.xxhash64("doc_id", "text").alias("mark"), "lang", profile("text").alias("profile")),
+                      "profiles")
+    means = language_means(profiles)
+    chosen = profiles.select("mark").orderBy("mark").limit(STARTING_SAMPLE).distinct()
+    sample = (profiles.join(F.broadcast(chosen), "mark").limit(2 * STARTING_SAMPLE).toPandas()
+              .sort_values("mark", kind="stable"))
     if sample.empty:
-        return {None: np.zeros(GRAM_CLASSES)}, np.zeros((1, GRAM_CLASSES))
-    rows = np.frombuffer(b"".join(sample["profile"]), np.float32).reshape(-1, GRAM_CLASSES)
-    langs = sample["lang"].astype(object).where(sample["lang"].notna(), None).to_numpy()
-    means = {None: rows.mean(0)} | {g: rows[langs == g].mean(0) for g in set(langs) - {None}}
-    rows = np.vstack([r - means[g] for r, g in zip(rows, langs)])
+        return means, np.zeros((1, GRAM_CLASSES))
+    rows = without_language(profile_rows(sample["profile"]), sample["lang"], means)
     random = np.random.default_rng(SEED)
     centres = rows[random.choice(len(rows), min(topics, len(rows)), replace=False)]
     for _ in range(25):
         nearest = nearest_centres(rows, centres)
         centres = np.vstack([rows[nearest == k].mean(0) if (nearest == k).any() else c for k, c in enumerate(centres)])
+    for _ in range(TOPIC_PASSES):
+        before, centres = centres, centred(profiles, means, centres)
+        if np.linalg.norm(centres - before, axis=1).max() <= TOPIC_SHIFT:
+            break
     return means, centres
 
 
@@ -54,7 +110,7 @@ def nearest_centres(rows: np.ndarray, centres: np.ndarray) -> np.ndarray:
 
 
 def add_topics(docs: DataFrame) -> DataFrame:
-    """Add ``topic``: the nearest of the topic centres learnt from a bounded sample."""
+    """Add ``topic``: the nearest of the documents' topic centres."""
     means, centres = learn_topics(docs)
 
     @F.pandas_udf("int")

@@ -7,6 +7,7 @@ import random
 import numpy as np
 
 from ferrolens.llm import mixing, quality, toxicity
+from ferrolens.llm.profiles import gram_profile
 from tests.llm.texts import ODD, documents
 
 LABELS = "doc_id long, quality int, toxic int"
@@ -85,3 +86,16 @@ def test_mixing_keeps_every_row_and_samples_half_of_the_tokens(spark):
     tokens = sum(r.tokens for r in found)
     assert abs(sum(r.tokens for r in found if r.sampled) / tokens - 0.5) < 0.1
     assert mixing.mix(documents(spark, [])).collect() == []
+
+
+def test_topics_are_means_over_all_documents(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "STARTING_SAMPLE", 12)
+    rows = [(i, text, f"l{i % 40}", source) for i, text, _, source in made_up_documents(200)[0]]
+    means, centres = mixing.learn_topics(documents(spark, rows), 3)
+    profiles = np.vstack([gram_profile(r[1]) for r in rows])
+    langs = np.array([r[2] for r in rows])
+    assert set(means) == {None, *langs}
+    assert all(np.allclose(means[g], profiles[langs == g].mean(0), atol=1e-6) for g in set(langs))
+    left = profiles - np.vstack([means[g] for g in langs])
+    nearest = mixing.nearest_centres(left, centres)
+    assert all(np.linalg.norm(left[nearest == k].mean(0) - centres[k]) < 0.01 for k in set(nearest))
