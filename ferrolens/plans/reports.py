@@ -8,8 +8,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ferrolens.operators import (carbon, explorer, fragility, monitoring, overview, quality,
-                                 resolve, scoring, territory, timetable)
+from ferrolens.functions.text import norm
+from ferrolens.operators import (carbon, explorer, fragility, journeys, monitoring, outages, overview, proximity,
+                                 quality, resolve, scoring, territory, timetable)
 from ferrolens.plans.loaded import (clusters_table, numbered_trips, resolved_trips, trip_rows,
                                     trips_table, villes_table)
 from ferrolens.session import new_work_folder
@@ -230,8 +231,6 @@ def trips_active_on_date(spark: SparkSession, folder: str,
     return timetable.trips_active_on_date(numbered_trips(spark, folder), day)
 
 
-# --- resolution -------------------------------------------------------------
-
 def _written(table: DataFrame, name: str) -> DataFrame:
     """Write a table below the shared work folder and read it back."""
     path = new_work_folder(table.sparkSession, name)
@@ -239,6 +238,32 @@ def _written(table: DataFrame, name: str) -> DataFrame:
     return table.sparkSession.read.parquet(path)
 
 
+# --- journeys ---------------------------------------------------------------
+
+def earliest_arrivals(spark: SparkSession, folder: str, start: str = "paris",
+                      day: dt.date | str = dt.date(2026, 6, 15), leave: str = "06:00:00",
+                      change_minutes: int = journeys.CHANGE_MINUTES) -> DataFrame:
+    """How early trains get to every commune from the one named ``start``, with any number of changes."""
+    villes = villes_table(spark, folder)
+    code = (resolve.commune_name_lookup(villes).where(F.col("name_norm") == norm(F.lit(start)))
+            .select("citycode").first())
+    return journeys.earliest_arrivals(resolved_trips(spark, folder, villes), code and code["citycode"], day,
+                                      _written, leave, change_minutes)
+
+
+def flights_with_rail_alternative(spark: SparkSession, folder: str, day: dt.date | str = dt.date(2026, 6, 15),
+                                  change_minutes: int = journeys.CHANGE_MINUTES) -> DataFrame:
+    """Links flown on a day, with the quickest rail journey beside the quickest flight."""
+    return journeys.flights_with_rail_alternative(resolved_trips(spark, folder), day, _written, change_minutes)
+
+
+def nearest_station(spark: SparkSession, folder: str) -> DataFrame:
+    """The nearest commune with a station for every commune without one."""
+    return proximity.nearest_station(villes_table(spark, folder), _written)
+
+
+# --- resolution -------------------------------------------------------------
+
 def commune_name_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """One commune per normalised name."""
     return resolve.commune_name_lookup(villes_table(spark, folder))
@@ -507,3 +532,8 @@ def log_volume_by_level(spark: SparkSession, folder: str) -> DataFrame:
 def error_log_events(spark: SparkSession, folder: str) -> DataFrame:
     """Warning and error records per container, logger and code."""
     return monitoring.error_log_events(read_table(spark, folder, "api_log_lines"))
+
+
+def service_outages(spark: SparkSession, folder: str) -> DataFrame:
+    """Outages of the monitored services and the requests that failed meanwhile."""
+    return outages.service_outages(read_table(spark, folder, "scrape_up"), read_table(spark, folder, "request_events"))

@@ -6,8 +6,8 @@ import os
 
 import pytest
 
-from ferrolens.operators import (carbon, explorer, fragility, monitoring, overview, quality,
-                                 scoring, territory, timetable)
+from ferrolens.operators import (carbon, explorer, fragility, journeys, monitoring, outages, overview, proximity,
+                                 quality, scoring, territory, timetable)
 from ferrolens.plans import jobs, observatory, reports
 from ferrolens.sources import logs, sql_views
 from ferrolens.streaming import availability as availability_streams
@@ -112,6 +112,10 @@ CASES = {
     "load_observatory": (observatory.load_observatory, observatory.LOAD_OBSERVATORY_SQL, False),
     "refresh_summaries": (observatory.refresh_summaries, observatory.REFRESH_SUMMARIES_SQL,
                           False),
+    "flights_with_rail_alternative": (reports.flights_with_rail_alternative,
+                                      journeys.FLIGHTS_WITH_RAIL_ALTERNATIVE_SQL, False),
+    "nearest_station": (reports.nearest_station, proximity.NEAREST_STATION_SQL, False),
+    "service_outages": (reports.service_outages, outages.SERVICE_OUTAGES_SQL, False),
     "stream_service_availability": (availability_streams.stream_service_availability,
                                     monitoring.SERVICE_AVAILABILITY_SQL, False),
 }
