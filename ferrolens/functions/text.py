@@ -8,10 +8,10 @@ from pyspark.sql import Column, functions as F
 
 
 def _decomposable_latin() -> tuple[str, str]:
-    """Precomposed Latin letters U+00C0..U+024F whose canonical decomposition
+    """Precomposed Latin letters (U+00C0..U+024F, U+1E00..U+1EFF) whose canonical decomposition
     is one ASCII letter plus combining marks, with that letter."""
     accented, plain = [], []
-    for cp in range(0x00C0, 0x0250):
+    for cp in (*range(0x00C0, 0x0250), *range(0x1E00, 0x1F00)):
         ch = chr(cp)
         base = "".join(c for c in unicodedata.normalize("NFD", ch)
                        if not unicodedata.combining(c))
@@ -26,7 +26,8 @@ ACCENTED_LETTERS, PLAIN_LETTERS = _decomposable_latin()
 # Letters and signs without a canonical decomposition, folded to plain text:
 # ligatures become two letters, stroked letters their bare letter, and
 # typographic apostrophes the ASCII apostrophe.
-LIGATURE_FOLDS = (("œ", "oe"), ("æ", "ae"), ("ß", "ss"), ("ĳ", "ij"))
+LIGATURE_FOLDS = (("œ", "oe"), ("æ", "ae"), ("ß", "ss"), ("ĳ", "ij"),
+                  ("ﬀ", "ff"), ("ﬁ", "fi"), ("ﬂ", "fl"), ("ﬃ", "ffi"), ("ﬄ", "ffl"), ("ﬆ", "st"))
 STROKED_FROM = "øđłħŧƀ’‘ʼ"
 STROKED_TO = "odlhtb'''"
 

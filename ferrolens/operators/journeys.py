@@ -10,30 +10,17 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from ferrolens.operators.joins import bounded_broadcast
-from ferrolens.operators.timetable import runs_on
+from ferrolens.operators.timetable import clock, runs_on, seconds
 from ferrolens.sources import sql_views as views
 
-TIME = "^([0-9]{2}):([0-5][0-9]):([0-5][0-9])$"
 CHANGE_MINUTES = 10
 
 Store = Callable[[DataFrame, str], DataFrame]
 
 
-def seconds(time: Column | str) -> Column:
-    """A timetable time as seconds after midnight, which may pass a day; NULL unless it reads HH:MM:SS."""
-    hours, minutes, rest = (F.regexp_extract(time, TIME, i).try_cast("int") for i in (1, 2, 3))
-    return hours * 3600 + minutes * 60 + rest
-
-
-def clock(time: Column | str) -> Column:
-    """Seconds after midnight as HH:MM:SS; hours go on past 24."""
-    time = F.col(time) if isinstance(time, str) else time
-    return F.format_string("%02d:%02d:%02d", F.floor(time / 3600), F.floor(time / 60) % 60, time % 60)
-
-
 def day_trips(trips: DataFrame, day: dt.date | str) -> DataFrame:
     """Trips of a day between two communes: mode, dep, arr, leaves and arrives (seconds), emissions_co2."""
     return (trips.where(runs_on(day) & (F.col("departure_citycode") != F.col("arrival_citycode")))

@@ -90,7 +90,11 @@ def overview_kpis(trips: DataFrame) -> DataFrame:
 
 def day_night_split(trips: DataFrame) -> DataFrame:
     """Always two rows, ``jour`` and ``nuit``: a NULL night flag counts as day."""
-    totals = trips.agg(F.count(F.lit(1)).alias("n"), F.count_if(is_night()).alias("nuit"))
+    return split_by_night(trips.agg(F.count(F.lit(1)).alias("n"), F.count_if(is_night()).alias("nuit")))
+
+
+def split_by_night(totals: DataFrame) -> DataFrame:
+    """The day and the night row from one row of ``n`` trips, ``nuit`` of them by night."""
     both = totals.select(
         F.explode(F.array(
             F.struct(F.lit("jour").alias("segment"), (F.col("n") - F.col("nuit")).alias("c")),

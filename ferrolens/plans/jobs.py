@@ -43,15 +43,18 @@ def ingest_cluster_export(spark: SparkSession, folder: str,
     return spark.read.parquet(table).select(*INGESTED_CLUSTER_COLUMNS)
 
 
-def import_csv_exports(spark: SparkSession, communes: str, clusters: str, folder: str) -> None:
-    """Turn the CSV exports of communes and clusters into input tables of ``folder``.
+def load_csv_files(spark: SparkSession, communes: str, clusters: str, target: str | None = None) -> DataFrame:
+    """Load the CSV exports of communes and clusters into typed tables below ``target``.
 
-    Communes are typed, and fail on any value that cannot be; clusters stay
-    text, which the load types. Quoted fields may hold line breaks.
+    Columns bind by name in any order: unknown ones are ignored and absent ones
+    NULL. Quoted fields may hold line breaks, commas and doubled quotes. A number
+    or date that can't be read fails the job and leaves its table unwritten.
+    Writes ``communes`` and ``clusters`` as Parquet and returns the stored communes.
     """
-    conform_types(read_csv_text(spark, communes), VILLES) \
-        .write.parquet(table_path(folder, "communes"))
-    read_csv_text(spark, clusters).write.parquet(table_path(folder, "commune_clusters"))
+    target = target or new_work_folder(spark, "csv-load")
+    type_clusters(read_csv_text(spark, clusters)).write.parquet(table_path(target, "clusters"))
+    conform_types(read_csv_text(spark, communes), VILLES).write.parquet(table_path(target, "communes"))
+    return read_table(spark, target, "communes")
 
 
 def score_communes_job(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:

@@ -11,8 +11,10 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import types as T
 
 from ferrolens.operators import carbon, explorer, overview, quality
 from ferrolens.operators.resolve import resolve_by_coordinates, resolve_trip_cities
@@ -54,25 +56,38 @@ def _empty_trips(spark: SparkSession) -> DataFrame:
 
 
 def load_observatory(spark: SparkSession, source: str, target: str | None = None,
-                     force: bool = False, trajets_limit: int | None = None,
-                     skip_trajets: bool = False, skip_resolve: bool = False,
-                     no_truncate: bool = False, refresh: bool = True) -> DataFrame:
+                     force: bool = False, **options) -> DataFrame:
     """Load communes, clusters and trips from ``source`` into the store at ``target``.
 
-    Does nothing when the store already holds rows, unless ``force``. A full
-    load starts the three tables empty (new versions); with ``no_truncate``
-    the new rows are added to the committed ones, trip ids continue from the
-    stored maximum and all rows are attached to communes anew. A load that
-    breaks a constraint fails and leaves the store as it was. Returns the rows
-    per table after the run.
+    Does nothing when the store already holds rows, unless ``force``. Takes the
+    options of :func:`guarded_load`. A load that breaks a constraint fails and
+    leaves the store as it was. Returns the rows per table after the run.
     """
     target = target or new_work_folder(spark, "observatory")
     store = TableStore(spark, target)
-    committed = store.latest("table")
-    counts = {name: n for name, (_, n) in committed.items()}
-    if "load" in store.latest("run") and any(counts.values()) and not force:
-        return _counts_frame(spark, counts)
+    counts = {name: n for name, (_, n) in store.latest("table").items()}
+    if force or "load" not in store.latest("run") or not any(counts.values()):
+        quality.assert_publishable(guarded_load(spark, source, target, **options))
+        counts = {name: n for name, (_, n) in store.latest("table").items()}
+    return _counts_frame(spark, counts)
+
+
+def guarded_load(spark: SparkSession, source: str, target: str, trajets_limit: int | None = None,
+                 skip_trajets: bool = False, skip_resolve: bool = False, no_truncate: bool = False,
+                 refresh: bool = True) -> DataFrame:
+    """Load ``source`` into the store at ``target`` only if the tables then break no constraint.
+
+    A load starts the three tables empty (new versions); with ``no_truncate``
+    the new rows are added to the committed ones, trip ids continue from the
+    stored maximum and all rows are attached to communes anew. Constraints are
+    counted over the tables as they would stand. If one is broken nothing
+    becomes visible: tables and summaries stay as they were.
 
+    Returns one row per constraint: ``source_table, rule, nb``, whether the load
+    was published (``publie``), and the rows readable afterwards (``nb_lignes``).
+    """
+    store = TableStore(spark, target)
+    committed = store.latest("table")
     run = new_version()
     previous = {name: spark.read.parquet(path) for name, (path, _) in committed.items()} \
         if no_truncate else {}
@@ -109,13 +124,17 @@ def load_observatory(spark: SparkSession, source: str, target: str | None = None
                ("table", "trajets", trips_path, trips_n)]
     tables = {"trajets": spark.read.parquet(trips_path), "villes": stored_villes,
               "clusters": spark.read.parquet(clusters_path)}
-    quality.assert_publishable(quality.constraint_violations(**tables))
-    if refresh:
-        entries += _write_summaries(store, tables, list(SUMMARIES), run)
-    entries.append(("run", "load", target, trips_n))
-    store.commit(entries, run)
-    return _counts_frame(spark, {"villes": villes_n, "clusters": clusters_n,
-                                 "trajets": trips_n})
+    rules = quality.constraint_violations(**tables).collect()
+    published = not any(rule.nb for rule in rules)
+    if published:
+        if refresh:
+            entries += _write_summaries(store, tables, list(SUMMARIES), run)
+        entries.append(("run", "load", target, trips_n))
+        store.commit(entries, run)
+    readable = {name: n for name, (_, n) in store.latest("table").items()}
+    return spark.createDataFrame(
+        [(r.source_table, r.rule, r.nb, published, readable.get(r.source_table, 0)) for r in rules],
+        "source_table string, rule string, nb bigint, publie boolean, nb_lignes bigint")
 
 
 # Summaries are independent Spark jobs; this many are submitted at once so
@@ -137,19 +156,34 @@ def committed_tables(store: TableStore) -> Tables:
     return {name: store.read("table", name) for name in TABLES}
 
 
+def _recoded(trips: DataFrame, villes: DataFrame) -> DataFrame:
+    """Trips attached to communes by name; an endpoint without a match keeps its code."""
+    sides = ("departure_citycode", "arrival_citycode")
+    found = resolve_trip_cities(trips.withColumns({f"_{c}": F.col(c) for c in sides}), villes)
+    return found.withColumns({c: F.coalesce(c, f"_{c}") for c in sides}).select(trips.columns)
+
+
 def resolve_stored(spark: SparkSession, target: str) -> DataFrame:
-    """Attach the committed clusters and trips of a store to its communes anew.
+    """Attach the stored clusters and trips to the stored communes and renew the summaries.
 
-    For tables loaded with ``skip_resolve``, or after the communes have
-    changed. Returns the rows per table, which stay as many.
+    For tables loaded with ``skip_resolve``, or after the communes have changed.
+    Rows without a match keep the code they have, and nothing else changes.
+    Tables and summaries become visible together, so no reader sees summaries of
+    the old codes. Returns how many rows hold each code:
+    ``source_table, colonne, citycode, nb``, where NULL is a code like any other.
     """
     store, run = TableStore(spark, target), new_version()
     tables = committed_tables(store)
-    entries = [("table", name, *store.write("table", name, resolve(tables[name], tables["villes"]), run))
-               for name, resolve in (("clusters", resolve_by_coordinates),
-                                     ("trajets", resolve_trip_cities))]
-    store.commit(entries, run)
-    return _counts_frame(spark, {name: n for name, (_, n) in store.latest("table").items()})
+    entries = []
+    for name, resolve in (("clusters", resolve_by_coordinates), ("trajets", _recoded)):
+        entries.append(("table", name, *store.write("table", name, resolve(tables[name], tables["villes"]), run)))
+        tables[name] = spark.read.parquet(entries[-1][2])
+    store.commit(entries + _write_summaries(store, tables, list(SUMMARIES), run), run)
+    codes = [tables[table].groupBy(F.col(column).alias("citycode")).agg(F.count(F.lit(1)).alias("nb"))
+             .select(F.lit(table).alias("source_table"), F.lit(column).alias("colonne"), "citycode", "nb")
+             for table, column in (("clusters", "citycode"), ("trajets", "departure_citycode"),
+                                   ("trajets", "arrival_citycode"))]
+    return codes[0].unionByName(codes[1]).unionByName(codes[2])
 
 
 def refresh_summaries(spark: SparkSession, source: str, target: str | None = None,
@@ -185,6 +219,54 @@ def read_summary(spark: SparkSession, target: str, name: str) -> DataFrame:
     return TableStore(spark, target).read("summary", name)
 
 
+# Each dashboard indicator: how it is shaped from the stored summaries, and its key columns.
+INDICATORS: dict[str, tuple[Callable[[Callable[[str], DataFrame]], DataFrame], tuple[str, ...]]] = {
+    "overview_kpis": (lambda stored: stored("overview_kpis"), ()),
+    "day_night_split": (lambda stored: overview.split_by_night(stored("overview_kpis").select(
+        F.col("total_trajets").alias("n"), F.round(F.col("total_trajets") * F.coalesce("part_nuit", F.lit(0.0)))
+        .cast("long").alias("nuit"))), ("segment",)),
+    "top_operators": (lambda stored: overview.top_operators(stored("operator_volumes")), ("agency_name",)),
+    "departures_by_commune": (lambda stored: stored("departures_by_commune"), ("citycode",)),
+    "top_links": (lambda stored: explorer.top_links(stored("od_links")), ("dep_citycode", "arr_citycode")),
+    "distance_histogram": (lambda stored: explorer.distance_histogram(stored("distance_bins")), ("min_km",)),
+    "co2_avoided": (lambda stored: carbon.co2_avoided(stored("co2_by_distance_band")), ("min_km",)),
+    "carbon_density": (lambda stored: stored("carbon_density"), ("mode", "x_km", "y_co2_pkm")),
+    "co2_distribution": (lambda stored: stored("co2_distribution"), ("mode",)),
+    "completeness": (lambda stored: stored("completeness"), ("source_table", "colonne")),
+    "anomalies": (lambda stored: stored("anomalies"), ("type",)),
+    "volume_by_source": (lambda stored: stored("volume_by_source"), ("cle",)),
+}
+
+
+def _key_text(rows: DataFrame, column: str) -> Column:
+    """A key value as text; whole numbers have no decimals."""
+    text = F.col(column).cast("string")
+    if isinstance(rows.schema[column].dataType, T.DoubleType):
+        text = F.when(F.col(column) == F.floor(column), F.floor(column).cast("string")).otherwise(text)
+    return F.coalesce(text, F.lit(""))
+
+
+def dashboard_indicators(spark: SparkSession, target: str) -> DataFrame:
+    """Every number of the dashboard, from the summaries that the store at ``target`` holds.
+
+    No trips are read, so trips added later show up only after the next refresh.
+    Returns ``indicateur, cle, mesure, valeur``: one row per row of an indicator
+    and numeric column outside its key; ``cle`` joins the key values by '|'.
+    """
+    store = TableStore(spark, target)
+    paths = {name: path for name, (path, _) in store.latest("summary").items()}
+
+    def long_form(name: str) -> DataFrame:
+        shape, key = INDICATORS[name]
+        rows = shape(lambda summary: spark.read.parquet(paths[summary]))
+        measures = [f.name for f in rows.schema.fields if isinstance(f.dataType, T.NumericType) and f.name not in key]
+        return rows.select(
+            F.lit(name).alias("indicateur"), F.concat_ws("|", *(_key_text(rows, c) for c in key)).alias("cle"),
+            F.inline(F.array(*[F.struct(F.lit(m).alias("mesure"), F.col(m).cast("double").alias("valeur")) for m in measures])))
+
+    return reduce(DataFrame.unionByName, map(long_form, INDICATORS))
+
+
 # --- the jobs' reports in plain SQL over the raw tables, for checking ---
 
 LOAD_OBSERVATORY_SQL = """

@@ -238,6 +238,11 @@ def _written(table: DataFrame, name: str) -> DataFrame:
     return table.sparkSession.read.parquet(path)
 
 
+def commune_service_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Stops, lines, spans and days of rail service per commune, from the timetable."""
+    return timetable.commune_service_metrics(resolved_trips(spark, folder))
+
+
 # --- journeys ---------------------------------------------------------------
 
 def earliest_arrivals(spark: SparkSession, folder: str, start: str = "paris",

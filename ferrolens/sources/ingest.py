@@ -21,6 +21,10 @@ POSITION = "file_position"
 # Columns clean_trips types; the job refuses input lacking any of them.
 CLEANED_COLUMNS = ("service_start_date", "service_end_date", "is_night_train", "days_of_week")
 
+# Text that is a number; a cast alone also takes suffixes and hexadecimal.
+DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NOT_FINITE = r"^[+-]?(?i:nan|inf|infinity)$"
+
 # Texts read as true by the lenient boolean rule of CSV exports.
 TRUE_TEXTS = ("true", "t", "1", "1.0", "yes", "vrai")
 
@@ -155,12 +159,12 @@ def _typed(raw: Column, name: str, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.BooleanType):
         return F.when(v.isNotNull(), F.lower(v).isin(*TRUE_TEXTS))
     if isinstance(dtype, (T.IntegerType, T.LongType, T.ShortType, T.ByteType)):
-        num = v.try_cast("double")
+        num = F.when(v.rlike(DECIMAL), v.try_cast("decimal(38,18)"))  # exact, unlike a double
         return (F.when(v.isNull(), F.lit(None))
                 .when(num.isNull(), _fail(f"unreadable integer in {name}: ", v))
                 .otherwise(num.cast(dtype)))
     if isinstance(dtype, (T.DoubleType, T.FloatType, T.DecimalType)):
-        num = v.try_cast("double")
+        num = F.when(v.rlike(DECIMAL) | v.rlike(NOT_FINITE), v.try_cast("double"))
         return (F.when(v.isNull(), F.lit(None))
                 .when(num.isNull(), _fail(f"unreadable number in {name}: ", v))
                 .otherwise(num.cast(dtype)))

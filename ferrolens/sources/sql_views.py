@@ -61,7 +61,7 @@ def _typed_sql(name: str, kind: str) -> str:
                 f"('true', 't', '1', '1.0', 'yes', 'vrai') END")
     if kind in ("IntegerType()", "LongType()"):
         target = "INTEGER" if kind == "IntegerType()" else "BIGINT"
-        return f"CAST(trunc(CAST({v} AS DOUBLE)) AS {target})"
+        return f"CAST(trunc(CAST({v} AS DECIMAL(38,18))) AS {target})"
     if kind == "DoubleType()":
         return f"CAST({v} AS DOUBLE)"
     return v

@@ -9,13 +9,15 @@ import shutil
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ferrolens.operators import timetable
 from ferrolens.plans import jobs, model_fit, observatory, reports
-from ferrolens.plans.loaded import villes_table
 from ferrolens.plans.store import TableStore
+from ferrolens.sources.ingest import conform_types
 from ferrolens.sources.logs import ingest_logs
 from ferrolens.sources.schemas import LOG_LINES
+from tests.rows import trips
 
 
 def test_a_repeated_addition_is_refused(spark, data_root, scratch):
@@ -25,7 +27,13 @@ def test_a_repeated_addition_is_refused(spark, data_root, scratch):
         observatory.load_observatory(spark, source, store, force=True, no_truncate=True, refresh=False)
     assert observatory.load_observatory(spark, source, store).collect() == counts
     assert TableStore(spark, store).read("table", "trajets").where("departure_citycode IS NOT NULL").isEmpty()
-    assert observatory.resolve_stored(spark, store).collect() == counts
+    before = TableStore(spark, store).read("table", "trajets").drop("departure_citycode", "arrival_citycode")
+    codes = observatory.resolve_stored(spark, store).collect()
+    assert sum(r.nb for r in codes if r.colonne == "arrival_citycode") == before.count()
+    assert TableStore(spark, store).read("table", "trajets").drop("departure_citycode", "arrival_citycode").exceptAll(before).isEmpty()
+    assert sorted(map(str, observatory.resolve_stored(spark, store).collect())) == sorted(map(str, codes))
+    served = observatory.read_summary(spark, store, "overview_kpis").first()  # renewed together with the codes
+    assert str(served) == str(reports.overview_kpis(spark, source).first()) and served.nb_villes_desservies > 0
     stored = TableStore(spark, store).read("table", "trajets").select("id", "departure_citycode", "arrival_citycode")
     expected = reports.resolve_trip_cities(spark, source)
     assert stored.exceptAll(expected).isEmpty() and not stored.where("departure_citycode IS NOT NULL").isEmpty()
@@ -78,15 +86,90 @@ def test_small_strata_get_centroids(spark, data_root, scratch):
     assert sizes[True] == 4 and 1 <= sizes[False] <= 3
 
 
-def test_csv_exports_become_input_tables(spark, scratch):
+def test_csv_exports_become_typed_tables(spark, scratch):
     files = {"communes": 'citycode,city_name,lat_insee,has_gare\n01004,"Ambérieu\nen Bugey",45.96,True\n2A004,Ajaccio,,\n',
              "clusters": 'row_id,city_name,cluster\n1,"Ambérieu\nen Bugey",3.0\n'}
     for name, text in files.items():
         with open(f"{scratch}/{name}.csv", "w", encoding="utf-8") as file:
             file.write(text)
-    jobs.import_csv_exports(spark, f"{scratch}/communes.csv", f"{scratch}/clusters.csv", f"{scratch}/in")
-    rows = villes_table(spark, f"{scratch}/in").orderBy("citycode").collect()
+    rows = jobs.load_csv_files(spark, f"{scratch}/communes.csv", f"{scratch}/clusters.csv", f"{scratch}/in").orderBy("citycode").collect()
     assert [(r.citycode, r.city_name, r.lat_insee, r.has_gare) for r in rows] == \
         [("01004", "Ambérieu\nen Bugey", 45.96, True), ("2A004", "Ajaccio", None, None)]
-    found, = jobs.ingest_cluster_export(spark, f"{scratch}/in").collect()
+    found, = spark.read.parquet(f"{scratch}/in/clusters.parquet").collect()
     assert (found.row_id, found.city_name, found.cluster) == (1, "Ambérieu\nen Bugey", 3)
+    with open(f"{scratch}/bad.csv", "w", encoding="utf-8") as file:
+        file.write("unknown,lat_insee,citycode\nx,12d,1\n")
+    with pytest.raises(Exception, match="unreadable number in lat_insee: 12d"):
+        jobs.load_csv_files(spark, f"{scratch}/bad.csv", f"{scratch}/clusters.csv", f"{scratch}/other")
+
+
+def test_numbers_are_read_as_decimals(spark):
+    schema = T.StructType([T.StructField("whole", T.LongType()), T.StructField("part", T.DoubleType())])
+    texts = [("9007199254740993", "1e3"), (" 3.0 ", ".5"), ("-2.9", "-1."), ("1e2", None), ("", " ")]
+    found = conform_types(spark.createDataFrame(texts, "whole string, part string"), schema).collect()
+    assert list(map(tuple, found)) == [(9007199254740993, 1000.0), (3, 0.5), (-2, -1.0), (100, None), (None, None)]
+    for text in ("12d", "12f", "0x1p3", "1 2", "e5", "1,5"):
+        for column in ("whole", "part"):
+            table = spark.createDataFrame([(text,)], f"{column} string")
+            with pytest.raises(Exception, match="unreadable"):
+                conform_types(table, schema).collect()
+
+
+def test_nothing_may_follow_the_object_of_a_log_line(spark):
+    moment = dt.datetime(2026, 11, 1)
+    record = '{"level":"INFO","msg":"a"}'
+    lines = [record, record + "]} lost text", record + '],"x":[{"b":2}', record + "," + record, record + ' {"b":1}', " " + record + " "]
+    rows = ingest_logs(spark.createDataFrame([(moment, "/a", "stdout", x) for x in lines], LOG_LINES)).collect()
+    assert [r.raw for r in rows] == [None, *lines[1:5], None]
+
+
+def test_a_refused_load_reports_the_broken_rules_and_changes_nothing(spark, data_root, scratch):
+    source, store = f"{data_root}/sf0.001", f"{scratch}/store"
+    first = observatory.guarded_load(spark, source, store).collect()
+    assert all(r.publie and r.nb == 0 and r.nb_lignes > 0 for r in first) and len(first) == 7
+    catalog = sorted(map(str, TableStore(spark, store).catalog().collect()))
+    second = {(r.source_table, r.rule): r for r in observatory.guarded_load(spark, source, store, no_truncate=True).collect()}
+    assert not any(r.publie for r in second.values())
+    assert second["villes", "primary_key"].nb > 0 and second["clusters", "primary_key"].nb > 0
+    assert [r.nb_lignes for r in second.values()] == [r.nb_lignes for r in first]
+    assert sorted(map(str, TableStore(spark, store).catalog().collect())) == catalog
+
+
+def test_the_dashboard_reads_summaries_only(spark, data_root, scratch):
+    source, store = f"{data_root}/sf0.001", f"{scratch}/store"
+    observatory.load_observatory(spark, source, store)
+    found = observatory.dashboard_indicators(spark, store)
+    assert not any("/table/" in path for path in found.inputFiles())
+    rows = {(r.indicateur, r.cle, r.mesure): r.valeur for r in found.collect()}
+    assert {name for name, _, _ in rows} == set(observatory.INDICATORS)
+    for r in reports.day_night_split(spark, source).collect():
+        assert rows["day_night_split", r.segment, "nb_trajets"] == r.nb_trajets
+        assert rows["day_night_split", r.segment, "part"] == r.part
+    bins = reports.distance_histogram(spark, source).collect()
+    assert [rows["distance_histogram", str(int(r.min_km)), "count_jour"] for r in bins] == [r.count_jour for r in bins]
+    kpis = reports.overview_kpis(spark, source).first()
+    assert rows["overview_kpis", "", "total_trajets"] == kpis.total_trajets and len(rows) == found.count()
+
+
+def test_service_metrics_of_a_commune(spark):
+    def train(stop, time, route, days, **more):
+        return {"mode": "train", "departure_citycode": "A", "departure_station": stop, "departure_time": time, "route_id": route,
+                "days_of_week": days, **more}
+    table = trips(spark, [
+        train("x", "06:00:00", "1", "1110000"), train("x", "24:30:00", "1", "0001100"), train("y", "7:00:00", "2", None),
+        train("y", "08:00:00", None, "0000001"), train(None, "05:00:00", "3", "0000010"), train("z", "08:61:00", "3", ""),
+        train("x", "01:00:00", "9", "1", mode="bus"), train("x", None, "9", "1", departure_citycode=None),
+        train(None, None, None, None, departure_citycode="B")])
+    found = {r.citycode: tuple(r)[1:] for r in timetable.commune_service_metrics(table).collect()}
+    assert found == {"A": (3, 6, 5 / 3, 2, 3, "05:00:00", "24:30:00", 9.25, 18.5, 0.0, True, True, True),
+                     "B": (0, 1, None, None, 0, None, None, None, None, None, False, False, None)}
+
+
+def test_months_between_the_ends_of_a_period_count(spark):
+    days = [("train", dt.date(2026, 1, 31), dt.date(2026, 3, 1)), ("bus", dt.date(2026, 3, 5), dt.date(2026, 3, 5)),
+            ("train", dt.date(2026, 6, 1), dt.date(9999, 11, 30)), ("train", dt.date(2026, 6, 1), None),
+            ("train", dt.date(2026, 6, 2), dt.date(2026, 6, 1))]
+    table = spark.createDataFrame(days, "mode string, service_start_date date, service_end_date date")
+    found = {r.mois: (r.nb_trajets, r.nb_train) for r in timetable.service_period_coverage(table).where("mois < '2026-08-01'").collect()}
+    assert found == {dt.date(2026, 1, 1): (1, 1), dt.date(2026, 2, 1): (1, 1), dt.date(2026, 3, 1): (2, 1),
+                     dt.date(2026, 6, 1): (1, 1), dt.date(2026, 7, 1): (1, 1)}

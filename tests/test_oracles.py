@@ -114,6 +114,7 @@ CASES = {
                           False),
     "flights_with_rail_alternative": (reports.flights_with_rail_alternative,
                                       journeys.FLIGHTS_WITH_RAIL_ALTERNATIVE_SQL, False),
+    "commune_service_metrics": (reports.commune_service_metrics, timetable.COMMUNE_SERVICE_METRICS_SQL, False),
     "nearest_station": (reports.nearest_station, proximity.NEAREST_STATION_SQL, False),
     "service_outages": (reports.service_outages, outages.SERVICE_OUTAGES_SQL, False),
     "stream_service_availability": (availability_streams.stream_service_availability,

@@ -32,9 +32,9 @@ def _communes(spark):
 
 def test_norm_folds_case_accents_and_ligatures(spark):
     df = spark.createDataFrame([("Œuilly-lès-Bains",), ("L’Étang Salé",), ("STRAßE",),
-                                ("Paris-Nord ",), ("école",)], "x string")
+                                ("Paris-Nord ",), ("école",), ("Huế",), ("ﬁnistère",)], "x string")
     got = [r[0] for r in df.select(norm(F.col("x"))).collect()]
-    assert got == ["oeuilly-les-bains", "l'etang sale", "strasse", "paris-nord ", "ecole"]
+    assert got == ["oeuilly-les-bains", "l'etang sale", "strasse", "paris-nord ", "ecole", "hue", "finistere"]
 
 
 def test_name_lookup_prefers_station_then_population_then_code(spark):
