@@ -32,6 +32,8 @@ WORD_END = "</w>"
 VOCABULARY = "word_bpe_49k.json"
 #: str.split() takes these for white space, the vocabulary doesn't.
 CONTROLS = re.compile("[\x1c-\x1f]")
+#: Marks at the end of a word.
+LAST_MARKS = re.compile(r"(?<=[0-9a-z])[!-/:-@\[-`{-~]+(?=\s|\Z)")
 WHITE_SPACE = re.compile("[^\\S\x1c-\x1f]+")
 
 
@@ -54,7 +56,15 @@ class TextEncoder:
         self.normalizer = Tokenizer.from_str(json.dumps(parts | {"model": no_words, "added_tokens": []})).normalizer
         self.special = {t["content"]: np.array([t["id"]], "<u4") for t in parts["added_tokens"]}
         self.at_special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
+        #: Ids of words met lately, and of those met before these; each holds up to REMEMBERED_WORDS.
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+
+    @cached_property
+    def marks_apart(self) -> bool:
+        """Whether the vocabulary parts words from the marks behind them, so that a blank between changes nothing."""
+        together, apart = (self.normal_text.encode(f"a{blank}.) 1{blank}?'", add_special_tokens=False).ids for blank in ("", " "))
+        return together == apart
 
     @cached_property
     def normal_text(self) -> Tokenizer:
@@ -77,14 +87,18 @@ class TextEncoder:
 
     def encode_piece(self, text: str) -> np.ndarray:
         """The ids of a normalised text without special tokens."""
+        if self.marks_apart:
+            text = LAST_MARKS.sub(r" \g<0>", text)  # so that a word is the same before a comma or a full stop
         words = list(filter(None, WHITE_SPACE.split(text))) if CONTROLS.search(text) else text.split()
         try:
             return np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4")
         except KeyError:
             new = {w for w in words if w not in self.known}
         if len(self.known) + len(new) > REMEMBERED_WORDS:
-            self.known.clear()
-            new = set(words)
+            self.older, self.known, new = self.known, {}, set(words)
+        again = {word: self.older[word] for word in new if word in self.older}
+        self.known.update(again)
+        new -= again.keys()
         found = self.normal_text.encode_batch_fast(batch := list(new), add_special_tokens=False)
         self.known.update((word, np.array(e.ids, "<u4").tobytes()) for word, e in zip(batch, found))
         return np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4")
@@ -236,21 +250,22 @@ def decode_ids(tokens: DataFrame, vocabulary: str, ids_col: str = "token_ids") -
     def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         text_of = text_of_ids(definition.value)
         for ids in batches:
-            yield from in_batches(ids, lambda i: None if i is None else text_of(np.frombuffer(i, "<u4").tolist()))
+            yield from in_batches(ids, lambda i: None if i is None else text_of(np.frombuffer(i, "<u4")))
 
     return tokens.withColumn("decoded", decoded(F.col(ids_col)))
 
 
 @lru_cache(maxsize=1)
-def text_of_ids(definition: str) -> Callable[[list[int]], str]:
+def text_of_ids(definition: str) -> Callable[[np.ndarray], str]:
     """The vocabulary's way from ids to text; without a decoder it is the tokens with blanks between them."""
     parts = json.loads(definition)
     if parts.get("decoder") is not None:
         tokenizer = Tokenizer.from_str(definition)
-        return lambda ids: tokenizer.decode(ids, skip_special_tokens=False)
+        return lambda ids: tokenizer.decode(ids.tolist(), skip_special_tokens=False)
     names = parts["model"]["vocab"] | {t["content"]: t["id"] for t in parts["added_tokens"]}
-    name_of = {i: name for name, i in names.items()}
-    return lambda ids: " ".join(map(name_of.__getitem__, ids))
+    name_of = np.full(max(names.values()) + 1, None, object)
+    name_of[list(names.values())] = list(names)
+    return lambda ids: " ".join(name_of[ids].tolist())
 
 
 def default_vocabulary() -> str:

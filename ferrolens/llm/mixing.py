@@ -22,6 +22,8 @@ DIMENSIONS = ("source", "lang", "topic")
 TOPICS = 8
 #: Documents among which the topic centres start.
 STARTING_SAMPLE = 3000
+#: Languages with a smaller share of the documents are measured against the mean of all.
+LANGUAGE_SHARE = 0.01
 #: Centres move with all documents until none moves farther than this, or for so many passes.
 TOPIC_SHIFT = 1e-3
 TOPIC_PASSES = 10
@@ -44,15 +46,19 @@ def without_language(rows: np.ndarray, langs: pd.Series, means: dict[str | None,
 
 
 def language_means(profiles: DataFrame) -> dict[str | None, np.ndarray]:
-    """Mean profile of each language, and under None that of all documents."""
+    """Mean profile of each frequent language, a hundred at most, and under None that of all documents."""
+    counts = profiles.groupBy("lang").count()
+    least = LANGUAGE_SHARE * (counts.agg(F.sum("count")).first()[0] or 0)
+    frequent = {row["lang"] for row in counts.where(F.col("lang").isNotNull() & (F.col("count") >= least)).collect()}
+
     def sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         found = VectorSums()
         for batch in batches:
             rows, langs = profile_rows(batch["profile"]), batch["lang"].to_numpy(object)
-            for lang in {g for g in langs if isinstance(g, str)}:
+            for lang in frequent.intersection(langs):
                 own = rows[langs == lang]
                 found.add(lang, own.sum(0, dtype=float), len(own))
-            other = rows[[not isinstance(g, str) for g in langs]]
+            other = rows[[g not in frequent for g in langs]]
             found.add(None, other.sum(0, dtype=float), len(other))
         yield found.table()
 
@@ -78,17 +84,15 @@ def centred(profiles: DataFrame, means: dict[str | None, np.ndarray], centres: n
     return np.vstack([found[str(k)][0] / found[str(k)][1] if str(k) in found else c for k, c in enumerate(centres)])
 
 
-def learn_topics(docs: DataFrame, topics: int = TOPICS) -> tuple[dict[str | None, np.ndarray], np.ndarray]:
+def learn_topics(profiles: DataFrame, topics: int = TOPICS) -> tuple[dict[str | None, np.ndarray], np.ndarray]:
     """Mean profile of each language, and topic centres of what is left without it (k-means).
 
-    Both are means over all documents; a sample only says where the centres start.
+    profiles: mark, lang and profile. Both are means over all documents; a
+    sample, chosen by the mark, only says where the centres start.
     """
-    profile = F.pandas_udf(lambda texts: pd.Series([gram_profile(t).tobytes() for t in texts], dtype=object), "binary")
-    profiles = stored(docs.select(F.xxhash64("doc_id", "text").alias("mark"), "lang", profile("text").alias("profile")),
-                      "profiles")
     means = language_means(profiles)
     chosen = profiles.select("mark").orderBy("mark").limit(STARTING_SAMPLE).distinct()
-    sample = (profiles.join(F.broadcast(chosen), "mark").limit(2 * STARTING_SAMPLE).toPandas()
+    sample = (profiles.join(F.broadcast(chosen), "mark").limit(2 * STARTING_SAMPLE).select("mark", "lang", "profile").toPandas()
               .sort_values("mark", kind="stable"))
     if sample.empty:
         return means, np.zeros((1, GRAM_CLASSES))
@@ -109,20 +113,30 @@ def nearest_centres(rows: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.argmin(np.square(centres).sum(1) - 2 * rows @ centres.T, axis=1)
 
 
-def add_topics(docs: DataFrame) -> DataFrame:
-    """Add ``topic``: the nearest of the documents' topic centres."""
-    means, centres = learn_topics(docs)
+def profiled(docs: DataFrame, kept: list[str]) -> DataFrame:
+    """Read each text once: its profile and tokens, beside the columns to keep as the struct ``doc``; stored."""
+    @F.pandas_udf("binary")
+    def profile(texts: pd.Series) -> pd.Series:
+        return pd.Series([gram_profile(t).tobytes() for t in texts], dtype=object)
+
+    tokens = F.greatest(F.lit(1), F.size(F.split(F.trim(F.coalesce("text", F.lit(""))), r"\s+"))).cast("long")
+    return stored(docs.select(F.struct(*(F.col(f"`{c}`") for c in kept)).alias("doc"), F.xxhash64("doc_id", "text").alias("mark"),
+                              "doc_id", "source", "lang", tokens.alias("tokens"), profile("text").alias("profile")), "profiles")
+
+
+def with_topics(profiles: DataFrame) -> DataFrame:
+    """Replace the profiles by ``topic``: the nearest of the documents' topic centres."""
+    means, centres = learn_topics(profiles)
 
     @F.pandas_udf("int")
-    def topic(texts: pd.Series, langs: pd.Series) -> pd.Series:
-        found = np.zeros(len(texts), np.int32)
-        for start in range(0, len(texts), 500):
-            rows = [gram_profile(t) - means.get(g, means[None])
-                    for t, g in zip(texts[start:start + 500], langs[start:start + 500])]
-            found[start:start + 500] = nearest_centres(np.vstack(rows), centres)
+    def topic(rows: pd.Series, langs: pd.Series) -> pd.Series:
+        found = np.zeros(len(rows), np.int32)
+        for start in range(0, len(rows), 500):
+            part = slice(start, start + 500)
+            found[part] = nearest_centres(without_language(profile_rows(rows[part]), langs[part], means), centres)
         return pd.Series(found)
 
-    return docs.withColumn("topic", topic("text", "lang"))
+    return profiles.withColumn("topic", topic("profile", "lang")).drop("profile", "mark")
 
 
 def flattened_targets(cells: DataFrame, dimension: str, power: float = FLATTEN) -> DataFrame:
@@ -178,7 +192,7 @@ def probabilities(cells: DataFrame, share: float = SHARE) -> DataFrame:
         whole, scale = number, max(scale, (share * tokens - full) / rest)
 
 
-def mix(docs: DataFrame, power: float = FLATTEN, share: float = SHARE) -> DataFrame:
+def mix(docs: DataFrame, power: float = FLATTEN, share: float = SHARE, keep: list[str] | None = None) -> DataFrame:
     """Add the topic, the token count, the sampling ``probability`` and whether the row is ``sampled``.
 
     docs has doc_id, text, source and lang. The expected tokens of the sample
@@ -186,22 +200,20 @@ def mix(docs: DataFrame, power: float = FLATTEN, share: float = SHARE) -> DataFr
     null source or language is a value of its own. Tokens are runs of characters
     other than white space, one at least, so empty texts take part. The id's
     hash decides, so rows that repeat an id, or lack one, share its fate. An
-    empty table gives an empty one.
+    empty table gives an empty one. keep: the columns to return, all by default.
     """
-    own = [c for c in docs.columns if c not in ("topic", "tokens", "probability", "sampled")]
-    counted = add_topics(docs.select(own)).withColumn(
-        "tokens", F.greatest(F.lit(1), F.size(F.split(F.trim(F.coalesce("text", F.lit(""))), r"\s+"))).cast("long"))
+    own = [c for c in keep or docs.columns if c not in ("topic", "tokens", "probability", "sampled")]
+    counted = with_topics(profiled(docs, own))
     cells = stored(counted.groupBy(*DIMENSIONS).agg(F.sum("tokens").alias("tokens")), "cells")
     raked = rake(cells, {d: flattened_targets(cells, d, power) for d in DIMENSIONS})
-    chances = stored(probabilities(raked, share).select(*(F.col(d).alias(f"_{d}") for d in DIMENSIONS), "probability"),
-                     "chances")
-    same_cell = [F.col(d).eqNullSafe(F.col(f"_{d}")) for d in DIMENSIONS]
-    draw = F.pmod(F.xxhash64(F.lit(SEED), "doc_id"), F.lit(2 ** 40)) / F.lit(2 ** 40)
-    return (counted.join(chances, same_cell).drop(*(f"_{d}" for d in DIMENSIONS))
-            .withColumn("sampled", draw < F.col("probability")))
+    chances = stored(probabilities(raked, share).select(*DIMENSIONS, "probability"), "chances").alias("chances")
+    same_cell = [F.col(f"counted.{d}").eqNullSafe(F.col(f"chances.{d}")) for d in DIMENSIONS]
+    draw = F.pmod(F.xxhash64(F.lit(SEED), "counted.doc_id"), F.lit(2 ** 40)) / F.lit(2 ** 40)
+    return counted.alias("counted").join(chances, same_cell).select(
+        "counted.doc.*", "counted.topic", "counted.tokens", "probability", (draw < F.col("probability")).alias("sampled"))
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The sampling probability and the draw of every document of a folder."""
-    return mix(read_table(spark, folder, "documents")).select(
+    return mix(read_table(spark, folder, "documents"), keep=["doc_id", "source", "lang"]).select(
         "doc_id", *DIMENSIONS, "tokens", "probability", "sampled")

@@ -88,10 +88,19 @@ def test_mixing_keeps_every_row_and_samples_half_of_the_tokens(spark):
     assert mixing.mix(documents(spark, [])).collect() == []
 
 
+def test_many_languages_and_columns_of_any_name(spark):
+    rows = [(i, t, "en" if i % 2 else f"rare {i}", s) for i, t, _, s in made_up_documents(300)[0]]
+    names = ["_lang", "_source", "_topic", "profile", "mark", "doc", "counted"]
+    docs = documents(spark, rows)
+    found = mixing.mix(docs.select("*", *(docs.doc_id.alias(name) for name in names)))
+    assert all(row[name] == row.doc_id for row in found.collect() for name in names)
+    assert set(mixing.language_means(mixing.profiled(docs, ["doc_id"]))) == {None, "en"}
+
+
 def test_topics_are_means_over_all_documents(spark, monkeypatch):
     monkeypatch.setattr(mixing, "STARTING_SAMPLE", 12)
     rows = [(i, text, f"l{i % 40}", source) for i, text, _, source in made_up_documents(200)[0]]
-    means, centres = mixing.learn_topics(documents(spark, rows), 3)
+    means, centres = mixing.learn_topics(mixing.profiled(documents(spark, rows), ["doc_id"]), 3)
     profiles = np.vstack([gram_profile(r[1]) for r in rows])
     langs = np.array([r[2] for r in rows])
     assert set(means) == {None, *langs}

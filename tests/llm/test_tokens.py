@@ -29,11 +29,12 @@ def test_ids_and_decoded_texts_equal_the_tokenizers(spark, tokenizer):
         sorted(str((i, ids, tokenizer.decode(ids, skip_special_tokens=False))) for i, ids in expected)
 
 
-def test_cuts_anywhere_leave_the_ids_as_they_are(tokenizer):
+def test_cuts_anywhere_leave_the_ids_as_they_are(tokenizer, monkeypatch):
+    monkeypatch.setattr(bpe, "REMEMBERED_WORDS", 30)
     with open(bpe.default_vocabulary(), encoding="utf-8") as file:
         encoder = bpe.TextEncoder(file.read(), piece_chars=7, window_chars=2)
     random.seed(5)
-    parts = ["the", "ing", "'", "'re", "!!", " ", "\n", "é", "é", "漢", "🙂", "12", "Un", "\x1d", "<|endoftext|>", "İ"]
+    parts = ["the", "ing", "'", "'re", "!!", " ", "\n", "é", "é", "漢", "🙂", "12", "Un", "\x1d", "<|endoftext|>", "İ", ".", ",'", "s", ")", "_", "\x7f"]
     for _ in range(1500):
         text = "".join(random.choices(parts, k=random.randint(0, 30)))
         assert encoder.encode(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
