@@ -25,16 +25,17 @@ from ferrolens.llm.tables import BATCH_ROWS, read_table
 KEY_SETTING = "spark.ferrolens.pseudonyms.key"
 ROUNDS = 10
 FIRST_DAY, LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal()
-LETTERS = "0123456789abcdefghijklmnopqrstuvwxyz"
+#: Country codes of telephone numbers with one and two digits; all others have three.
+SHORT_CODES = re.compile("[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]")
 
-EMAIL = re.compile(r"(?P<name>[\w.%+-]+)@(?P<domain>[\w-]+(?:\.[\w-]+)+)")
+EMAIL = re.compile(r"(?<![\w.%+-])(?P<name>[\w.%+-]++)@(?P<domain>[\w-]+(?:\.[\w-]+)+)")
 NUMBERS = re.compile(r"""(?<![\w.+-])(?:
     (?P<iso_date>\d{4}-\d\d-\d\d)
   | (?P<date>\d\d?(?P<between>[/.])\d\d?(?P=between)\d{4})
   | (?P<ip>\d{1,3}(?:\.\d{1,3}){3})
   | (?P<ssn>\d{3}-\d\d-\d{4})
   | (?P<card>\d{13,19}|\d{4}(?P<gap>[ -])\d{4}(?P=gap)\d{4}(?P=gap)\d{1,7}|\d{4}[ -]\d{6}[ -]\d{5})
-  | (?P<phone>\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}
+  | (?P<phone>\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{1,4}(?:[ .-]?\d{2,4}){1,4}
              |\(\d{3}\)[ ]?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4})
   | (?P<iban>[A-Z]{2}\d\d(?:[ ]?[A-Z0-9]{4}){2,7}(?:[ ]?[A-Z0-9]{1,3})?)
 )(?!\w|[.-]\d)""", re.VERBOSE)
@@ -47,12 +48,17 @@ def permuted(value: int, size: int, key: bytes, kind: str, back: bool = False) -
     """
     side = isqrt(size - 1) + 1
     width = (side.bit_length() + 7) // 8
-    steps = [blake2b(f"{kind}:{size}:{i}".encode(), key=key, digest_size=width + 8) for i in range(ROUNDS)]
+    blocks = -(-(width + 8) // blake2b.MAX_DIGEST_SIZE)
+    steps = [[blake2b(f"{kind}:{size:x}:{i}".encode() + bytes(block), key=key, digest_size=min(width + 8, blake2b.MAX_DIGEST_SIZE))
+              for block in range(blocks)] for i in range(ROUNDS)]
 
     def step(number: int, half: int) -> int:
-        mixed = steps[number].copy()
-        mixed.update(half.to_bytes(width, "big"))
-        return int.from_bytes(mixed.digest(), "big")
+        data, digests = half.to_bytes(width, "big"), b""
+        for start in steps[number]:
+            mixed = start.copy()
+            mixed.update(data)
+            digests += mixed.digest()
+        return int.from_bytes(digests, "big")
 
     while True:
         left, right = divmod(value, side)
@@ -92,13 +98,14 @@ def other_card(text: str, key: bytes) -> str | None:
 
 
 def other_phone(text: str, key: bytes) -> str | None:
-    """Keeps the country code, or the first digit where none is set apart."""
+    """Keeps the country code and a zero in brackets; the same number has one pseudonym however it is spaced."""
+    text = text.replace("(0)", "(°)")
     digits = digits_of(text)
     if not 8 <= len(digits) <= 15:
         return None
-    code = re.match(r"\+(\d{1,3})[ .(-]", text)
-    kept = len(code[1]) if code else int(text[0] == "+")
-    return in_form(text, digits[:kept] + other_digits(digits[kept:], key, "phone"))
+    code = SHORT_CODES.match(digits)
+    kept = 0 if text[0] != "+" else len(code[0]) if code else 3
+    return in_form(text, digits[:kept] + other_digits(digits[kept:], key, "phone")).replace("(°)", "(0)")
 
 
 def other_ip(text: str, key: bytes) -> str | None:
@@ -121,12 +128,19 @@ def other_ssn(text: str, key: bytes) -> str | None:
 
 
 def other_day(year: int, month: int, day: int, key: bytes) -> date | None:
+    """Days after the 12th stay after the 12th: written behind the month, they can't be taken for another date."""
     try:
         number = date(year, month, day).toordinal() - FIRST_DAY
     except ValueError:
         return None
     size = LAST_DAY - FIRST_DAY + 1
-    return date.fromordinal(FIRST_DAY + permuted(number, size, key, "date")) if 0 <= number < size else None
+    if not 0 <= number < size:
+        return None
+    while True:
+        number = permuted(number, size, key, "date")
+        new = date.fromordinal(FIRST_DAY + number)
+        if (new.day > 12) == (day > 12):
+            return new
 
 
 def other_iso_date(text: str, key: bytes) -> str | None:
@@ -169,11 +183,8 @@ def other_iban(text: str, key: bytes) -> str | None:
 def other_email(name: str, domain: str, key: bytes) -> str:
     """Another name at the same domain; upper and lower case are one address."""
     data = name.lower().encode("utf-8", "surrogatepass").rjust(8, b"\0")
-    number, letters = permuted(int.from_bytes(data, "big"), 256 ** len(data), key, "email " + domain.lower()), ""
-    while number:
-        number, place = divmod(number, 36)
-        letters += LETTERS[place]
-    return f"u{letters}@{domain}"
+    number = permuted(int.from_bytes(data, "big"), 256 ** len(data), key, "email " + domain.lower())
+    return f"u{number:x}@{domain}"
 
 
 CHANGES: dict[str, Callable[[str, bytes], str | None]] = {
@@ -217,8 +228,9 @@ def pseudonymise(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame
                 yield pd.DataFrame([(None, 0) if t is None else with_pseudonyms(t, secret)
                                     for t in texts[start:start + BATCH_ROWS]], columns=["text", "replaced"])
 
-    own = [F.col("_new.text").alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns if c != "replaced"]
-    return docs.withColumn("_new", replace(F.col(text_col))).select(*own, "_new.replaced")
+    kept = [c for c in docs.columns if c != "replaced"]
+    return (docs.select(F.struct(*(F.col(f"`{c}`") for c in kept)).alias("own"), replace(F.col(text_col)).alias("new"))
+            .select(*(F.col("new.text" if c == text_col else f"own.`{c}`").alias(c) for c in kept), "new.replaced"))
 
 
 def document_pseudonyms(spark: SparkSession, folder: str) -> DataFrame:
