@@ -4,9 +4,11 @@ NN-descent builds the graph: neighbours of a node are likely neighbours of each
 other, so each round joins the graph with itself and keeps every node's nearest
 of what it meets. Queries walk the graph from node to nearer node.
 
-Vectors get one more component that gives them all the same length. It leaves
-inner products with queries as they are, and makes nearness in the graph agree
-with them.
+Long vectors have the larger products, while the graph would join short ones to
+short ones. So vectors of like length form a band with a graph of its own, and a
+query walks each band. Within a band, one more component gives vectors the same
+length. It leaves inner products with queries as they are, and makes nearness in
+the graph agree with them.
 """
 
 from __future__ import annotations
@@ -26,6 +28,9 @@ NEIGHBOURS = 48
 #: Neighbours that meet at a node in a round.
 MEETING = 96
 PIVOTS = 192
+#: The longest vector of a band is at most so many times as long as the shortest; the last band has all shorter ones.
+BAND_RATIO = 1.15
+BANDS = 12
 #: Orders of the nodes by their nearest pivots, whose stretches give the first neighbours.
 ORDERS = 3
 STRETCH = 256
@@ -41,13 +46,13 @@ LISTS = 500
 
 @dataclass
 class GraphIndex:
-    """Tables: ``nodes`` (node, point, embedding), one for each different vector; ``members`` (node, vec_id);
-    ``links`` (node, near). ``pivots``: nodes and points of a bounded sample, where searches may start."""
+    """Tables: ``nodes`` (node, band, point, embedding), one for each different vector; ``members`` (node, vec_id);
+    ``links`` (node, near). ``pivots``: nodes, bands and points of a bounded sample, where searches may start."""
 
     nodes: DataFrame
     members: DataFrame
     links: DataFrame
-    pivots: tuple[np.ndarray, np.ndarray]
+    pivots: tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 def packed(rows: np.ndarray) -> pd.Series:
@@ -81,15 +86,20 @@ def nearest_of(rows: DataFrame, of: str, number: int, *order) -> DataFrame:
 
 
 def points_of(vectors: DataFrame, longest: float) -> DataFrame:
-    """Add ``point``: the vector with the component that brings it to the length 1 when divided by ``longest``."""
+    """Add ``band`` and ``point``: the vector with the component that brings it to the length 1, in lengths of its band."""
     @F.pandas_udf("binary")
-    def point(values: pd.Series) -> pd.Series:
+    def point(values: pd.Series, bands: pd.Series) -> pd.Series:
         if not len(values):
             return pd.Series([], dtype=object)
-        rows = np.vstack(values) / longest
+        rows = np.vstack(values) / longest * BAND_RATIO ** bands.to_numpy()[:, None]
         return packed(np.hstack([rows, np.sqrt(np.maximum(0, 1 - np.square(rows).sum(1, keepdims=True)))]))
 
-    return vectors.withColumn("point", point("embedding"))
+    band = F.least(F.floor(F.log(F.lit(longest) / length_of("embedding")) / F.log(F.lit(BAND_RATIO))), F.lit(BANDS - 1))
+    return vectors.withColumn("band", band.cast("int")).withColumn("point", point("embedding", "band"))
+
+
+def length_of(vector: str):
+    return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, x: total + x * x))
 
 
 def first_neighbours(nodes: DataFrame, pivots: np.ndarray) -> DataFrame:
@@ -106,19 +116,20 @@ def first_neighbours(nodes: DataFrame, pivots: np.ndarray) -> DataFrame:
 
     def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, points = batch["node"].to_numpy(), matrix(batch["point"])
-            found = [scored_pairs(ids[i:i + STRETCH], points[i:i + STRETCH]) for i in range(0, len(ids), STRETCH)]
+            ids, bands, points = batch["node"].to_numpy(), batch["band"].to_numpy(), matrix(batch["point"])
+            found = [scored_pairs(ids[i:i + STRETCH], bands[i:i + STRETCH], points[i:i + STRETCH])
+                     for i in range(0, len(ids), STRETCH)]
             yield pair_batch(found)
 
-    ordered = (nodes.select("node", "point", F.posexplode(places("point")).alias("order", "place"))
-               .repartitionByRange("order", "place", "node").sortWithinPartitions("order", "place", "node"))
-    return ordered.select("node", "point").mapInArrow(near, "node long, near long, score float")
+    ordered = (nodes.select("node", "band", "point", F.posexplode(places("point")).alias("order", "place"))
+               .repartitionByRange("band", "order", "place", "node").sortWithinPartitions("band", "order", "place", "node"))
+    return ordered.select("node", "band", "point").mapInArrow(near, "node long, near long, score float")
 
 
-def scored_pairs(ids: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each node's nearest among the others."""
+def scored_pairs(ids: np.ndarray, bands: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each node's nearest among the others of its band."""
     scores = points @ points.T
-    np.fill_diagonal(scores, -np.inf)
+    scores[bands[:, None] != bands] = -np.inf
     scores[ids[:, None] == ids] = -np.inf
     best = np.argpartition(-scores, min(NEIGHBOURS, len(ids) - 1), axis=1)[:, :NEIGHBOURS]
     rows = np.repeat(np.arange(len(ids)), best.shape[1])
@@ -180,22 +191,22 @@ def build_index(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "e
     crowd out other neighbours. All vectors have the same number of components.
     """
     rows = stored(usable_vectors(vectors, id_col, vector_col), "vectors")
-    size = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x * x))
-    longest = rows.agg(F.max(size)).first()[0]
+    longest = rows.agg(F.max(length_of("embedding"))).first()[0]
     if longest is None:
         return None
     distinct = rows.groupBy("embedding").agg(F.min("vec_id").alias("first_id"))
     nodes = stored(points_of(distinct, longest * (1 + 1e-9)).select(
-        F.monotonically_increasing_id().alias("node"), "embedding", "point"), "nodes")
+        F.monotonically_increasing_id().alias("node"), "band", "embedding", "point"), "nodes")
     members = stored(rows.join(nodes.select("node", "embedding"), "embedding").select("node", "vec_id"), "members")
-    sample = nodes.orderBy(F.xxhash64("node")).limit(PIVOTS).select("node", "point").toPandas()
+    mark = F.xxhash64("node")
+    sample = nearest_of(nodes.select("node", "band", "point"), "band", PIVOTS, mark).orderBy(mark).toPandas()
     pivots = matrix(sample["point"])
 
     def kept(pairs: DataFrame) -> DataFrame:
         once = pairs.groupBy("node", "near").agg(F.max("score").alias("score"), F.min("fresh").alias("fresh"))
         return stored(nearest_of(once, "node", NEIGHBOURS, F.desc("score"), "near"), "graph")
 
-    graph = kept(first_neighbours(nodes, pivots).withColumn("fresh", F.lit(True)))
+    graph = kept(first_neighbours(nodes, pivots[:PIVOTS]).withColumn("fresh", F.lit(True)))
     for number in range(MAX_ROUNDS):
         found = descend(nodes, graph, number).withColumn("fresh", F.lit(True))
         graph = kept(graph.withColumn("fresh", F.lit(False)).unionByName(found))
@@ -203,7 +214,7 @@ def build_index(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "e
         if renewed <= RENEWED * total:
             break
     links = stored(nearest_of(both_ways(graph), "node", NEIGHBOURS, F.desc("score"), "near").select("node", "near"), "links")
-    return GraphIndex(nodes, members, links, (sample["node"].to_numpy(), pivots))
+    return GraphIndex(nodes, members, links, (sample["node"].to_numpy(), sample["band"].to_numpy(), pivots))
 
 
 def inner_products(one: str, other: str, kind: str):
@@ -222,14 +233,14 @@ def search(index: GraphIndex, queries: DataFrame, number: int = 20, id_col: str
            vector_col: str = "embedding") -> DataFrame:
     """The ``number`` nearest found of each query: query_id, rank, vec_id, score.
 
-    Starts at the nearest pivots and, for a query that is indexed itself, at its
-    own node. Each round leaves the nearest nodes in view for their neighbours
+    Walks each band on its own, from the nearest pivots and, for a query that is
+    indexed itself, from its own node. Each round leaves the nearest nodes in view for their neighbours
     and keeps the ``BEAM`` nearest, until none is left to leave. Scores are exact
     inner products; ties go to the smaller id. A query never finds its own id.
     Queries that are null, zero or not finite find nothing.
     """
     wanted = usable_vectors(queries, id_col, vector_col).withColumnRenamed("vec_id", "query_id")
-    ids, pivots = index.pivots
+    ids, bands, pivots = index.pivots
 
     @F.pandas_udf("binary")
     def direction(values: pd.Series) -> pd.Series:
@@ -239,19 +250,25 @@ def search(index: GraphIndex, queries: DataFrame, number: int = 20, id_col: str
         return packed(np.hstack([rows / np.linalg.norm(rows, axis=1, keepdims=True), np.zeros((len(rows), 1))]))
 
     @F.pandas_udf("array<long>")
-    def nearest_pivots(points: pd.Series) -> pd.Series:
-        return pd.Series(list(ids[np.argsort(-(matrix(points) @ pivots.T), axis=1)[:, :4]]))
+    def nearest_pivots(points: pd.Series, own: pd.Series) -> pd.Series:
+        scores = np.where(own.to_numpy()[:, None] == bands, matrix(points) @ pivots.T, -np.inf)
+        best = np.argsort(-scores, axis=1)[:, :4]
+        return pd.Series([ids[row[scores[i, row] > -np.inf]] for i, row in enumerate(best)], dtype=object)
 
-    wanted = stored(wanted.select(F.monotonically_increasing_id().alias("query"), "query_id", "embedding",
+    walked = F.array(*[F.lit(int(band)) for band in np.unique(bands)])
+    wanted = stored(wanted.select(F.monotonically_increasing_id().alias("row"), "query_id", "embedding",
                                   direction("embedding").alias("point")), "queries")
+    rows, wanted = wanted, (wanted.select("*", F.explode(walked).alias("band"))
+                            .withColumn("query", F.col("row") * BANDS + F.col("band")))
     asked, there = wanted.select("query", F.col("point").alias("asked")), index.nodes.select("node", "point")
 
     def scored(reached: DataFrame) -> DataFrame:
         return (reached.join(there, "node").join(asked, "query")
                 .select("query", "node", inner_products("asked", "point", "float").alias("score"), F.lit(True).alias("open")))
 
-    own = wanted.join(index.members, F.col("query_id") == F.col("vec_id")).select("query", "node")
-    seen = stored(scored(wanted.select("query", F.explode(nearest_pivots("point")).alias("node")).union(own).distinct()), "seen")
+    own = (rows.join(index.members, F.col("query_id") == F.col("vec_id")).join(index.nodes.select("node", "band"), "node")
+           .select((F.col("row") * BANDS + F.col("band")).alias("query"), "node"))
+    seen = stored(scored(wanted.select("query", F.explode(nearest_pivots("point", "band")).alias("node")).union(own).distinct()), "seen")
     while True:
         view = nearest_of(seen, "query", BEAM, F.desc("score"), "node")
         left = stored(nearest_of(view.where("open"), "query", STRIDE, F.desc("score"), "node").select("query", "node"), "left")
@@ -265,9 +282,9 @@ def search(index: GraphIndex, queries: DataFrame, number: int = 20, id_col: str
     copies = nearest_of(index.members, "node", number + 1, "vec_id")
     view = nearest_of(seen, "query", 2 * BEAM, F.desc("score"), "node")
     exact = (view.select("query", "node").join(index.nodes.select("node", F.col("embedding").alias("found")), "node")
-             .join(wanted.select("query", "query_id", "embedding"), "query")
-             .select("query", "query_id", "node", inner_products("embedding", "found", "double").alias("score")))
-    order = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
+             .withColumn("row", F.floor(F.col("query") / BANDS)).join(rows.select("row", "query_id", "embedding"), "row")
+             .select("row", "query_id", "node", inner_products("embedding", "found", "double").alias("score")))
+    order = Window.partitionBy("row").orderBy(F.desc("score"), "vec_id")
     return (exact.join(copies, "node").where("vec_id != query_id")
             .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= number)
             .select("query_id", "rank", "vec_id", "score"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pytest
 
 from ferrolens.llm import neighbours
 
@@ -35,6 +36,23 @@ def test_most_neighbours_are_found(spark):
     assert {r.query_id for r in found} == set(range(0, 700, 20))
 
 
+@pytest.mark.parametrize("clusters", [0, 30])
+def test_most_neighbours_are_found_among_vectors_of_unequal_length(spark, clusters):
+    random = np.random.default_rng(7)
+    vectors = random.normal(size=(3000, 64))
+    if clusters:
+        vectors = random.normal(size=(clusters, 64))[random.integers(0, clusters, 3000)] + 0.3 * vectors
+    vectors *= random.uniform(1, 4, (3000, 1)) / np.linalg.norm(vectors, axis=1, keepdims=True)
+    table = spark.createDataFrame([(i, v.tolist(), "p", 1) for i, v in enumerate(vectors.astype(np.float32))], SCHEMA)
+    found = {}
+    for row in neighbours.search(neighbours.build_index(table), table.where("vec_id % 20 = 0"), 20).collect():
+        found.setdefault(row.query_id, set()).add(row.vec_id)
+    scores = vectors @ vectors.T
+    np.fill_diagonal(scores, -np.inf)
+    hits = [len(found[i] & set(np.argsort(-scores[i])[:20].tolist())) for i in range(0, 3000, 20)]
+    assert np.mean(hits) >= 18 and min(hits) > 0, (np.mean(hits), min(hits))
+
+
 def test_few_or_no_vectors(spark):
     assert neighbours.build_index(spark.createDataFrame([(1, None, "", 1)], SCHEMA)) is None
     two = spark.createDataFrame([(1, [1.0, 0.0], "", 1), (2, [0.5, 0.5], "", 1)], SCHEMA)
