@@ -30,7 +30,7 @@ WORDS = re.compile("[a-zÀ-ÿ]{%d,}" % MIN_LETTERS)
 #: The first letters of a path are their own number, a byte each; words that share them are numbered in one task.
 HEAD = 7
 #: Tasks hand on their counts when they hold so many words, and paths when they have so many letters.
-COUNTED_WORDS = 200_000
+COUNTED_WORDS = 100_000
 PATH_LETTERS = 1 << 18
 
 
