@@ -3,12 +3,13 @@
 ``read`` plans one partition for each archive file. It parses a record's headers
 first; records that the pushed filters don't want are skipped without decoding
 their payload, by the lengths that the writer leaves in each gzip member. Other
-archives with a gzip member for each record can be read too.
+archives can be read too, plain or compressed.
 """
 
 from __future__ import annotations
 
 import base64
+import io
 import struct
 import uuid
 import zlib
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.datasource import (DataSource, DataSourceArrowWriter, DataSourceReader, EqualTo, Filter, In,
                                     InputPartition, WriterCommitMessage)
 
-from ferrolens.llm.tables import read_table
+from ferrolens.llm.tables import read_table, stored
 from ferrolens.session import new_work_folder
 
 SCHEMA = ("record_id string, record_type string, target_uri string, refers_to string, payload_digest string, "
@@ -35,6 +36,11 @@ HEADER_OF = {"record_id": "warc-record-id", "record_type": "warc-type", "target_
 LEAST_REVISIT_BYTES = 1000
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 READ_BYTES = 1 << 20
+PACKED_BYTES = 1 << 14
+#: Without payloads, so much of a page is decoded to find its HTTP headers.
+HTTP_HEAD_BYTES = 1 << 16
+#: Payloads with more than one in so many pages are matched without moving their pages to one task.
+HOT_SHARE = 1000
 BATCH_BYTES = 16 << 20
 FIXED = struct.Struct("<4sIBBHccHII")
 
@@ -103,42 +109,85 @@ class WarcWriter(DataSourceArrowWriter):
             system.move(f"{folder}/.{message.file}", f"{folder}/{message.file}")
 
 
-class Members:
-    """The gzip members of a file one after another, each decoded only as far as it is asked for."""
+class Records:
+    """The records of an archive one after another, each decoded only as far as it is asked for.
 
-    def __init__(self, file: pa.NativeFile) -> None:
-        self.file, self.start, self.ahead = file, 0, b""
+    The file may be plain or compressed, with one record or several in a gzip
+    member. Whatever ends before its stated length is refused with an error.
+    """
 
-    def open(self) -> bool:
-        """Go to the next member; False at the end of the file."""
-        self.file.seek(self.start)
-        self.ahead = self.file.read(FIXED.size)
-        self.length = None
-        if len(self.ahead) == FIXED.size and self.ahead[3] == 4 and self.ahead[12:16] == b"sl\x08\x00":
-            self.length = FIXED.unpack(self.ahead)[8]
-        self.unpacker, self.taken = zlib.decompressobj(31), 0
-        return bool(self.ahead)
-
-    def read(self, number: int) -> bytes:
-        """Up to ``number`` more bytes of the member; none at its end."""
-        while not self.unpacker.eof:
-            packed = self.unpacker.unconsumed_tail or self.ahead or self.file.read(READ_BYTES)
-            if not self.unpacker.unconsumed_tail:
-                self.taken, self.ahead = self.taken + len(packed), b""
+    def __init__(self, file: pa.NativeFile, name: str) -> None:
+        self.file, self.name = io.BufferedReader(file, READ_BYTES), name
+        self.plain = self.file.peek(2)[:2] != b"\x1f\x8b"
+        self.start, self.length, self.unpacker, self.held = 0, None, None, b""
+
+    def unpacked(self, number: int) -> bytes:
+        """Up to ``number`` more bytes of the plain file or of the gzip member; none at its end."""
+        if self.plain:
+            return self.file.read(number)
+        while self.unpacker and not self.unpacker.eof:
+            packed = self.unpacker.unconsumed_tail or self.file.read(PACKED_BYTES)
             if not packed:
-                raise EOFError("the archive ends within a record")
+                raise self.broken("ends within a gzip member")
             if found := self.unpacker.decompress(packed, number):
                 return found
         return b""
 
-    def close(self) -> None:
-        """Find where the next member starts, from the length if there is one and else by decoding the rest."""
+    def broken(self, how: str) -> ValueError:
+        return ValueError(f"the archive {self.name} {how}")
+
+    def next_member(self) -> bool:
+        """Go to the next gzip member; False at the end of the file."""
+        if self.plain:
+            return False
         if self.length is not None:
             self.start += self.length
+        elif self.unpacker:
+            self.start = self.file.tell() - len(self.unpacker.unused_data)
+        self.file.seek(self.start)
+        fixed = self.file.read(FIXED.size)
+        self.file.seek(self.start)
+        known = len(fixed) == FIXED.size and fixed[3] == 4 and fixed[12:16] == b"sl\x08\x00"
+        self.length = FIXED.unpack(fixed)[8] if known else None
+        self.unpacker, self.held = zlib.decompressobj(31), b""
+        return bool(fixed)
+
+    def head(self) -> bytes | None:
+        """The header lines of the next record; None after the last."""
+        while True:
+            self.held = self.held.lstrip(b"\r\n")
+            while b"\r\n\r\n" not in self.held and (more := self.unpacked(4096)):
+                self.held = (self.held + more).lstrip(b"\r\n")
+                if len(self.held) > READ_BYTES:
+                    raise self.broken("has a record whose headers don't end")
+            if self.held:
+                break
+            if not self.next_member():
+                return None
+        head, end, self.held = self.held.partition(b"\r\n\r\n")
+        if not end or not head.startswith(b"WARC/"):
+            raise self.broken("holds something else than records")
+        return head
+
+    def take(self, number: int) -> bytes:
+        """The next ``number`` bytes."""
+        parts, there = [self.held], len(self.held)
+        while there < number:
+            parts.append(self.unpacked(min(READ_BYTES, number - there)))
+            there += len(parts[-1])
+            if not parts[-1]:
+                raise self.broken("has a record that is shorter than its Content-Length")
+        data = b"".join(parts)
+        self.held = data[number:]
+        return data[:number]
+
+    def skip(self, number: int) -> None:
+        """Pass over the rest of a record, without decoding it if the member's length is known."""
+        if self.length is not None:
+            self.unpacker, self.held = None, b""
             return
-        while self.read(READ_BYTES):
-            pass
-        self.start += self.taken - len(self.unpacker.unused_data)
+        while number > 0:
+            number -= len(self.take(min(READ_BYTES, number)))
 
 
 def parsed(head: bytes) -> dict[str, str]:
@@ -184,12 +233,11 @@ class WarcReader(DataSourceReader):
         system, _ = fs.FileSystem.from_uri(self.path)
         rows, held = [], 0
         with system.open_input_file(partition.value) as file:
-            members = Members(file)
-            while members.open():
-                if row := self.row(members):
+            records = Records(file, partition.value)
+            while (head := records.head()) is not None:
+                if row := self.row(parsed(head), records):
                     rows.append(row)
                     held += 500 + len(row["payload"] or b"")
-                members.close()
                 if held > BATCH_BYTES:
                     yield self.batch(rows)
                     rows, held = [], 0
@@ -199,28 +247,21 @@ class WarcReader(DataSourceReader):
         kinds = [pa.string()] * 5 + [pa.int64(), pa.binary()]
         return pa.RecordBatch.from_arrays([pa.array([r[c] for r in rows], k) for c, k in zip(COLUMNS, kinds)], COLUMNS)
 
-    def row(self, members: Members) -> dict | None:
+    def row(self, headers: dict[str, str], records: Records) -> dict | None:
         """The record's columns, or None if its headers don't fit the filters."""
-        data = b""
-        while b"\r\n\r\n" not in data and (more := members.read(4096)):
-            data += more
-        head, _, block = data.partition(b"\r\n\r\n")
-        headers = parsed(head)
         row = {column: headers.get(name) for column, name in HEADER_OF.items()}
         row |= {c: many_lines(v.strip("<>") if c != "target_uri" else v) for c, v in row.items() if v is not None}
+        size = length = int(headers.get("content-length", 0))
         if any(row[column] not in values for column, values in self.wanted.items()):
+            records.skip(length)
             return None
-        length, parts = int(headers.get("content-length", 0)), [block]
         http = headers.get("content-type", "").startswith("application/http")
-        while sum(map(len, parts)) < length and (self.payloads or http and b"\r\n\r\n" not in b"".join(parts)):
-            parts.append(members.read(READ_BYTES))
-        block = b"".join(parts)[:length]
-        inner, payload = parsed(b""), block
-        size = length
+        block = records.take(length if self.payloads else min(length, HTTP_HEAD_BYTES) if http else 0)
+        records.skip(length - len(block))
+        payload = block
         if http:
             head, _, payload = block.partition(b"\r\n\r\n")
-            inner = parsed(head)
-            size = int(inner.get("content-length", length - len(head) - 4))
+            size = int(parsed(head).get("content-length", length - len(head) - 4))
         there = self.payloads and row["record_type"] != "revisit"
         return row | {"payload_digest": hex_digest(headers.get("warc-payload-digest")), "payload_bytes": size,
                       "payload": payload if there else None}
@@ -262,14 +303,22 @@ def archive_pages(pages: DataFrame, path: str, least: int = LEAST_REVISIT_BYTES)
                         F.encode(F.coalesce("html", F.lit("")), "UTF-8").alias("payload"))
     rows = rows.withColumn("payload_digest", F.sha1("payload")).withColumn(
         "payload_bytes", F.octet_length("payload").cast("long"))
-    stored_once = (rows.where(F.col("payload_bytes") >= least).groupBy("payload_digest")
-                   .agg(F.max("page_id").alias("last"), F.count("*").alias("pages")).where("pages > 1")
-                   .select("payload_digest", "last"))
+    large = F.col("payload_bytes") >= least
+    repeated = stored(rows.where(large).groupBy("payload_digest").agg(F.max("page_id").alias("last"), F.count("*").alias("pages"))
+                      .where("pages > 1"), "repeated-payloads")
+    hot = F.col("pages") > pages.count() / HOT_SHARE  # fewer than HOT_SHARE payloads
+    common = repeated.where(hot).select("payload_digest", F.struct("last").alias("common"))
+    others = repeated.where(~hot).select(F.col("payload_digest").alias("key"), F.struct("last").alias("other"))
+    rows = rows.join(F.broadcast(common), "payload_digest", "left")
+    alone = F.xxhash64("page_id", "url").cast("string")  # matches nothing, and spreads over the tasks
+    rows = rows.withColumn("key", F.when(large & F.col("common").isNull(), F.col("payload_digest")).otherwise(alone))
+    rows = rows.join(others, "key", "left").withColumn("group", F.coalesce("common", "other"))
     record_id = lambda page: F.concat(F.lit("urn:page:"), F.coalesce(page.cast("string"), F.lit("")))
-    revisit = F.col("last").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("last"))
-    (rows.join(stored_once, "payload_digest", "left").select(
+    last = F.col("group.last")
+    revisit = F.col("group").isNotNull() & ~F.col("page_id").eqNullSafe(last)
+    (rows.select(
         record_id(F.col("page_id")).alias("record_id"), F.when(revisit, "revisit").otherwise("response").alias("record_type"),
-        F.col("url").alias("target_uri"), F.when(revisit, record_id(F.col("last"))).alias("refers_to"), "payload_digest",
+        F.col("url").alias("target_uri"), F.when(revisit, record_id(last)).alias("refers_to"), "payload_digest",
         "payload_bytes", F.when(~revisit, F.col("payload")).alias("payload"))
      .write.format("warc").mode("append").save(path))
 
