@@ -1,9 +1,9 @@
 """Exact duplicates through an extendible-hash index on shared files.
 
-The index has one entry per different text. A directory of hash prefixes says
-which bucket owns an entry; it doubles until no bucket is overfull. Buckets are
-ranges of the hash, each range is written and processed by one task, and texts
-that share a hash are links of one chain.
+A directory of hash prefixes says which bucket owns a text; it doubles until no
+bucket is overfull. Buckets are ranges of the hash. Each range is sent to one
+task, which compares the texts of its buckets byte by byte and writes an entry
+for each different one. Different texts that share a hash are links of one chain.
 """
 
 from __future__ import annotations
@@ -20,6 +20,10 @@ BUCKET_ENTRIES = 4096
 #: Added to a length times this, an id of 64 bits never reaches the next length.
 ID_SPAN = str(2 ** 64)
 LAST_ID = 2 ** 63 - 1
+#: Hashes with more than one in so many rows are combined before their texts are sent to the owner.
+HOT_SHARE = 1000
+#: At most 2 to this power tasks own the buckets; with more buckets, each owns several.
+OWNER_BITS = 16
 
 
 def without_blanks(text: Column) -> Column:
@@ -32,60 +36,72 @@ def hash_prefix(key: Column, depth: int) -> Column:
     return F.shiftrightunsigned(key, 64 - depth) if depth else F.lit(0).cast("long")
 
 
-def directory(entries: DataFrame, capacity: int = BUCKET_ENTRIES) -> DataFrame:
+def directory(keys: DataFrame, capacity: int = BUCKET_ENTRIES) -> DataFrame:
     """Map each hash prefix (``pointer``) to the bucket that owns it.
 
-    The directory starts about as large as the entries need and doubles while a
-    pointer holds more than ``capacity`` entries. Pointers that fit together
-    share a bucket of smaller depth, as they would before a split. Entries have
-    different hashes, so doubling ends. The depth is in every row.
+    keys has each different hash once, as ``key``. The directory starts about as
+    large as they need and doubles while a pointer holds more than ``capacity``
+    of them; as they differ, doubling ends. Pointers that fit together share a
+    bucket of smaller depth, as they would before a split. The depth is in every
+    row, and so is ``start``, which no bucket's depth is less than.
     """
-    start = depth = max(0, math.ceil(math.log2(max(1, entries.count()) / capacity)))
+    start = depth = max(0, math.ceil(math.log2(max(1, keys.count()) / capacity)))
     while True:
-        cells = entries.groupBy(hash_prefix(F.col("key"), depth).alias("pointer")).agg(
-            F.countDistinct("key").alias("held"))
+        cells = keys.groupBy(hash_prefix(F.col("key"), depth).alias("pointer")).agg(F.count("*").alias("held"))
         if depth >= 60 or (cells.agg(F.max("held")).first()[0] or 0) <= capacity:
             break
         depth += 1
+    start = max(0, start - 1)
     levels = cells.select(
-        "pointer", "held", F.explode(F.sequence(F.lit(max(0, start - 1)), F.lit(depth))).alias("bits"))
+        "pointer", "held", F.explode(F.sequence(F.lit(start), F.lit(depth))).alias("bits"))
     levels = levels.withColumn("bucket", F.expr(f"shiftright(pointer, {depth} - bits)"))
     fitting = levels.groupBy("bits", "bucket").agg(F.sum("held").alias("held")).where(
         (F.col("held") <= capacity) | (F.col("bits") == depth))
     return (levels.select("pointer", "bits", "bucket").join(fitting.select("bits", "bucket"), ["bits", "bucket"])
             .groupBy("pointer").agg(F.min("bits").alias("bits"))
             .select("pointer", F.expr(f"shiftleft(shiftright(pointer, {depth} - bits), {depth} - bits)").alias("bucket"),
-                    F.lit(depth).alias("depth")))
+                    F.lit(depth).alias("depth"), F.lit(start).alias("start")))
 
 
-def text_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-               capacity: int = BUCKET_ENTRIES) -> DataFrame:
-    """Write the index of different texts and return it.
+def hashed_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Write each row's id, normalised text (``bytes``), ``key`` and ``text_sha256``, and return them.
 
-    Grouping compares the texts byte by byte, after each task has combined its
-    own copies, so a text that fills a third of the corpus is one row per task.
-    An entry has its ``bucket``, ``key`` (64-bit hash), ``text_sha256``, its
-    place ``link`` in the chain of its key, ``group_size`` and ``keep_id``.
+    The row of a group with the largest ``rank`` stays: the longest, then the one with the smallest id.
     """
-    text = without_blanks(F.col(text_col))
     length = F.char_length(F.coalesce(F.col(text_col), F.lit(""))).cast("decimal(12,0)")
-    order = F.coalesce(F.col(id_col).cast("long"), F.lit(LAST_ID)).cast("decimal(20,0)")
-    longest = F.max(F.col("length"))
+    number = F.col(id_col).cast("long")
+    order = F.coalesce(number, F.lit(LAST_ID)).cast("decimal(20,0)")
+    rows = docs.select(number.alias("doc_id"), without_blanks(F.col(text_col)).alias("bytes"), length.alias("length"),
+                       (length * F.lit(ID_SPAN).cast("decimal(20,0)") - order).alias("rank"))
+    return stored(rows.select("*", F.xxhash64("bytes").alias("key"), F.sha2("bytes", 256).alias("text_sha256")), "hashed-texts")
+
+
+def text_index(rows: DataFrame, capacity: int = BUCKET_ENTRIES) -> DataFrame:
+    """Write the index of the different texts among hashed rows and return it.
+
+    An entry has its ``bucket``, ``key``, ``text_sha256``, its place ``link`` in
+    the chain of its key, ``group_size`` and ``keep_id``. Rows of a frequent
+    hash are combined where they are read, so that their owner gets few.
+    """
+    keys = stored(rows.groupBy("key").agg(F.count("*").alias("rows")), "hashes")
+    pointers = stored(directory(keys, capacity), "directory")
+    depth, start = pointers.agg(F.max("depth"), F.max("start")).first()
+    depth, bits = depth or 0, min(start or 0, OWNER_BITS)
+    hot = F.broadcast(keys.where(F.col("rows") > rows.count() / HOT_SHARE).select("key"))  # fewer than HOT_SHARE
+    texts = rows.select("key", "bytes", "text_sha256", "length", "rank", F.lit(1).cast("long").alias("copies"))
+    largest = [F.max("length").alias("length"), F.max("rank").alias("rank"), F.sum("copies").alias("copies")]
+    combined = texts.join(hot, "key", "left_semi").groupBy("key", "bytes", "text_sha256").agg(*largest)
+    owner = hash_prefix(F.col("key"), bits).cast("int")
+    owned = (texts.join(hot, "key", "left_anti").unionByName(combined.select(texts.columns))
+             .withColumn("owner", owner).repartitionById(2 ** bits, "owner"))
     span = F.lit(ID_SPAN).cast("decimal(20,0)")
-    entries = stored(
-        docs.select(F.xxhash64(text).alias("key"), text.alias("bytes"), length.alias("length"),
-                    (length * span - order).alias("rank"))
-        .groupBy("key", "bytes")
-        .agg(F.count("*").alias("group_size"), (longest * span - F.max("rank")).cast("long").alias("keep_id"))
-        .select("key", F.sha2("bytes", 256).alias("text_sha256"), "group_size",
-                F.nullif("keep_id", F.lit(LAST_ID)).alias("keep_id")), "different-texts")
-    pointers = stored(directory(entries, capacity), "directory")
-    depth = (pointers.agg(F.max("depth")).first()[0]) or 0
-    chain = Window.partitionBy("bucket", "key").orderBy("text_sha256")
-    owned = (entries.withColumn("pointer", hash_prefix(F.col("key"), depth))
-             .join(pointers.select("pointer", "bucket"), "pointer").drop("pointer")
-             .repartitionByRange("bucket", "key"))
-    return stored(owned.withColumn("link", F.row_number().over(chain)), "text-index")
+    entries = (owned.groupBy("owner", "key", "bytes", "text_sha256").agg(*largest)
+               .select("owner", "key", "text_sha256", F.col("copies").alias("group_size"),
+                       F.nullif((F.col("length") * span - F.col("rank")).cast("long"), F.lit(LAST_ID)).alias("keep_id")))
+    chain = Window.partitionBy("owner", "key").orderBy("text_sha256")
+    linked = stored(entries.withColumn("link", F.row_number().over(chain)), "chains")
+    return (linked.withColumn("pointer", hash_prefix(F.col("key"), depth))
+            .join(pointers.select("pointer", "bucket"), "pointer").drop("pointer", "owner"))
 
 
 def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -97,11 +113,8 @@ def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     of each other. Repeated rows each keep their row; if the row that stays is
     repeated, ``kept`` holds for each repetition. An empty table gives an empty one.
     """
-    index = text_index(docs, id_col, text_col, capacity)
-    text = without_blanks(F.col(text_col))
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.xxhash64(text).alias("key"),
-                       F.sha2(text, 256).alias("text_sha256"))
-    return (rows.join(index, ["key", "text_sha256"])
+    rows = hashed_texts(docs, id_col, text_col)
+    return (rows.select("doc_id", "key", "text_sha256").join(text_index(rows, capacity), ["key", "text_sha256"])
             .select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
                     "text_sha256", "bucket", "link"))
 
