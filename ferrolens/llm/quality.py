@@ -50,10 +50,11 @@ def views_of(texts: pd.Series, sources: pd.Series, langs: pd.Series) -> list[np.
 class Classifier:
     """Logistic regression on standardised columns; columns that never vary among the given rows don't count."""
 
-    def __init__(self, rows: np.ndarray, labels: np.ndarray, steps: int = 120) -> None:
+    def __init__(self, rows: np.ndarray, labels: np.ndarray, penalty: float = 1e-3, steps: int = 120) -> None:
         spread = rows.std(0)
         self.mean, self.scale = rows.mean(0), np.where(spread > 1e-6, spread, np.inf).astype(np.float32)
         self.weights = np.zeros(rows.shape[1] + 1, np.float32)
+        self.penalty = penalty
         self.learn(rows, labels, steps=steps)
 
     def standardised(self, rows: np.ndarray) -> np.ndarray:
@@ -66,8 +67,7 @@ class Classifier:
         x = self.standardised(rows)
         return x.T @ (sigmoid(x @ self.weights) - labels)
 
-    def learn(self, rows: np.ndarray, labels: np.ndarray, taught: np.ndarray | None = None, penalty: float = 1e-3,
-              steps: int = 120) -> None:
+    def learn(self, rows: np.ndarray, labels: np.ndarray, taught: np.ndarray | None = None, steps: int = 120) -> None:
         """Fit the given rows. taught: the mean slope over documents elsewhere, which are taken to curve alike."""
         x, before, speed = self.standardised(rows), self.weights, np.zeros_like(self.weights)
         weight, damping, pull = 1.0, 0.0, 0.0
@@ -77,7 +77,7 @@ class Classifier:
         rate = 4 / (weight * np.einsum("ij,ij->", x, x) / len(x) + 1)
         for _ in range(steps):
             slope = weight * (x.T @ (sigmoid(x @ self.weights) - labels)) / len(x) + pull
-            speed = 0.9 * speed - rate * (slope + penalty * self.weights + damping * (self.weights - before))
+            speed = 0.9 * speed - rate * (slope + self.penalty * self.weights + damping * (self.weights - before))
             self.weights = (self.weights + speed).astype(np.float32)
 
     def margins(self, rows: np.ndarray) -> np.ndarray:
