@@ -225,6 +225,11 @@ def service_period_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return timetable.service_period_coverage(trip_rows(spark, folder))
 
 
+def monthly_traffic(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs, kilometres and carbon of each mode in each month, counting every day that a trip runs."""
+    return timetable.monthly_traffic(trip_rows(spark, folder))
+
+
 def trips_active_on_date(spark: SparkSession, folder: str,
                          day: dt.date | str = dt.date(2026, 6, 15)) -> DataFrame:
     """Trips running on the given day."""

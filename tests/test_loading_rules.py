@@ -173,3 +173,28 @@ def test_months_between_the_ends_of_a_period_count(spark):
     found = {r.mois: (r.nb_trajets, r.nb_train) for r in timetable.service_period_coverage(table).where("mois < '2026-08-01'").collect()}
     assert found == {dt.date(2026, 1, 1): (1, 1), dt.date(2026, 2, 1): (1, 1), dt.date(2026, 3, 1): (2, 1),
                      dt.date(2026, 6, 1): (1, 1), dt.date(2026, 7, 1): (1, 1)}
+
+
+def test_monthly_traffic_counts_each_day_that_a_trip_runs(spark):
+    def trip(mode, start, end, days, km=10.0, grams=5e5):
+        return {"mode": mode, "service_start_date": start, "service_end_date": end, "days_of_week": days, "distance_km": km,
+                "emissions_co2": grams}
+    day = dt.date
+    rows = [trip("train", day(2026, 1, 30), day(2026, 3, 2), "1000001"), trip("train", day(2026, 2, 1), day(2026, 2, 28), None, None),
+            trip("train", day(2026, 2, 1), day(2026, 2, 28), "", float("nan"), None), trip(None, day(1969, 12, 28), day(1970, 1, 8), "0010000"),
+            trip("bus", day(2026, 2, 2), day(2026, 2, 2), "0111111"), trip("bus", day(2026, 2, 2), None, None),
+            trip("bus", day(2026, 2, 3), day(2026, 2, 2), None), trip("bus", day(2026, 2, 2), day(2026, 2, 4), "01")]
+    expected = {}
+    for r in rows:
+        at, end, mask = r["service_start_date"], r["service_end_date"], r["days_of_week"]
+        while end and at <= end:
+            if not mask or mask[at.weekday():][:1] == "1":
+                sums = expected.setdefault((at.replace(day=1), r["mode"]), [0, 0.0, 0.0])
+                km, grams = (0.0 if v is None or v != v else v for v in (r["distance_km"], r["emissions_co2"]))
+                sums[0], sums[1], sums[2] = sums[0] + 1, sums[1] + km, sums[2] + grams / 1e6
+            at += dt.timedelta(1)
+    found = {(r.mois, r.mode): [r.nb_circulations, r.km, pytest.approx(r.emissions_t)]
+             for r in timetable.monthly_traffic(trips(spark, rows)).collect()}
+    assert found == expected and len(expected) == 5
+    far = timetable.monthly_traffic(trips(spark, [trip("train", day(9999, 11, 1), day(9999, 12, 31), None)])).collect()
+    assert sorted((r.mois, r.nb_circulations) for r in far) == [(day(9999, 11, 1), 30), (day(9999, 12, 1), 31)]

@@ -54,6 +54,7 @@ CASES = {
                               False),
     "service_period_coverage": (reports.service_period_coverage,
                                 timetable.SERVICE_PERIOD_COVERAGE_SQL, False),
+    "monthly_traffic": (reports.monthly_traffic, timetable.MONTHLY_TRAFFIC_SQL, False),
     "trips_active_on_date": (reports.trips_active_on_date, timetable.TRIPS_ACTIVE_ON_DATE_SQL,
                              False),
     "commune_points": (reports.commune_points, territory.COMMUNE_POINTS_SQL, False),
