@@ -175,6 +175,35 @@ def resolve_by_alias(trips: DataFrame, villes: DataFrame,
     return parts[0].unionByName(parts[1])
 
 
+def name_words(c: Column) -> Column:
+    """The runs of letters and digits in a normalised name."""
+    return F.filter(F.split(norm(c), r"[^\p{L}\p{Nd}]+"), lambda word: word != "")
+
+
+def suggest_communes(trips: DataFrame, villes: DataFrame) -> DataFrame:
+    """A commune for each name of a French endpoint that has no code: ``ville, nb, citycode``.
+
+    A commune fits when its words begin the name, as "Lille" does "Lille -
+    Flandres"; the one with the most words is proposed, and communes of the same
+    words are chosen between as for an exact name. Trips keep their codes. Names
+    are counted first, so a common one is looked up once.
+    """
+    ends = F.array(*[F.struct(F.col(f"{s}_city").alias("ville"), F.col(f"{s}_country").alias("country"),
+                              F.col(f"{s}_citycode").alias("code")) for s in SIDES])
+    names = (trips.select(F.inline(ends))
+             .where((F.col("country") == HOME_COUNTRY) & F.col("ville").isNotNull() & F.col("code").isNull())
+             .groupBy("ville").agg(F.count(F.lit(1)).alias("nb")))
+    communes = _first_per_key(villes, {"words": F.nullif(F.concat_ws(" ", name_words(F.col("city_name"))), F.lit(""))})
+    longest = communes.agg(F.max(F.size(F.split("words", " ")))).first()[0] or 1
+    words = F.slice(name_words(F.col("ville")), 1, longest)
+    beginnings = F.transform(words, lambda _, i: F.concat_ws(" ", F.slice(words, F.lit(1), i + 1)))
+    fitting = F.when(F.col("citycode").isNotNull(), F.struct("place", "citycode"))
+    return (names.select("ville", "nb", F.posexplode_outer(beginnings).alias("place", "words"))
+            .join(bounded_broadcast(communes), "words", "left")
+            .groupBy("ville").agg(F.max("nb").alias("nb"), F.max(fitting).alias("best"))
+            .select("ville", "nb", "best.citycode"))
+
+
 def resolution_stats(clusters: DataFrame, trips: DataFrame) -> DataFrame:
     """How many clusters and trip endpoints were attached to a commune."""
     c = clusters.agg(F.count(F.lit(1)).alias("clusters_total"),

@@ -186,6 +186,45 @@ def resolve_stored(spark: SparkSession, target: str) -> DataFrame:
     return codes[0].unionByName(codes[1]).unionByName(codes[2])
 
 
+def stored_codes(spark: SparkSession, target: str) -> DataFrame:
+    """The commune code in every row of the stored tables: ``source_table, ligne, colonne, citycode``.
+
+    ``ligne`` is the row's id. A trip has two rows, one for each of its ends.
+    """
+    tables = committed_tables(TableStore(spark, target))
+
+    def codes(table: str, key: str, *columns: str) -> DataFrame:
+        ends = F.array(*[F.struct(F.lit(c).alias("colonne"), F.col(c).alias("citycode")) for c in columns])
+        return tables[table].select(F.lit(table).alias("source_table"), F.col(key).cast("long").alias("ligne"), F.inline(ends))
+    return codes("clusters", "row_id", "citycode").unionByName(codes("trajets", "id", "departure_citycode", "arrival_citycode"))
+
+
+def replace_feed(spark: SparkSession, target: str, source: str, delivery: str) -> DataFrame:
+    """Put the trips in the file ``delivery`` in place of all stored trips of the feed ``source``.
+
+    Trips of other feeds, and those without one, keep their ids and values; the
+    new ones are numbered on from the largest stored id and attached to
+    communes. Trips and summaries become visible together. An empty delivery
+    changes nothing. One that holds trips of another feed, or that would break a
+    constraint, fails and leaves the store as it was. Returns the stored trips.
+    """
+    store, run = TableStore(spark, target), new_version()
+    tables = committed_tables(store)
+    delivered = read_trip_file(spark, delivery, required=CLEANED_COLUMNS)
+    own = F.col("source").eqNullSafe(F.lit(source))
+    found = delivered.agg(F.count(F.lit(1)).alias("rows"), F.count_if(own).alias("own")).first()
+    if found["own"] < found["rows"]:
+        raise ValueError(f"{found['rows'] - found['own']} delivered trip(s) are not of the feed {source}")
+    if found["rows"]:
+        last = tables["trajets"].agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
+        fresh = resolve_trip_cities(number_trips(clean_trips(delivered), last), tables["villes"])
+        entry = ("table", "trajets", *store.write("table", "trajets", tables["trajets"].where(~own).unionByName(fresh), run))
+        tables["trajets"] = spark.read.parquet(entry[2])
+        quality.assert_publishable(quality.constraint_violations(**tables))
+        store.commit([entry, *_write_summaries(store, tables, list(SUMMARIES), run)], run)
+    return tables["trajets"]
+
+
 def refresh_summaries(spark: SparkSession, source: str, target: str | None = None,
                       names: Sequence[str] | None = None) -> DataFrame:
     """Recompute the named summaries (all by default) over the committed tables.

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ferrolens.functions.text import norm
-from ferrolens.operators import (carbon, explorer, fragility, journeys, monitoring, outages, overview, proximity,
+from ferrolens.operators import (carbon, explorer, fragility, journeys, monitoring, network, outages, overview, proximity,
                                  quality, resolve, scoring, territory, timetable)
 from ferrolens.plans.loaded import (clusters_table, numbered_trips, resolved_trips, trip_rows,
                                     trips_table, villes_table)
@@ -267,6 +267,26 @@ def flights_with_rail_alternative(spark: SparkSession, folder: str, day: dt.date
     return journeys.flights_with_rail_alternative(resolved_trips(spark, folder), day, _written, change_minutes)
 
 
+def population_within_reach(spark: SparkSession, folder: str, day: dt.date | str = dt.date(2026, 6, 15),
+                            limit_minutes: int = 120, change_minutes: int = journeys.CHANGE_MINUTES) -> DataFrame:
+    """How many communes and people trains reach within two hours from each commune on a day."""
+    villes = villes_table(spark, folder)
+    return journeys.population_within_reach(resolved_trips(spark, folder, villes), villes, day, _written, limit_minutes,
+                                            change_minutes)
+
+
+def critical_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Rail links whose closure cuts communes off from their network."""
+    villes = villes_table(spark, folder)
+    return network.critical_links(resolved_trips(spark, folder, villes), villes, _written)
+
+
+def suggest_communes(spark: SparkSession, folder: str) -> DataFrame:
+    """Communes proposed for the names of French trip ends that resolution left without a code."""
+    villes = villes_table(spark, folder)
+    return resolve.suggest_communes(resolved_trips(spark, folder, villes), villes)
+
+
 def nearest_station(spark: SparkSession, folder: str) -> DataFrame:
     """The nearest commune with a station for every commune without one."""
     return proximity.nearest_station(villes_table(spark, folder), _written)

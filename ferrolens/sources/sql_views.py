@@ -165,3 +165,20 @@ FROM feed"""
 INGEST_CSV_SQL = with_ctes(CLUSTERS_TYPED_CTE) + """
 SELECT row_id, city_name, citycode, lat_insee, lon_insee, cluster, cluster_nom, niveau_fragilite,
        has_gare, accessibilite_ord, nb_trajets_total, population FROM clusters_typed"""
+
+# Every commune is compared with every name left without a code.
+_WORDS = "list_filter(regexp_split_to_array({0}, '[^\\p{{L}}\\p{{Nd}}]+'), lambda w: w <> '')"
+
+SUGGEST_COMMUNES_SQL = RESOLVED + f""", unresolved AS (
+  SELECT departure_city AS ville FROM resolved WHERE departure_country = '{HOME_COUNTRY}' AND departure_citycode IS NULL
+  UNION ALL
+  SELECT arrival_city FROM resolved WHERE arrival_country = '{HOME_COUNTRY}' AND arrival_citycode IS NULL),
+named AS (SELECT ville, count(*) AS nb, {_WORDS.format(norm_sql('ville'))} AS words
+          FROM unresolved WHERE ville IS NOT NULL GROUP BY ville),
+places AS (SELECT *, {_WORDS.format(norm_sql('city_name'))} AS words FROM communes),
+ranked AS (
+  SELECT n.ville, n.nb, p.citycode, row_number() OVER (
+           PARTITION BY n.ville ORDER BY len(p.words) DESC NULLS LAST, p.has_gare DESC NULLS LAST,
+                                         p.population_insee DESC NULLS LAST, p.citycode) AS rk
+  FROM named n LEFT JOIN places p ON len(p.words) > 0 AND n.words[1:len(p.words)] = p.words)
+SELECT ville, nb, citycode FROM ranked WHERE rk = 1"""

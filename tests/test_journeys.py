@@ -11,7 +11,7 @@ import pytest
 from ferrolens.operators import journeys
 from ferrolens.plans import reports
 from ferrolens.plans.reports import _written
-from tests.rows import trips
+from tests.rows import trips, villes
 
 DAY = dt.date(2026, 6, 15)
 
@@ -101,3 +101,28 @@ def test_no_train_of_the_day_reaches_a_place_sooner(spark, data_root, scale):
     arrivals.pop(start, None)
     reached.pop(start)
     assert arrivals == reached
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_people_within_reach_equal_a_search_through_all_chains(spark, seed):
+    random.seed(seed)
+    rows = []
+    for _ in range(60):
+        dep, arr = random.sample("ABCDEFGH", 2)
+        leaves = random.randrange(300, 1500, 10)
+        rows.append((dep, arr, leaves, leaves + random.randrange(0, 150, 5)))
+    people = {c: p for c, p in zip("ABCDEFG", (1.0, 2.0, 4.0, None, float("nan"), 8.0, 16.0))}
+    towns = villes(spark, [{"citycode": c, "population_insee": p} for c, p in people.items()])
+    table = trips(spark, [train(a, b, clock(c), clock(d)) for a, b, c, d in rows + rows[:9]])
+    for limit in (120, 45):
+        reached = {dep: set() for dep, *_ in rows}
+        chains = [(dep, arr, leaves, arrives) for dep, arr, leaves, arrives in rows if arrives - leaves <= limit]
+        while chains:
+            start, at, left, arrived = chains.pop()
+            reached[start].add(at)
+            chains += [(start, arr, left, arrives) for dep, arr, leaves, arrives in rows
+                       if dep == at and leaves >= arrived + 10 and arrives <= left + limit]
+        expected = sorted((start, len(found - {start}), sum(people.get(c) or 0 for c in found - {start} - {"E"}))
+                          for start, found in reached.items())
+        found = journeys.population_within_reach(table, towns, DAY, _written, limit).collect()
+        assert sorted(map(tuple, found)) == expected

@@ -8,7 +8,7 @@ import pytest
 
 from ferrolens.operators import (carbon, explorer, fragility, journeys, monitoring, outages, overview, proximity,
                                  quality, scoring, territory, timetable)
-from ferrolens.plans import jobs, observatory, reports
+from ferrolens.plans import jobs, observatory, quarantine, reports
 from ferrolens.sources import logs, sql_views
 from ferrolens.streaming import availability as availability_streams
 from ferrolens.streaming import logs as log_streams
@@ -89,6 +89,8 @@ CASES = {
     "resolve_by_alias": (reports.resolve_by_alias, sql_views.RESOLVE_BY_ALIAS_SQL, False),
     "resolve_by_coordinates": (reports.resolve_by_coordinates,
                                sql_views.RESOLVE_BY_COORDINATES_SQL, False),
+    "suggest_communes": (reports.suggest_communes, sql_views.SUGGEST_COMMUNES_SQL, False),
+    "quarantine_trips": (quarantine.quarantine_trips, quarantine.QUARANTINE_TRIPS_SQL, False),
     "resolution_stats": (reports.resolution_stats, sql_views.RESOLUTION_STATS_SQL, False),
     "conform_types": (reports.conform_clusters, sql_views.CONFORM_TYPES_SQL, False),
     "ingest_trips": (reports.ingest_trips_view, sql_views.INGEST_TRIPS_SQL, True),
