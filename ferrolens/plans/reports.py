@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ferrolens.functions.text import norm
 from ferrolens.operators import (carbon, explorer, fragility, journeys, monitoring, network, outages, overview, proximity,
-                                 quality, resolve, scoring, territory, timetable)
+                                 quality, resolve, scenarios, scoring, territory, timetable)
 from ferrolens.plans.loaded import (clusters_table, numbered_trips, resolved_trips, trip_rows,
                                     trips_table, villes_table)
 from ferrolens.session import new_work_folder
@@ -281,6 +281,13 @@ def critical_links(spark: SparkSession, folder: str) -> DataFrame:
     return network.critical_links(resolved_trips(spark, folder, villes), villes, _written)
 
 
+def night_train_withdrawal(spark: SparkSession, folder: str) -> DataFrame:
+    """Which communes would fall into another fragility cluster if night trains stopped."""
+    villes = villes_table(spark, folder)
+    trips = _written(resolved_trips(spark, folder, villes).where("mode = 'train'"), "trains")
+    return scenarios.night_train_withdrawal(trips, villes, fragility_model(spark, folder), _written)
+
+
 def suggest_communes(spark: SparkSession, folder: str) -> DataFrame:
     """Communes proposed for the names of French trip ends that resolution left without a code."""
     villes = villes_table(spark, folder)

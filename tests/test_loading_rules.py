@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ferrolens.operators import timetable
-from ferrolens.plans import jobs, model_fit, observatory, reports
+from ferrolens.plans import jobs, model_fit, observatory, quarantine, reports
 from ferrolens.plans.store import TableStore
-from ferrolens.sources.ingest import conform_types
+from ferrolens.sources.ingest import conform_types, in_file_order, read_trip_file
 from ferrolens.sources.logs import ingest_logs
 from ferrolens.sources.schemas import LOG_LINES
 from tests.rows import trips
@@ -198,3 +198,43 @@ def test_monthly_traffic_counts_each_day_that_a_trip_runs(spark):
     assert found == expected and len(expected) == 5
     far = timetable.monthly_traffic(trips(spark, [trip("train", day(9999, 11, 1), day(9999, 12, 31), None)])).collect()
     assert sorted((r.mois, r.nb_circulations) for r in far) == [(day(9999, 11, 1), 30), (day(9999, 12, 1), 31)]
+
+
+def test_a_feed_is_replaced_and_all_others_stay(spark, data_root, scratch):
+    folder, store = os.path.join(data_root, "odd"), os.path.join(scratch, "store")
+    observatory.load_observatory(spark, folder, store, trajets_limit=400)
+    stored = TableStore(spark, store)
+    before = {r.id: r for r in stored.read("table", "trajets").collect()}
+    feed = min(r.source for r in before.values() if r.source)
+    delivery = quarantine.first_of_equal_rows(read_trip_file(spark, os.path.join(folder, "trip_feed.parquet"), 400).where(F.col("source") == feed))
+    in_file_order(delivery).write.parquet(os.path.join(scratch, "delivery"))
+    given = [r.trip_id for r in delivery.orderBy("file_position").collect()]
+
+    found = {r.id: r for r in observatory.replace_feed(spark, store, feed, os.path.join(scratch, "delivery")).collect()}
+    assert {str(r) for r in found.values() if r.source != feed} == {str(r) for r in before.values() if r.source != feed}
+    new = sorted(i for i, r in found.items() if r.source == feed)
+    assert new == list(range(max(before) + 1, max(before) + 1 + len(given))) and [found[i].trip_id for i in new] == given
+    assert {str(found[i][1:]) for i in new} == {str(r[1:]) for r in before.values() if r.source == feed}  # codes included
+    summary = {r.cle: r.nb for r in observatory.read_summary(spark, store, "volume_by_source").collect()}
+    assert summary[feed] == len(given)
+
+    codes = {(r.source_table, r.ligne, r.colonne): r.citycode for r in observatory.stored_codes(spark, store).collect()}
+    assert {k[1:]: v for k, v in codes.items() if k[0] == "trajets"} == {
+        (i, c): r[c] for i, r in found.items() for c in ("departure_citycode", "arrival_citycode")}
+
+    with pytest.raises(ValueError, match="not of the feed"):
+        observatory.replace_feed(spark, store, "another", os.path.join(scratch, "delivery"))
+    delivery.drop("file_position").limit(0).write.parquet(os.path.join(scratch, "nothing"))
+    assert observatory.replace_feed(spark, store, feed, os.path.join(scratch, "nothing")).count() == len(found)
+
+
+def test_every_delivered_trip_is_stored_or_set_aside(spark, data_root, scratch):
+    folder = os.path.join(data_root, "odd")
+    faulty = {r.id for r in quarantine.quarantine_trips(spark, folder, scratch).collect()}
+    store = TableStore(spark, scratch)
+    sound = {r.id for r in store.read("table", "trajets").select("id").collect()}
+    aside = store.read("table", "trajets_quarantaine")
+    assert faulty == {r.id for r in aside.select("id").collect()} and not faulty & sound
+    given = spark.read.parquet(os.path.join(folder, "trip_feed.parquet"))
+    assert faulty | sound == set(range(1, given.count() + 1))
+    assert aside.select(given.columns).exceptAll(given).isEmpty()
