@@ -13,6 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, Window, functions as F
 
 from ferrolens.operators.joins import bounded_broadcast
+from ferrolens.operators.reach import reach
 from ferrolens.operators.timetable import clock, runs_on, seconds
 from ferrolens.sources import sql_views as views
 
@@ -128,39 +129,18 @@ def population_within_reach(trips: DataFrame, villes: DataFrame, day: dt.date |
                             limit_minutes: int = 120, change_minutes: int = CHANGE_MINUTES) -> DataFrame:
     """For each commune that trains leave, how many others and how many people are within the limit of a journey.
 
-    A journey may start at any time and have any number of changes. Round n
-    lengthens the journeys that the round before found by one train. Between two
-    communes only journeys stay that no other one outdoes by leaving later and
-    arriving earlier. Journeys meet the trains of their own few hours only, as
-    both are filed under spans of the day as long as the limit.
+    A journey may start at any time and have any number of changes.
 
     Returns ``citycode, nb_communes, population``. ``store`` writes a table under
-    a label and reads it back: the day's trains, and the journeys of each round.
+    a label and reads it back: the day's trains.
     """
     limit, wait = 60 * limit_minutes, 60 * change_minutes
     trains = store(useful_trains(day_trips(trips, day)), "day-trains")
-    in_time = F.col("arrives") - F.col("leaves") <= limit
-    span = max(limit, 1)
-    onward = bounded_broadcast(trains.where(in_time).select(
-        F.col("dep").alias("via"), F.col("arr").alias("to"), F.col("leaves").alias("goes"), F.col("arrives").alias("ends"),
-        F.floor(F.col("leaves") / span).alias("span")))
-    found, rounds = store(trains.where(in_time).withColumn("nb", F.lit(1)), "journeys"), 1
-    while not (latest := found.where(F.col("nb") == rounds)).isEmpty():
-        rounds += 1
-        ready, end = F.col("arrives") + wait, F.col("leaves") + limit
-        spans = F.explode(F.sequence(F.floor(ready / span), F.floor(end / span)))
-        longer = (latest.where(ready <= end).select("dep", F.col("arr").alias("via"), "leaves", "arrives", spans.alias("span"))
-                  .join(onward, ["via", "span"])
-                  .where((F.col("goes") >= ready) & (F.col("ends") <= end) & (F.col("to") != F.col("dep")))
-                  .groupBy("dep", F.col("to").alias("arr"), "leaves").agg(F.min("ends").alias("arrives")))
-        best = (found.unionByName(longer.withColumn("nb", F.lit(rounds))).groupBy("dep", "arr", "leaves")
-                .agg(F.min(F.struct("arrives", "nb")).alias("best")).select("dep", "arr", "leaves", "best.*"))
-        found = store(without_needless(best), "journeys")
     people = villes.groupBy(F.col("citycode").alias("arr")).agg(
         F.max(F.nanvl(F.col("population_insee").cast("double"), F.lit(None))).alias("people"))
-    reached = (found.select("dep", "arr").distinct().join(bounded_broadcast(people), "arr", "left")
-               .groupBy("dep").agg(F.count(F.lit(1)).alias("nb"), F.sum("people").alias("people")))
-    return trains.select("dep").distinct().join(reached, "dep", "left").select(
+    in_time = (trains.where(F.col("arrives") - F.col("leaves") <= limit).join(bounded_broadcast(people), "arr", "left")
+               .withColumn("people", F.coalesce("people", F.lit(0.0))))
+    return trains.select("dep").distinct().join(reach(in_time, limit, wait), "dep", "left").select(
         F.col("dep").alias("citycode"), F.coalesce("nb", F.lit(0)).cast("long").alias("nb_communes"),
         F.coalesce("people", F.lit(0.0)).alias("population"))
 

@@ -126,3 +126,26 @@ def test_people_within_reach_equal_a_search_through_all_chains(spark, seed):
                           for start, found in reached.items())
         found = journeys.population_within_reach(table, towns, DAY, _written, limit).collect()
         assert sorted(map(tuple, found)) == expected
+
+
+def test_people_within_reach_of_a_hub_without_listing_journeys(spark):
+    """Every place has trains to a hub and from it all day; only the day's trains are ever written."""
+    places, written = [f"P{i:03d}" for i in range(60)], []
+
+    def store(table, label):
+        written.append(label)
+        return _written(table, label)
+
+    rows = [train(*ends, clock(t), clock(t + 50)) for p in places for t in range(300, 1400, 60) for ends in ((p, "H"), ("H", p))]
+    towns = villes(spark, [{"citycode": c, "population_insee": 2.0} for c in [*places, "H"]])
+    found = journeys.population_within_reach(trips(spark, rows), towns, DAY, store).collect()
+    assert sorted(map(tuple, found)) == [(c, 60, 120.0) for c in ["H", *places]]
+    assert written == ["day-trains"]
+
+
+def test_people_within_reach_by_trains_and_changes_that_take_no_time(spark):
+    rows = [train(a, b, "08:00:00", t) for a, b, t in
+            (("C", "D", "08:00:00"), ("B", "C", "08:00:00"), ("A", "B", "08:00:00"), ("D", "E", "10:00:00"), ("D", "F", "10:00:01"))]
+    towns = villes(spark, [{"citycode": c, "population_insee": 1.0} for c in "ABCDEF"])
+    found = journeys.population_within_reach(trips(spark, rows), towns, DAY, _written, change_minutes=0).collect()
+    assert sorted(map(tuple, found)) == [("A", 4, 4.0), ("B", 3, 3.0), ("C", 2, 2.0), ("D", 1, 1.0)]
