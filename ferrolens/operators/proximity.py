@@ -2,19 +2,23 @@
 
 Communes are points on a unit sphere cut into cubes. A commune without a station
 looks into the cubes around its own, which hold every station within one side of a
-cube. Who finds none so near looks again in cubes twice as wide. Cubes have no date
-line and no poles, so neither needs a rule of its own.
+cube. Who finds none so near looks again in cubes four times as wide. Cubes have no date
+line and no poles, so neither needs a rule of its own. The first cubes are so small
+that few stations share one, however many there are.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, functions as F
 
 EARTH_RADIUS_KM = 6371.0
-#: Side of the first cubes in radii of the Earth, about 25 km.
-FIRST_SIDE = 2.0 ** -8
+#: Sides to begin with in radii of the Earth, from about 25 km down to 50 m.
+FIRST_SIDES = [2.0 ** -i for i in range(8, 18)]
+#: Stations that a station may find in its own first cube on average, itself included.
+STATIONS_A_CUBE = 2.0
 #: In cubes as wide as the sphere every station is near enough.
 LAST_SIDE = 2.0
 
@@ -37,6 +41,15 @@ def _cubes(side: float, around: int) -> Column:
                                for i in steps for j in steps for k in steps])).alias("cube")
 
 
+def first_side(stations: DataFrame) -> float:
+    """The widest of the first sides at which few stations share a cube; stations: lat, lon."""
+    sides = [stations.select(F.lit(side).alias("side"), _cubes(side, 0)) for side in FIRST_SIDES]
+    shared = (reduce(DataFrame.unionByName, sides).groupBy("side", "cube").agg(F.count(F.lit(1)).cast("double").alias("n"))
+              .groupBy("side").agg((F.sum(F.col("n") * F.col("n")) / F.sum("n")).alias("mean")))
+    widest = shared.where(F.col("mean") <= STATIONS_A_CUBE).agg(F.max("side")).first()[0]
+    return widest or FIRST_SIDES[-1]
+
+
 def nearest_station(villes: DataFrame, store: Store) -> DataFrame:
     """For each commune without a station the nearest one that has one: ``citycode, gare_citycode, distance_km``.
 
@@ -51,7 +64,7 @@ def nearest_station(villes: DataFrame, store: Store) -> DataFrame:
     none = F.lit(None)
     if stations.isEmpty():
         return waiting.select("citycode", none.cast("string").alias("gare_citycode"), none.cast("double").alias("distance_km"))
-    found, side = None, FIRST_SIDE
+    found, side = None, first_side(stations)
     while True:
         around = stations.select(_cubes(side, 0), F.col("lat").alias("s_lat"), F.col("lon").alias("s_lon"), "gare_citycode")
         distance = great_circle_km(F.col("lat"), F.col("lon"), F.col("s_lat"), F.col("s_lon"))
@@ -64,7 +77,7 @@ def nearest_station(villes: DataFrame, store: Store) -> DataFrame:
         waiting = tried.where(~near).select("citycode", "lat", "lon")
         if waiting.isEmpty():
             return found
-        side *= 2
+        side *= 4
 
 
 # --- the same in plain SQL, comparing every two communes, for checking ---

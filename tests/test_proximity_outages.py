@@ -39,6 +39,18 @@ def test_nearest_stations_equal_those_of_all_pairs_on_the_whole_globe(spark):
     assert found["east"][0] == "twin" and found["polar"][0] == "pole" and found["same"] == ("s03", 0.0)
 
 
+def test_stations_close_together_are_not_all_compared(spark):
+    random.seed(4)
+    stations = {f"s{i:03d}": (45 + random.uniform(0, 0.1), 5 + random.uniform(0, 0.1)) for i in range(400)} | {"far": (-30.0, 100.0)}
+    others = {f"c{i:02d}": (45 + random.uniform(0, 0.1), 5 + random.uniform(0, 0.1)) for i in range(20)} | {"lone": (10.0, 60.0)}
+    rows = [{"citycode": c, "lat_insee": p[0], "lon_insee": p[1]} for c, p in stations.items()]
+    assert proximity.first_side(villes(spark, rows).selectExpr("lat_insee lat", "lon_insee lon")) < 2.0 ** -12
+    found = nearest(spark, stations, others)
+    for code, point in others.items():
+        station, km = min(((distance(point, p), s) for s, p in stations.items()))[::-1]
+        assert found[code][0] == station and math.isclose(found[code][1], km, abs_tol=1e-9), code
+
+
 def test_one_station_at_the_other_end_of_the_world_or_none(spark):
     assert math.isclose(nearest(spark, {"s": (10.0, 20.0)}, {"c": (-10.0, -160.0)})["c"][1], 6371 * math.pi, rel_tol=1e-7)
     assert nearest(spark, {}, {"c": (1.0, 1.0)}) == {"c": (None, None)}
