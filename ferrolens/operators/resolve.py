@@ -2,7 +2,7 @@
 
 All lookups are reduced to one commune per key before joining, so a join
 never adds rows. The lookups are dimension-sized and broadcast behind a size
-check; the trip table is scanned once and never shuffled for resolution.
+check. Names are looked up once each, and trips are never shuffled for resolution.
 """
 
 from __future__ import annotations
@@ -103,29 +103,37 @@ def _home(side: str, value: Column) -> Column:
     return F.when(F.col(f"{side}_country") == F.lit(HOME_COUNTRY), value)
 
 
-def _join_exact(trips: DataFrame, exact: DataFrame, side: str, out: str) -> DataFrame:
-    """Add ``out``: the commune whose normalised name equals the endpoint's."""
-    keyed = trips.withColumn("name_norm", _home(side, F.col(f"_{side}_norm")))
-    return (keyed.join(exact, "name_norm", "left").withColumnRenamed("citycode", out)
-            .drop("name_norm"))
+def _coded_names(trips: DataFrame, villes: DataFrame, broadcast_rows: int) -> DataFrame:
+    """The commune codes of each different name among French endpoints: ``ville, exact, alias``.
 
-
-def _alias_code(side: str, codes: dict) -> Column:
-    """The alias city's commune when the endpoint's first word names one."""
-    word = F.col(f"_{side}_word")
-    code = F.lit(None).cast("string")
+    A name is folded and looked up once, however many trips have it. Names
+    without any code are left out.
+    """
+    exact, codes = _name_resolver(villes, broadcast_rows)
+    ends = F.array(*[F.struct(_home(side).alias("ville")) for side in SIDES])
+    names = trips.select(F.inline(ends)).where("ville IS NOT NULL").distinct().withColumn("name_norm", norm("ville"))
+    alias = F.lit(None).cast("string")
     for name, citycode in sorted(codes.items()):
-        code = F.when(word == F.lit(name), F.lit(citycode)).otherwise(code)
-    return _home(side, code)
+        alias = F.when(first_word("name_norm") == F.lit(name), F.lit(citycode)).otherwise(alias)
+    found = (names.join(exact, "name_norm", "left")
+             .select("ville", F.col("citycode").alias("exact"), alias.alias("alias"))
+             .where("exact IS NOT NULL OR alias IS NOT NULL"))
+    return bounded_broadcast(found, broadcast_rows)
+
 
+def _home(side: str) -> Column:
+    """The city of endpoints in the home country, else NULL."""
+    return F.when(F.col(f"{side}_country") == F.lit(HOME_COUNTRY), F.col(f"{side}_city"))
 
-def _with_name_keys(trips: DataFrame) -> DataFrame:
-    cols = {}
+
+def _with_codes(trips: DataFrame, names: DataFrame, code: Column) -> DataFrame:
+    """The trips with both commune codes set to ``code`` of their cities' names."""
+    base = [c for c in trips.columns if c not in ("departure_citycode", "arrival_citycode")]
+    coded = trips.select(*base)
     for side in SIDES:
-        cols[f"_{side}_norm"] = norm(F.col(f"{side}_city"))
-    keyed = trips.withColumns(cols)
-    return keyed.withColumns({f"_{side}_word": first_word(F.col(f"_{side}_norm"))
-                              for side in SIDES})
+        coded = (coded.withColumn("ville", _home(side)).join(names, "ville", "left")
+                 .withColumn(f"{side}_citycode", code).drop("ville", "exact", "alias"))
+    return coded
 
 
 def resolve_by_name(trips: DataFrame, villes: DataFrame,
@@ -134,12 +142,7 @@ def resolve_by_name(trips: DataFrame, villes: DataFrame,
 
     Returns the trips with both commune codes set by exact name only.
     """
-    exact, _ = _name_resolver(villes, broadcast_rows)
-    keyed = _with_name_keys(trips)
-    for side in SIDES:
-        keyed = _join_exact(keyed, exact, side, f"_{side}_exact")
-    base = [c for c in trips.columns if c not in ("departure_citycode", "arrival_citycode")]
-    return keyed.select(*base, *[F.col(f"_{s}_exact").alias(f"{s}_citycode") for s in SIDES])
+    return _with_codes(trips, _coded_names(trips, villes, broadcast_rows), F.col("exact"))
 
 
 def resolve_trip_cities(trips: DataFrame, villes: DataFrame,
@@ -147,31 +150,19 @@ def resolve_trip_cities(trips: DataFrame, villes: DataFrame,
     """Both commune codes of every trip: exact name first, then big-city alias.
 
     Only endpoints whose country is exactly ``FR`` are resolved; all others
-    get NULL. One pass over the trips, probing one broadcast lookup per end.
+    get NULL. The trips are read once for their different names and once to
+    give them the codes, probing one broadcast lookup per end.
     """
-    exact, codes = _name_resolver(villes, broadcast_rows)
-    keyed = _with_name_keys(trips)
-    for side in SIDES:
-        keyed = _join_exact(keyed, exact, side, f"_{side}_exact")
-    base = [c for c in trips.columns if c not in ("departure_citycode", "arrival_citycode")]
-    return keyed.select(*base, *[
-        F.coalesce(F.col(f"_{s}_exact"), _alias_code(s, codes)).alias(f"{s}_citycode")
-        for s in SIDES])
+    return _with_codes(trips, _coded_names(trips, villes, broadcast_rows), F.coalesce("exact", "alias"))
 
 
 def resolve_by_alias(trips: DataFrame, villes: DataFrame,
                      broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Second pass alone: ``id, side, citycode`` for every French endpoint left
     unresolved by name whose first word is an alias city with a commune."""
-    exact, codes = _name_resolver(villes, broadcast_rows)
-    keyed = _with_name_keys(trips.select("id", *[f"{s}_{c}" for s in SIDES
-                                                 for c in ("city", "country")]))
-    parts = []
-    for side in SIDES:
-        one = _join_exact(keyed, exact, side, "_exact").withColumn("_alias",
-                                                                   _alias_code(side, codes))
-        parts.append(one.where(F.col("_exact").isNull() & F.col("_alias").isNotNull())
-                     .select("id", F.lit(side).alias("side"), F.col("_alias").alias("citycode")))
+    names = _coded_names(trips, villes, broadcast_rows).where("exact IS NULL")
+    parts = [trips.select("id", _home(side).alias("ville")).join(names, "ville")
+             .select("id", F.lit(side).alias("side"), F.col("alias").alias("citycode")) for side in SIDES]
     return parts[0].unionByName(parts[1])
 
 

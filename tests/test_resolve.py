@@ -102,3 +102,13 @@ def test_coordinates_round_half_away_from_zero(spark):
     ])
     got = {r.row_id: r.citycode for r in resolve_by_coordinates(clusters, villes).collect()}
     assert got == {1: "A", 2: "C", 3: None, 4: None, 5: "KEEP"}
+
+
+def test_names_are_folded_once_however_many_trips_have_them(spark):
+    towns = rows.villes(spark, [{"citycode": "1", "city_name": "Besançon"}])
+    trips = rows.trips(spark, [{"departure_city": "BESANÇON", "departure_country": "FR"}] * 3).select(
+        "id", "departure_city", "departure_country", "arrival_city", "arrival_country")
+    coded = resolve_trip_cities(trips, towns)
+    assert [r.departure_citycode for r in coded.collect()] == ["1"] * 3
+    steps = coded._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    assert not [step for step in steps if "translate(" in step and "id#" in step]
