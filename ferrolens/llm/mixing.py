@@ -155,23 +155,22 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
     their targets, relatively, or after ``MAX_ROUNDS`` if targets contradict
     each other; then the last dimension holds exactly.
     """
-    cells = cells.withColumn("weight", F.col("tokens").cast("double"))
+    own = cells.columns
+    for dimension, target in targets.items():
+        target = target.select(F.col(dimension).alias("value"), F.col("target").alias(f"{dimension}_target"))
+        cells = cells.join(target, F.col(dimension).eqNullSafe(F.col("value"))).drop("value")
+    columns, cells = cells.columns, stored(cells.withColumn("weight", F.col("tokens").cast("double")), "cells-with-targets")
     for _ in range(MAX_ROUNDS):
-        off = F.lit(0.0)
-        for dimension, target in targets.items():
+        cells = cells.withColumn("off", F.lit(0.0))
+        for dimension in targets:
             sums = cells.groupBy(F.col(dimension).alias("value")).agg(F.sum("weight").alias("sum"))
-            scales = sums.join(target, F.col("value").eqNullSafe(F.col(dimension))).select(
-                "value", (F.col("target") / F.col("sum")).alias("scale"))
-            cells = cells.join(scales, F.col(dimension).eqNullSafe(F.col("value"))).drop("value")
-            cells = cells.withColumn("weight", F.col("weight") * F.col("scale"))
-            off = F.greatest(off, F.abs(F.col("scale") - 1))
-            cells = cells.withColumn("off", off).drop("scale")
-            off = F.col("off")
-        cells = stored(cells, "raked-cells")
+            scale = F.col(f"{dimension}_target") / F.col("sum")
+            scaled = cells.join(sums, F.col(dimension).eqNullSafe(F.col("value"))).select(
+                *columns, (F.col("weight") * scale).alias("weight"), F.greatest("off", F.abs(scale - 1)).alias("off"))
+            cells = stored(scaled, "raked-cells")  # each step reads its cells twice, so unstored steps would double the plan
         if (cells.agg(F.max("off")).first()[0] or 0) <= TOLERANCE:
             break
-        cells = cells.drop("off")
-    return cells.drop("off")
+    return cells.select(*own, "weight")
 
 
 def probabilities(cells: DataFrame, share: float = SHARE) -> DataFrame:

@@ -79,6 +79,20 @@ def test_raked_weights_meet_all_targets(spark):
     assert abs(sum(r.probability * r.tokens for r in chances) / 1005 - 0.5) < 1e-6
 
 
+def test_each_step_of_raking_joins_only_its_own_sums(spark, monkeypatch):
+    joins, store = [], mixing.stored
+
+    def counted(df, label):
+        joins.append(df._jdf.queryExecution().optimizedPlan().toString().count("Join "))
+        return store(df, label)
+
+    cells = spark.createDataFrame([("a", "en", 900), ("a", "fr", 50), ("b", "en", 40)], "source string, lang string, tokens long")
+    targets = {d: mixing.flattened_targets(cells, d) for d in ("source", "lang")}
+    monkeypatch.setattr(mixing, "stored", counted)
+    mixing.rake(cells, targets)
+    assert joins[0] == len(targets) and set(joins[1:]) == {1}
+
+
 def test_mixing_keeps_every_row_and_samples_half_of_the_tokens(spark):
     rows, _ = made_up_documents()
     found = mixing.mix(documents(spark, rows + ODD[:5])).collect()
