@@ -124,3 +124,17 @@ def test_cluster_csv_export(spark, scratch):
             for r in typed] == [(1, "Évry", 3, "c3 - Sans gare, rural", True, 12.0),
                                 (2, "Lyon", 0, "c0", False, None)]
     assert all(r.citycode is None for r in typed)
+
+
+def test_cluster_text_is_typed_by_generated_code(spark, scratch):
+    text = spark.createDataFrame([[f" {i} "] * len(CLUSTERS) for i in range(3)], CLUSTERS.fieldNames())
+    text.write.parquet(f"{scratch}/clusters")
+    fallback = "spark.sql.codegen.fallback"
+    before = spark.conf.get(fallback)
+    spark.conf.set(fallback, "false")  # code that is too large then fails instead of running slowly
+    try:
+        rows = conform_types(spark.read.parquet(f"{scratch}/clusters"), CLUSTERS).collect()
+    finally:
+        spark.conf.set(fallback, before)
+    assert sorted((r.row_id, r.city_name, r.population, r.has_gare) for r in rows) == [
+        (i, str(i), float(i), i == 1) for i in range(3)]
