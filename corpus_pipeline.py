@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ferrolens.llm import bpe, exact_dedup, mixing, quality, simhash
-from ferrolens.llm.tables import read_table, stored
+from ferrolens.llm.tables import TEXT_CODEC, read_table, stored
 
 
 def numbered(docs: DataFrame) -> DataFrame:
@@ -21,7 +21,7 @@ def numbered(docs: DataFrame) -> DataFrame:
     without one, still spread over tasks.
     """
     placed = docs.withColumn("_row", F.monotonically_increasing_id()).orderBy(F.asc_nulls_last("doc_id"), "_row")
-    return stored(placed.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    return stored(placed.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents", TEXT_CODEC)
 
 
 def without_copies(docs: DataFrame, rows: DataFrame, stays: Column) -> DataFrame:
@@ -72,5 +72,5 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
     """Apply all stages to the documents of a folder and return the last stage's table."""
     docs = read_table(spark, folder, "documents")
     for _, stage in STAGES:
-        docs = stored(stage(spark, docs, folder), "corpus")
+        docs = stored(stage(spark, docs, folder), "corpus", TEXT_CODEC)
     return docs

@@ -64,7 +64,7 @@ def directory(keys: DataFrame, capacity: int = BUCKET_ENTRIES) -> DataFrame:
 
 
 def hashed_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Write each row's id, normalised text (``bytes``), ``key`` and ``text_sha256``, and return them.
+    """Each row's id, normalised text (``bytes``), its ``key``, ``length`` and ``rank``.
 
     The row of a group with the largest ``rank`` stays: the longest, then the one with the smallest id.
     """
@@ -73,30 +73,32 @@ def hashed_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     order = F.coalesce(number, F.lit(LAST_ID)).cast("decimal(20,0)")
     rows = docs.select(number.alias("doc_id"), without_blanks(F.col(text_col)).alias("bytes"), length.alias("length"),
                        (length * F.lit(ID_SPAN).cast("decimal(20,0)") - order).alias("rank"))
-    return stored(rows.select("*", F.xxhash64("bytes").alias("key"), F.sha2("bytes", 256).alias("text_sha256")), "hashed-texts")
+    return rows.select("*", F.xxhash64("bytes").alias("key"))
 
 
-def text_index(rows: DataFrame, capacity: int = BUCKET_ENTRIES) -> DataFrame:
+def text_index(rows: DataFrame, hashes: DataFrame, capacity: int = BUCKET_ENTRIES) -> DataFrame:
     """Write the index of the different texts among hashed rows and return it.
 
+    hashes: the ``key`` of every row, stored without the texts.
+
     An entry has its ``bucket``, ``key``, ``text_sha256``, its place ``link`` in
     the chain of its key, ``group_size`` and ``keep_id``. Rows of a frequent
     hash are combined where they are read, so that their owner gets few.
     """
-    keys = stored(rows.groupBy("key").agg(F.count("*").alias("rows")), "hashes")
+    keys = stored(hashes.groupBy("key").agg(F.count("*").alias("rows")), "hashes")
     pointers = stored(directory(keys, capacity), "directory")
     depth, start = pointers.agg(F.max("depth"), F.max("start")).first()
     depth, bits = depth or 0, min(start or 0, OWNER_BITS)
-    hot = F.broadcast(keys.where(F.col("rows") > rows.count() / HOT_SHARE).select("key"))  # fewer than HOT_SHARE
-    texts = rows.select("key", "bytes", "text_sha256", "length", "rank", F.lit(1).cast("long").alias("copies"))
+    hot = F.broadcast(keys.where(F.col("rows") > hashes.count() / HOT_SHARE).select("key"))  # fewer than HOT_SHARE
+    texts = rows.select("key", "bytes", "length", "rank", F.lit(1).cast("long").alias("copies"))
     largest = [F.max("length").alias("length"), F.max("rank").alias("rank"), F.sum("copies").alias("copies")]
-    combined = texts.join(hot, "key", "left_semi").groupBy("key", "bytes", "text_sha256").agg(*largest)
+    combined = texts.join(hot, "key", "left_semi").groupBy("key", "bytes").agg(*largest)
     owner = hash_prefix(F.col("key"), bits).cast("int")
     owned = (texts.join(hot, "key", "left_anti").unionByName(combined.select(texts.columns))
              .withColumn("owner", owner).repartitionById(2 ** bits, "owner"))
     span = F.lit(ID_SPAN).cast("decimal(20,0)")
-    entries = (owned.groupBy("owner", "key", "bytes", "text_sha256").agg(*largest)
-               .select("owner", "key", "text_sha256", F.col("copies").alias("group_size"),
+    entries = (owned.groupBy("owner", "key", "bytes").agg(*largest)
+               .select("owner", "key", F.sha2("bytes", 256).alias("text_sha256"), F.col("copies").alias("group_size"),
                        F.nullif((F.col("length") * span - F.col("rank")).cast("long"), F.lit(LAST_ID)).alias("keep_id")))
     chain = Window.partitionBy("owner", "key").orderBy("text_sha256")
     linked = stored(entries.withColumn("link", F.row_number().over(chain)), "chains")
@@ -112,9 +114,12 @@ def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     id; a null id comes last. Null texts are empty, and empty texts are copies
     of each other. Repeated rows each keep their row; if the row that stays is
     repeated, ``kept`` holds for each repetition. An empty table gives an empty one.
+    Texts are read again for the index rather than written a second time, so
+    store documents first that are costly to compute.
     """
     rows = hashed_texts(docs, id_col, text_col)
-    return (rows.select("doc_id", "key", "text_sha256").join(text_index(rows, capacity), ["key", "text_sha256"])
+    hashes = stored(rows.select("doc_id", "key", F.sha2("bytes", 256).alias("text_sha256")), "hashes-of-texts")
+    return (hashes.join(text_index(rows, hashes, capacity), ["key", "text_sha256"])
             .select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
                     "text_sha256", "bucket", "link"))
 

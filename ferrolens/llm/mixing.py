@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ferrolens.llm.profiles import GRAM_CLASSES, gram_profile
 from ferrolens.llm.sums import SUMS, VectorSums, summed
-from ferrolens.llm.tables import read_table, stored
+from ferrolens.llm.tables import TEXT_CODEC, read_table, stored
 
 DIMENSIONS = ("source", "lang", "topic")
 TOPICS = 8
@@ -121,7 +121,7 @@ def profiled(docs: DataFrame, kept: list[str]) -> DataFrame:
 
     tokens = F.greatest(F.lit(1), F.size(F.split(F.trim(F.coalesce("text", F.lit(""))), r"\s+"))).cast("long")
     return stored(docs.select(F.struct(*(F.col(f"`{c}`") for c in kept)).alias("doc"), F.xxhash64("doc_id", "text").alias("mark"),
-                              "doc_id", "source", "lang", tokens.alias("tokens"), profile("text").alias("profile")), "profiles")
+                              "doc_id", "source", "lang", tokens.alias("tokens"), profile("text").alias("profile")), "profiles", TEXT_CODEC)
 
 
 def with_topics(profiles: DataFrame) -> DataFrame:

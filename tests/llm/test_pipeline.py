@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import random
+from pathlib import Path
+
 import corpus_pipeline
+from ferrolens.session import checkpoint_root
 from tests.llm.test_scores import LABELS, made_up_documents
 from tests.llm.texts import ODD, documents
 
@@ -34,3 +38,20 @@ def test_repeated_rows_and_rows_without_an_id_are_copies_too(spark, scratch):
     for stage in (corpus_pipeline.drop_exact_copies, corpus_pipeline.drop_near_copies):
         kept = stage(spark, documents(spark, rows).repartition(4), scratch).collect()
         assert sorted((r.text, r.doc_id) for r in kept) == [("a b c d", 5), ("e f g h", None), ("i j k l", 7)]
+
+
+def test_stages_write_few_copies_of_the_texts(spark, scratch):
+    random.seed(5)
+    # Made-up documents for the test, of random digits.
+    rows = [(i, " ".join(random.randbytes(8).hex() for _ in range(2000)), "en", "a") for i in range(120)]
+    documents(spark, rows).write.parquet(f"{scratch}/documents.parquet")
+    docs = spark.read.parquet(f"{scratch}/documents.parquet")
+
+    def size(folder):
+        return sum(p.stat().st_size for p in Path(folder).rglob("*.parquet") if p.is_file())
+
+    shared = checkpoint_root(spark).removeprefix("file:")
+    before = size(shared)
+    for stage in (corpus_pipeline.drop_exact_copies, corpus_pipeline.drop_near_copies, corpus_pipeline.sample_to_targets):
+        assert stage(spark, docs, scratch).count()
+    assert size(shared) - before < 2.5 * size(f"{scratch}/documents.parquet")
